@@ -1,12 +1,18 @@
-"""Porter stemming as an Arrow UDF over token arrays.
+"""Porter stemming and bag-of-words counting as Arrow UDFs over token arrays.
 
 Each Arrow batch is flattened, dictionary-encoded and stemmed once per
 distinct token; a per-process memo keeps stems across batches, so the Python
 work grows with the number of distinct tokens rather than with the text.
+
+``stem_bag`` also counts each row's stems in the same pass (an Arrow hash
+aggregation over ``(row, stem)``), so a document becomes its bag of words
+``array<struct<term, tf>>`` without a shuffle: the later aggregations then see
+one row per distinct (document, term) instead of one per occurrence.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -18,6 +24,12 @@ from tiertext.functions.porter import porter_stem
 _MEMO: dict[str, str] = {}
 _MEMO_LIMIT = 2_000_000
 
+BAG_TYPE = T.ArrayType(T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("tf", T.LongType()),
+]))
+_BAG_ARROW = pa.list_(pa.struct([("term", pa.string()), ("tf", pa.int64())]))
+
 
 def _stem_many(words: list) -> list:
     out = []
@@ -36,43 +48,109 @@ def _stem_many(words: list) -> list:
     return out
 
 
+def _combined(arr):
+    return arr.combine_chunks() if isinstance(arr, pa.ChunkedArray) else arr
+
+
+def _stem_flat(flat: pa.Array) -> pa.Array:
+    if len(flat) == 0:
+        return pa.array([], type=pa.string())
+    encoded = pc.dictionary_encode(flat)
+    stems = pa.array(_stem_many(encoded.dictionary.to_pylist()), type=pa.string())
+    return stems.take(encoded.indices)
+
+
+def _zero_based_offsets(arr: pa.ListArray) -> pa.Array:
+    offsets = arr.offsets
+    if len(offsets) and offsets[0].as_py() != 0:
+        offsets = pc.subtract(offsets, offsets[0])
+    return offsets
+
+
 def stem_token_arrays(arr: pa.Array) -> pa.Array:
     """Stem every string of a ``list<string>`` Arrow array, keeping its shape."""
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
+    arr = _combined(arr)
     if len(arr) == 0:
         return pa.array([], type=pa.list_(pa.string()))
-    flat = arr.flatten()
-    if len(flat) == 0:
-        values = pa.array([], type=pa.string())
-    else:
-        encoded = pc.dictionary_encode(flat)
-        stems = pa.array(_stem_many(encoded.dictionary.to_pylist()), type=pa.string())
-        values = stems.take(encoded.indices)
-    offsets = arr.offsets
-    if arr.offset != 0 or offsets[0].as_py() != 0:
-        offsets = pc.subtract(offsets, offsets[0])
-    return pa.ListArray.from_arrays(offsets, values, mask=arr.is_null())
+    values = _stem_flat(arr.flatten())
+    return pa.ListArray.from_arrays(_zero_based_offsets(arr), values, mask=arr.is_null())
+
+
+def bag_of_words(rows: np.ndarray, terms: pa.Array, n: int) -> pa.Array:
+    """Distinct terms per row with their counts, rows in order and terms sorted.
+
+    ``rows`` gives the row of every entry of ``terms``; the result is a
+    ``list<struct<term, tf>>`` array of length ``n``.
+    """
+    if len(terms) == 0:
+        offsets = pa.array(np.zeros(n + 1, dtype=np.int32))
+        empty = pa.StructArray.from_arrays([pa.array([], pa.string()), pa.array([], pa.int64())],
+                                           names=["term", "tf"])
+        return pa.ListArray.from_arrays(offsets, empty)
+    table = pa.table({"r": pa.array(rows, type=pa.int64()), "t": terms})
+    grouped = (table.group_by(["r", "t"]).aggregate([([], "count_all")])
+               .sort_by([("r", "ascending"), ("t", "ascending")]))
+    per_row = np.bincount(grouped.column("r").to_numpy(), minlength=n)
+    offsets = np.zeros(n + 1, dtype=np.int32)
+    np.cumsum(per_row, out=offsets[1:])
+    values = pa.StructArray.from_arrays(
+        [grouped.column("t").combine_chunks(), grouped.column("count_all").combine_chunks()],
+        names=["term", "tf"])
+    return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def stem_bag_arrays(arr: pa.Array) -> pa.Array:
+    """Stem a ``list<string>`` array and count each row's stems.
+
+    Null rows give an empty bag, like empty text.
+    """
+    arr = _combined(arr)
+    n = len(arr)
+    if n == 0:
+        return pa.array([], type=_BAG_ARROW)
+    lengths = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths.astype(np.int64))
+    return bag_of_words(rows, _stem_flat(arr.flatten()), n)
+
+
+def term_bag_arrays(arr: pa.Array) -> pa.Array:
+    """Count each row's terms of a ``list<string>`` array (no stemming)."""
+    arr = _combined(arr)
+    n = len(arr)
+    if n == 0:
+        return pa.array([], type=_BAG_ARROW)
+    lengths = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(n, dtype=np.int64), lengths.astype(np.int64))
+    return bag_of_words(rows, arr.flatten(), n)
 
 
 def stem_values(arr: pa.Array) -> pa.Array:
     """Stem a plain ``string`` Arrow array."""
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
+    arr = _combined(arr)
     if len(arr) == 0:
         return pa.array([], type=pa.string())
-    encoded = pc.dictionary_encode(arr)
-    stems = pa.array(_stem_many(encoded.dictionary.to_pylist()), type=pa.string())
-    return stems.take(encoded.indices)
+    return _stem_flat(arr)
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def stem_tokens(tokens: Column | str) -> Column:
     """Column of Porter stems for an ``array<string>`` column, order and repeats kept."""
-    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    return F.arrow_udf(stem_token_arrays, T.ArrayType(T.StringType()))(tokens)
+    return F.arrow_udf(stem_token_arrays, T.ArrayType(T.StringType()))(_col(tokens))
+
+
+def stem_bag(tokens: Column | str) -> Column:
+    """Column of the stems of an ``array<string>`` column as a sorted bag of words."""
+    return F.arrow_udf(stem_bag_arrays, BAG_TYPE)(_col(tokens))
+
+
+def term_bag(terms: Column | str) -> Column:
+    """Column of an ``array<string>`` column's distinct terms with their counts."""
+    return F.arrow_udf(term_bag_arrays, BAG_TYPE)(_col(terms))
 
 
 def stem(word: Column | str) -> Column:
     """Column of the Porter stem of a ``string`` column."""
-    word = F.col(word) if isinstance(word, str) else word
-    return F.arrow_udf(stem_values, T.StringType())(word)
+    return F.arrow_udf(stem_values, T.StringType())(_col(word))

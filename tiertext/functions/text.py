@@ -54,27 +54,3 @@ def keep_word_tokens(tokens: Column | str) -> Column:
 def word_tokens(text: Column | str) -> Column:
     """Tokenise, strip punctuation and keep word tokens, in one expression."""
     return keep_word_tokens(strip_punctuation(tokenize(text)))
-
-
-def term_counts(terms: Column | str) -> Column:
-    """Distinct terms of an array with their number of occurrences.
-
-    Returns ``array<struct<term string, tf bigint>>`` sorted by term.  The
-    array is sorted and cut into runs of equal values, so the count is exact
-    and stays inside the row: no explode and no shuffle are needed to turn a
-    term list into a bag of words.
-    """
-    terms = F.col(terms) if isinstance(terms, str) else terms
-    s = F.array_sort(terms)
-    n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))),
-    )
-    return F.transform(
-        starts,
-        lambda st, j: F.struct(
-            F.get(s, st).alias("term"),
-            (F.coalesce(F.get(starts, j + 1), n) - st).cast("bigint").alias("tf"),
-        ),
-    )

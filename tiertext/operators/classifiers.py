@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tiertext.operators import naive_bayes as nb
 from tiertext.operators.features import LEAF, ROOT
-from tiertext.operators.normalize import with_terms
+from tiertext.operators.normalize import with_term_bag, with_terms
 from tiertext.operators.scoring import Scorer
 
 TERMS = "__terms"
+BAG = "__bag"
 
 
 @dataclass
@@ -32,9 +33,9 @@ class FlatClassifier:
 
     def fit(self, df: DataFrame) -> "FittedClassifier":
         docs = labelled(df, self.parent_col, self.child_col)
-        docs = with_terms(docs, self.stop_words, self.text_col, TERMS)
+        docs = with_term_bag(docs, self.stop_words, self.text_col, BAG)
         model = nb.fit(docs, nb.flat_settings(self.vocab_size, self.smoothing),
-                       self.parent_col, self.child_col, TERMS)
+                       self.parent_col, self.child_col, BAG)
         return FittedClassifier(model, list(self.stop_words), "flat", self.text_col)
 
 
@@ -62,8 +63,8 @@ class HierarchicalClassifier:
 
     def fit(self, df: DataFrame) -> "FittedClassifier":
         docs = labelled(df, self.parent_col, self.child_col)
-        docs = with_terms(docs, self.stop_words, self.text_col, TERMS)
-        model = nb.fit(docs, self.settings(), self.parent_col, self.child_col, TERMS)
+        docs = with_term_bag(docs, self.stop_words, self.text_col, BAG)
+        model = nb.fit(docs, self.settings(), self.parent_col, self.child_col, BAG)
         return FittedClassifier(model, list(self.stop_words), "hierarchical", self.text_col)
 
 

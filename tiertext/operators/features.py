@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiertext.functions.text import term_counts
 
 ROOT, CHILD, LEAF = "root", "child", "leaf"
 SCOPE = "scope"  # internal non-null key: kind and parent
@@ -32,9 +31,9 @@ def scope_key(kind: Column | str, parent: Column | None = None) -> Column:
     return F.concat(kind, F.lit(":"), F.coalesce(parent, F.lit("")))
 
 
-def with_bag(df: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """Explode each row's terms into ``(term, tf)``, one row per distinct term."""
-    return df.select("*", F.inline(term_counts(terms_col))).drop(terms_col)
+def with_bag(df: DataFrame, bag_col: str = "bag") -> DataFrame:
+    """Explode each row's bag of words into ``(term, tf)``, one row per distinct term."""
+    return df.select("*", F.inline(bag_col)).drop(bag_col)
 
 
 def leaf_doc_counts(docs: DataFrame, parent_col: str, child_col: str) -> DataFrame:
@@ -44,10 +43,15 @@ def leaf_doc_counts(docs: DataFrame, parent_col: str, child_col: str) -> DataFra
 
 
 def leaf_term_stats(docs: DataFrame, parent_col: str, child_col: str,
-                    terms_col: str = "terms") -> DataFrame:
-    """Per leaf and term: total occurrences and the number of documents holding it."""
+                    bag_col: str = "bag") -> DataFrame:
+    """Per leaf and term: total occurrences and the number of documents holding it.
+
+    ``bag_col`` holds each document's distinct terms with their counts, so a
+    document adds one row per distinct term; the partial aggregation before
+    the shuffle cuts every task's output to its distinct (leaf, term) pairs.
+    """
     bag = docs.select(F.col(parent_col).alias("parent"), F.col(child_col).alias("child"),
-                      F.inline(term_counts(terms_col)))
+                      F.inline(bag_col))
     return (bag.groupBy("parent", "child", "term")
             .agg(F.sum("tf").alias("occurrences"), F.count(F.lit(1)).alias("n_docs")))
 
@@ -111,6 +115,10 @@ def class_term_sums(leaf_terms: DataFrame, kinds: list[str]) -> DataFrame:
     return _union(parts)
 
 
+# Terms of a scope are spread over this many buckets for the first top-k pass.
+TOP_K_BUCKETS = 256
+
+
 def top_terms(term_stats: DataFrame, scope_docs: DataFrame, k: int | Column,
               max_k: int | None = None) -> DataFrame:
     """The k most frequent terms of every scope with their IDF.
@@ -118,17 +126,29 @@ def top_terms(term_stats: DataFrame, scope_docs: DataFrame, k: int | Column,
     Terms rank by total occurrences, then by term in code-point order; the
     0-based rank is ``term_index``.  ``idf = ln((N + 1) / (doc_freq + 1))`` with
     N the documents of the scope, empty ones included.  ``k`` may be a column
-    (per-scope sizes); ``max_k`` is then the largest value, which lets Spark cut
-    each scope's candidates map-side before the shuffle.
+    (per-scope sizes); ``max_k`` is then the largest value.
+
+    The ranking runs in two passes so that no task sorts a whole scope's
+    vocabulary: first the top ``max_k`` inside each (scope, term bucket), then
+    the top k of a scope among at most ``TOP_K_BUCKETS * max_k`` candidates.
+    The result is exact, because a scope's top k terms are among the top k of
+    the bucket each of them falls in.
     """
     bound = max_k if max_k is not None else k
     if not isinstance(bound, int):
         raise ValueError("max_k is required when k is a column")
     k_col = F.lit(k) if isinstance(k, int) else k
-    order = Window.partitionBy(SCOPE).orderBy(F.col("term_count").desc(), F.col("term").asc())
-    ranked = (term_stats.withColumn("__rank", F.row_number().over(order))
-              .where(F.col("__rank") <= F.lit(bound)))
-    ranked = ranked.where(F.col("__rank") <= k_col)
+    by_count = [F.col("term_count").desc(), F.col("term").asc()]
+    bucketed = term_stats.withColumn(
+        "__bucket", F.pmod(F.xxhash64("term"), F.lit(TOP_K_BUCKETS)))
+    first = (bucketed
+             .withColumn("__rank", F.row_number().over(
+                 Window.partitionBy(SCOPE, "__bucket").orderBy(*by_count)))
+             .where(F.col("__rank") <= F.lit(bound)).drop("__rank", "__bucket"))
+    ranked = (first.withColumn("__rank", F.row_number().over(
+        Window.partitionBy(SCOPE).orderBy(*by_count)))
+        .where(F.col("__rank") <= k_col))
+    # One row per scope; Spark broadcasts it when its measured size allows.
     with_n = ranked.join(scope_docs.select(SCOPE, "scope_docs"), SCOPE)
     return with_n.select(
         SCOPE, "scope_kind", "scope_parent", "term",

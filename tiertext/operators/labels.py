@@ -30,5 +30,5 @@ def decode_labels(df: DataFrame, dictionary: DataFrame, index_col: str, scope: s
     d = (dictionary.where(F.col(SCOPE) == scope)
          .select(F.col("label_index").alias("__idx"), F.col("label_parent").alias(parent_out),
                  F.col("label").alias(label_out)))
-    joined = df.join(F.broadcast(d), df[index_col] == d["__idx"], "left")
+    joined = df.join(d, df[index_col] == d["__idx"], "left")
     return joined.drop("__idx")

@@ -173,18 +173,18 @@ def _per_scope(settings: list[ScopeSettings], attr: str) -> tuple[Column, float]
 
 
 def fit_tables(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "parent",
-               child_col: str = "child", terms_col: str = "terms") -> dict[str, DataFrame]:
+               child_col: str = "child", bag_col: str = "bag") -> dict[str, DataFrame]:
     """Fit every scope of ``settings`` on ``docs`` and return the model as tables.
 
     ``docs`` has one row per training document with its two labels and its
-    normalised ``terms``.  Returns ``classes``, ``vocabulary`` and
+    bag of normalised terms (``array<struct<term, tf>>``).  Returns ``classes``, ``vocabulary`` and
     ``likelihood`` DataFrames keyed by scope.  The per-leaf term statistics are
     persisted while the scopes are derived from them; call ``release`` on the
     result when done.
     """
     kinds = [s.kind for s in settings]
     leaf_docs = fx.leaf_doc_counts(docs, parent_col, child_col).persist()
-    leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, terms_col).persist()
+    leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, bag_col).persist()
 
     k_col, max_k = _per_scope(settings, "k")
     smooth_col, _ = _per_scope(settings, "smoothing")
@@ -285,9 +285,9 @@ def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
 
 
 def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "parent",
-        child_col: str = "child", terms_col: str = "terms") -> NaiveBayesModel:
+        child_col: str = "child", bag_col: str = "bag") -> NaiveBayesModel:
     """Fit all scopes and return the materialised model."""
-    tables = fit_tables(docs, settings, parent_col, child_col, terms_col)
+    tables = fit_tables(docs, settings, parent_col, child_col, bag_col)
     try:
         return collect_model(tables)
     finally:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiertext.functions import text as tx
-from tiertext.functions.stemming import stem, stem_tokens
+from tiertext.functions.stemming import stem, stem_bag, stem_tokens
 
 # Stop lists are small, fixed word lists; a larger one is almost surely a
 # wrong input, and the list is held by the driver and shipped with the plan.
@@ -76,6 +76,18 @@ def with_terms(df: DataFrame, stop_words: list[str], text_col: str = "text",
     return staged.withColumn(output_col, stem_tokens(tmp)).drop(tmp)
 
 
+def with_term_bag(df: DataFrame, stop_words: list[str], text_col: str = "text",
+                  output_col: str = "bag") -> DataFrame:
+    """Each row's bag of final terms, ``array<struct<term, tf>>`` sorted by term.
+
+    Stemming and counting happen in one Arrow pass, so no shuffle is needed
+    to turn a document into its term frequencies.
+    """
+    tmp = f"__{output_col}_tokens"
+    staged = with_content_tokens(df, stop_words, text_col, tmp)
+    return staged.withColumn(output_col, stem_bag(tmp)).drop(tmp)
+
+
 def token_stems(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """One row per distinct token with its stem and the number of rows containing it.
 

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from tiertext.operators.naive_bayes import NaiveBayesModel
 
-_PREPARED: dict[int, dict] = {}
-
-
 def _payload(model: NaiveBayesModel) -> dict:
     """Plain arrays describing every scope, ready to pickle and broadcast."""
     all_terms = sorted({t for m in model.scopes.values() for t in m.terms})
@@ -43,13 +40,13 @@ def _payload(model: NaiveBayesModel) -> dict:
 
 
 def _prepared(bc) -> dict:
-    got = _PREPARED.get(bc.id)
+    """The broadcast payload with its Arrow term array, built once per worker."""
+    got = getattr(bc, "_tiertext_prepared", None)
     if got is None:
         payload = bc.value
         got = dict(payload)
         got["term_array"] = pa.array(payload["terms"], type=pa.string())
-        _PREPARED.clear()
-        _PREPARED[bc.id] = got
+        bc._tiertext_prepared = got
     return got
 
 
@@ -188,3 +185,49 @@ class Scorer:
 
     def release(self) -> None:
         self._bc.unpersist()
+
+
+def _by_scope_fn(bc):
+    def score(arr: pa.Array, scope_keys: pa.Array) -> pa.Array:
+        prep = _prepared(bc)
+        n, rows, gids = _pairs(arr, prep)
+        keys = np.asarray(_combined_list(scope_keys), dtype=object)
+        top_idx = np.zeros(n, dtype=np.int32)
+        parents = np.full(n, None, dtype=object)
+        labels = np.full(n, None, dtype=object)
+        probs = np.full(n, np.nan)
+        for key in set(keys.tolist()):
+            scope = prep["scopes"].get(key)
+            sel = np.nonzero(keys == key)[0]
+            if scope is None or len(scope["labels"]) == 0:
+                continue
+            pos = np.full(n, -1, dtype=np.int64)
+            pos[sel] = np.arange(len(sel))
+            pair_rows = pos[rows]
+            keep = pair_rows >= 0
+            top, top_p, _ = _softmax_top(_raw_scores(scope, len(sel), pair_rows[keep],
+                                                     gids[keep]))
+            top_idx[sel] = top
+            parents[sel] = np.asarray(scope["label_parents"], dtype=object)[top]
+            labels[sel] = np.asarray(scope["labels"], dtype=object)[top]
+            probs[sel] = top_p
+        return pa.StructArray.from_arrays(
+            [pa.array(top_idx), pa.array(parents, type=pa.string()),
+             pa.array(labels, type=pa.string()),
+             pa.array(probs, type=pa.float64(), from_pandas=True)],
+            names=["predicted_index", "predicted_parent", "predicted_child", "probability"])
+    return score
+
+
+def _combined_list(arr) -> list:
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    return arr.to_pylist()
+
+
+def score_by_scope(scorer: Scorer, terms: Column | str, scope_key: Column | str) -> Column:
+    """Flat prediction of each row with the model scope named in its ``scope_key``."""
+    fn = F.arrow_udf(_by_scope_fn(scorer._bc), FLAT_TYPE)
+    t = F.col(terms) if isinstance(terms, str) else terms
+    k = F.col(scope_key) if isinstance(scope_key, str) else scope_key
+    return fn(t, k)

@@ -6,17 +6,22 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, OneVsRest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiertext.functions import text as tx
+from tiertext.operators import crossval as cv
 from tiertext.operators import features as fx
 from tiertext.operators import naive_bayes as nb
 from tiertext.operators import normalize as nz
+from tiertext.operators import sampling as sp
+from tiertext.operators import store
 from tiertext.operators.classifiers import (FlatClassifier, HierarchicalClassifier, labelled)
 from tiertext.operators.features import CHILD, LEAF, ROOT, SCOPE
-from tiertext.operators.labels import index_labels
-from tiertext.session import ship_package
+from tiertext.operators.estimators import EstimatorClassifier
+from tiertext.operators.labels import decode_labels, index_labels
+from tiertext.session import ship_package, work_path
 from tiertext.sources import tables
 
 PARENT, CHILD_LABEL = "first_level_label", "second_level_label"
@@ -79,29 +84,35 @@ def normalized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- vocabulary and weights over all posts -------------------------------------
 
+def post_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts with their bag of final terms in ``bag``."""
+    posts = load_posts(spark, data_dir)
+    return nz.with_term_bag(posts, load_stop_words(spark, data_dir))
+
+
 def fit_vocabulary(docs: DataFrame, k: int = VOCAB_SIZE) -> DataFrame:
-    """Top-k terms over all rows of ``docs`` (with ``terms``) and their IDF."""
-    leaf_terms = fx.leaf_term_stats(docs, PARENT, CHILD_LABEL, "terms")
+    """Top-k terms over all rows of ``docs`` (with ``bag``) and their IDF."""
+    leaf_terms = fx.leaf_term_stats(docs, PARENT, CHILD_LABEL, "bag")
     leaf_docs = fx.leaf_doc_counts(docs, PARENT, CHILD_LABEL)
     return fx.top_terms(fx.scope_term_stats(leaf_terms, [LEAF]),
                         fx.scope_doc_counts(leaf_docs, [LEAF]), k)
 
 
 def vocabulary_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab = fit_vocabulary(post_terms(spark, data_dir))
+    vocab = fit_vocabulary(post_bags(spark, data_dir))
     return vocab.select("term", "term_index", "term_count")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab = fit_vocabulary(post_terms(spark, data_dir))
+    vocab = fit_vocabulary(post_bags(spark, data_dir))
     return vocab.select("term", "doc_freq", "idf")
 
 
 def _weighted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = post_terms(spark, data_dir).select(*POST_KEYS, "terms").persist()
+    docs = post_bags(spark, data_dir).select(*POST_KEYS, "bag").persist()
     # The vocabulary holds at most VOCAB_SIZE terms, so broadcasting it is safe.
     vocab = F.broadcast(fit_vocabulary(docs).select("term", "idf"))
-    bag = fx.with_bag(docs, "terms")
+    bag = fx.with_bag(docs, "bag")
     return bag.join(vocab, "term").select(*POST_KEYS, "term", "tf",
                                           (F.col("tf") * F.col("idf")).alias("weight"))
 
@@ -205,3 +216,151 @@ def hierarchical_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.transform(posts).select(*POST_KEYS, *HIER_COLUMNS)
 
 
+
+
+# ---- samples and splits of the posts ------------------------------------------------
+
+POST_COLUMNS = ["message_id", PARENT, CHILD_LABEL, "text", "posted_at", "ingested_at"]
+# Columns that decide a post's split side: its content and arrival, not its labels.
+SPLIT_HASH_COLUMNS = ["message_id", "text", "posted_at", "ingested_at"]
+SEED = 42
+
+
+def sample_per_class(spark: SparkSession, data_dir: str, per_class: int = 1000,
+                     seed: int = SEED) -> DataFrame:
+    """Per parent, a budget of ``per_class`` posts shared equally among its child labels."""
+    posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
+    return sp.sample_strata(posts, [PARENT], [PARENT, CHILD_LABEL], per_class, seed,
+                            POST_COLUMNS).select(*POST_COLUMNS)
+
+
+def sample_per_subclass(spark: SparkSession, data_dir: str, n: int = 100,
+                        seed: int = SEED) -> DataFrame:
+    """At most ``n`` random posts of every (parent, child) label pair."""
+    posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
+    return sp.sample_per_stratum(posts, [PARENT, CHILD_LABEL], n, seed,
+                                 POST_COLUMNS).select(*POST_COLUMNS)
+
+
+def train_validation_split(spark: SparkSession, data_dir: str,
+                           weights: tuple[float, float] = (0.7, 0.3),
+                           seed: int = SEED) -> DataFrame:
+    """Every post with ``split`` = 'train' (about 70%) or 'validation'."""
+    posts = load_posts(spark, data_dir)
+    return posts.select(*POST_COLUMNS,
+                        sp.split_column(weights, seed, SPLIT_HASH_COLUMNS).alias("split"))
+
+
+# ---- label decoding ------------------------------------------------------------------
+
+def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every labelled post's leaf with the leaf dictionary, then decode it back."""
+    posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
+    leaf = label_dictionary(posts).where(F.col("scope_kind") == LEAF)
+    codes = leaf.select(F.col("label_parent").alias("__p"), F.col("label").alias("__c"),
+                        "label_index")
+    encoded = posts.join(codes, (posts[PARENT] == codes["__p"])
+                         & (posts[CHILD_LABEL] == codes["__c"]), "left")
+    decoded = decode_labels(encoded.select(*POST_KEYS, "label_index"), leaf, "label_index",
+                            f"{LEAF}:")
+    return decoded.select(*POST_KEYS, "label_index", "decoded_parent", "decoded_child")
+
+
+# ---- cross-validation ------------------------------------------------------------------
+
+FOLD_HASH_COLUMNS = ["message_id", "text", "posted_at", "ingested_at"]
+
+
+def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5,
+                   seed: int = SEED) -> DataFrame:
+    """5-fold weighted F1 of the flat model; the refit model is the plain fit on all rows."""
+    fitted = flat_classifier(spark, data_dir)
+    posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
+    docs = nz.with_term_bag(posts, fitted.stop_words).select(
+        F.lit(f"{LEAF}:").alias("scope"), F.col(PARENT).alias("label_parent"),
+        F.col(CHILD_LABEL).alias("label"),
+        sp.fold_column(n_folds, seed, FOLD_HASH_COLUMNS).alias("fold"), "bag")
+    result = cv.cross_validate(docs, fitted.model, n_folds)
+    return result.select("fold", "n_rows", "weighted_f1")
+
+
+def hierarchical_cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5,
+                                seed: int = SEED) -> DataFrame:
+    """5-fold weighted F1 of the root model and of every parent's child model."""
+    fitted = hierarchical_classifier(spark, data_dir)
+    posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
+    bags = nz.with_term_bag(posts, fitted.stop_words)
+    none = F.lit(None).cast("string")
+    # Each post trains two scopes: the root (its parent) and its parent's child model.
+    scopes = F.array(
+        F.struct(F.lit(f"{ROOT}:").alias("scope"), F.col(PARENT).alias("label")),
+        F.struct(F.concat(F.lit(f"{CHILD}:"), F.col(PARENT)).alias("scope"),
+                 F.col(CHILD_LABEL).alias("label")))
+    per_scope = bags.select(*FOLD_HASH_COLUMNS, "bag", F.explode(scopes).alias("s"))
+    docs = per_scope.select(
+        F.col("s.scope").alias("scope"), none.alias("label_parent"), F.col("s.label").alias("label"),
+        F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), F.col("s.scope"),
+                          *[F.col(c) for c in FOLD_HASH_COLUMNS]), F.lit(n_folds))
+        .cast("int").alias("fold"), "bag")
+    result = cv.cross_validate(docs, fitted.model, n_folds)
+    kind = F.substring_index(F.col("scope"), ":", 1)
+    parent = F.when(kind == CHILD, F.expr("substring(scope, length('child:') + 1)"))
+    return result.select(kind.alias("scope_kind"), parent.alias("scope_parent"), "fold",
+                         "n_rows", "weighted_f1")
+
+
+# ---- saved models and previews -----------------------------------------------------------
+
+def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the two-level model, save it to a new path, load it back and score all posts."""
+    fitted = hierarchical_classifier(spark, data_dir)
+    target = path or work_path(spark, "hierarchical-model")
+    store.save(spark, fitted, target)
+    loaded = store.load(spark, target)
+    posts = load_posts(spark, data_dir).select(*POST_KEYS, "text")
+    return loaded.transform(posts).select(*POST_KEYS, *HIER_COLUMNS)
+
+
+PREVIEW_ROWS = 100
+PREVIEW_WIDTH = 20
+
+
+def preview(predictions: DataFrame, text_col: str = "text", width: int = PREVIEW_WIDTH
+            ) -> Column:
+    """A one-line prefix of the text: CR and LF removed, first ``width`` characters."""
+    return F.substring(F.translate(F.col(text_col), "\r\n", ""), 1, width)
+
+
+def prediction_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` posts by arrival with a text snippet, true and predicted leaf."""
+    fitted = flat_classifier(spark, data_dir)
+    order = [F.col(c).asc_nulls_last() for c in ("ingested_at", "message_id", PARENT,
+                                                 CHILD_LABEL)]
+    # The preview is a top-n report: only its rows are scored.
+    first = load_posts(spark, data_dir).orderBy(*order).limit(n)
+    scored = fitted.transform(first.select(*POST_KEYS, "text"))
+    return scored.select("ingested_at", "message_id", preview(scored).alias("snippet"), PARENT,
+                         CHILD_LABEL, "predicted_parent", "predicted_child")
+
+
+# ---- other MLlib estimators over the same features ----------------------------------------
+
+def estimator_classify(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
+    """Predict every post's leaf with ``estimator`` trained on all labelled posts."""
+    posts = load_posts(spark, data_dir)
+    clf = EstimatorClassifier(estimator, load_stop_words(spark, data_dir), VOCAB_SIZE)
+    fitted = clf.fit(posts)
+    return fitted.transform(posts.select(*POST_KEYS, "text")).select(
+        *POST_KEYS, "predicted_parent", "predicted_child", "predicted_index")
+
+
+def custom_estimator_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat classifier with one-vs-rest over Naive Bayes as its estimator."""
+    return estimator_classify(spark, data_dir, OneVsRest(classifier=NaiveBayes(smoothing=1.0)))
+
+
+def one_vs_rest_logistic_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest logistic regression over the flat model's TF-IDF features."""
+    lr = LogisticRegression(maxIter=20, regParam=0.01)
+    # The binary models are independent, so several are fitted at once.
+    return estimator_classify(spark, data_dir, OneVsRest(classifier=lr, parallelism=4))
