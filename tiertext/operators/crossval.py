@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiertext.operators import metrics as mx
 from tiertext.operators.naive_bayes import MAX_MODEL_CELLS, NaiveBayesModel, ScopeModel
 from tiertext.operators.scoring import Scorer, score_by_scope
 
@@ -128,19 +129,5 @@ def cross_validate(docs: DataFrame, model: NaiveBayesModel, n_folds: int = FOLDS
 
 def grouped_weighted_f1(pairs: DataFrame, group_cols: list[str]) -> DataFrame:
     """Rows and weighted F1 per group of (actual, predicted) pairs."""
-    correct = F.col("actual").eqNullSafe(F.col("predicted")).cast("long")
-    sides = pairs.select(*group_cols, F.explode(F.array(
-        F.struct(F.col("actual").alias("label"), F.lit(1).cast("long").alias("s"),
-                 correct.alias("c"), F.lit(0).cast("long").alias("p")),
-        F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("s"),
-                 F.lit(0).cast("long").alias("c"), F.lit(1).cast("long").alias("p")),
-    )).alias("x"))
-    per_label = (sides.groupBy(*group_cols, F.col("x.label").alias("label"))
-                 .agg(F.sum("x.s").alias("support"), F.sum("x.p").alias("n_pred"),
-                      F.sum("x.c").alias("correct")))
-    p = F.when(F.col("n_pred") > 0, F.col("correct") / F.col("n_pred")).otherwise(0.0)
-    r = F.when(F.col("support") > 0, F.col("correct") / F.col("support")).otherwise(0.0)
-    f1 = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(0.0)
-    n = F.sum("support")
-    return per_label.groupBy(*group_cols).agg(
-        n.alias("n_rows"), F.when(n > 0, F.sum(f1 * F.col("support")) / n).alias("weighted_f1"))
+    return mx.summary(pairs, group_cols=group_cols).select(
+        *group_cols, F.col("n").alias("n_rows"), "weighted_f1")

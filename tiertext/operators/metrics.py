@@ -26,16 +26,18 @@ MAX_GRID_LABELS = 5_000
 
 
 def per_label_counts(pairs: DataFrame, actual: str = "actual",
-                     predicted: str = "predicted") -> DataFrame:
-    """One row per label seen on either side: support, n_predicted and correct."""
+                     predicted: str = "predicted", group_cols: list[str] | None = None
+                     ) -> DataFrame:
+    """One row per (group, label seen on either side): support, n_predicted and correct."""
+    group_cols = group_cols or []
     correct = F.col(actual).eqNullSafe(F.col(predicted)).cast("long")
-    sides = pairs.select(F.explode(F.array(
+    sides = pairs.select(*group_cols, F.explode(F.array(
         F.struct(F.col(actual).alias("label"), F.lit(1).cast("long").alias("s"),
                  correct.alias("c"), F.lit(0).cast("long").alias("p")),
         F.struct(F.col(predicted).alias("label"), F.lit(0).cast("long").alias("s"),
                  F.lit(0).cast("long").alias("c"), F.lit(1).cast("long").alias("p")),
     )).alias("x"))
-    return (sides.groupBy(F.col("x.label").alias("label"))
+    return (sides.groupBy(*group_cols, F.col("x.label").alias("label"))
             .agg(F.sum("x.s").alias("support"), F.sum("x.p").alias("n_predicted"),
                  F.sum("x.c").alias("correct")))
 
@@ -57,15 +59,16 @@ def per_class_metrics(pairs: DataFrame, actual: str = "actual",
     return out.withColumn("f1", f1)
 
 
-def summary(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted"
-            ) -> DataFrame:
-    """One row: n, accuracy, weighted precision, weighted recall and weighted F1."""
-    c = per_label_counts(pairs, actual, predicted)
+def summary(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted",
+            group_cols: list[str] | None = None) -> DataFrame:
+    """Per group (one row without groups): n, accuracy and the weighted metrics."""
+    group_cols = group_cols or []
+    c = per_label_counts(pairs, actual, predicted, group_cols)
     p = _safe_ratio(F.col("correct"), F.col("n_predicted"))
     r = _safe_ratio(F.col("correct"), F.col("support"))
     f1 = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
     n = F.sum("support")
-    return c.agg(
+    return c.groupBy(*group_cols).agg(
         n.cast("long").alias("n"),
         F.when(n > 0, F.sum("correct") / n).alias("accuracy"),
         F.when(n > 0, F.sum(p * F.col("support")) / n).alias("weighted_precision"),

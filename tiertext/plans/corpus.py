@@ -108,3 +108,37 @@ def sample_corpus_per_file(files: DataFrame, n: int = PER_FILE, seed: int = SEED
     recs = cp.labelled_records(files)
     sample = sp.sample_per_stratum(recs, ["file_id"], n, seed, ["file_id", "record_no"])
     return sample.select(*RECORD_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) over the stored tables, for tests --------------------------------
+
+_SAMPLE_GROUP_SQL = ("CASE WHEN regexp_matches(path, '^/[^/]*/[^/]*/[^/]*/') "
+                     "THEN regexp_extract(path, '^(/[^/]*/[^/]*/[^/]*)/', 1) ELSE path END")
+_RECORDS_SQL = "list_filter(string_split(content, 'From:'), lambda x: x <> '')"
+
+CORPUS_SCAN_SQL = f"""
+SELECT file_id, path, regexp_extract(path, '[^/]*$') AS file_name,
+       {_SAMPLE_GROUP_SQL} AS sample_group, content
+FROM corpus_files
+"""
+
+PATH_LABELS_SQL = """
+WITH f AS (SELECT file_id, regexp_extract(path, '[^/]*$') AS file_name FROM corpus_files)
+SELECT file_id, file_name, split_part(file_name, '.', 1) AS parent,
+       CASE WHEN strpos(file_name, '.') > 0 THEN substr(file_name, strpos(file_name, '.') + 1)
+       END AS child
+FROM f
+"""
+
+SPLIT_RECORDS_SQL = f"""
+WITH pieces AS (SELECT file_id, {_RECORDS_SQL} AS p FROM corpus_files)
+SELECT file_id, CAST(unnest(range(len(p))) AS INTEGER) AS record_no, unnest(p) AS text
+FROM pieces
+"""
+
+CORPUS_COUNTS_SQL = f"""
+WITH f AS (SELECT {_SAMPLE_GROUP_SQL} AS sample_group, len({_RECORDS_SQL}) AS n
+           FROM corpus_files)
+SELECT sample_group, count(*) AS n_files, CAST(sum(n) AS BIGINT) AS n_records
+FROM f GROUP BY ROLLUP (sample_group)
+"""

@@ -64,18 +64,19 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the two-level model on the labelled posts -------------------------------------
 
-def level_pairs(predictions: DataFrame) -> DataFrame:
+def level_pairs(predictions: DataFrame, parent_col: str = PARENT, child_col: str = CHILD
+                ) -> DataFrame:
     """Stack both levels' pairs: the parent, and the leaf as a (parent, child) pair.
 
     Leaf labels are compared as pairs, so a row routed to the wrong parent is
     always wrong at the child level.
     """
-    leaf_actual = F.struct(F.col(PARENT).alias("parent"), F.col(CHILD).alias("child"))
+    leaf_actual = F.struct(F.col(parent_col).alias("parent"), F.col(child_col).alias("child"))
     leaf_pred = F.struct(F.col("predicted_parent").alias("parent"),
                          F.col("predicted_child").alias("child"))
     parent = predictions.select(
         F.lit("parent").alias("level"),
-        F.struct(F.col(PARENT).alias("parent"), F.lit(None).cast("string").alias("child"))
+        F.struct(F.col(parent_col).alias("parent"), F.lit(None).cast("string").alias("child"))
         .alias("actual"),
         F.struct(F.col("predicted_parent").alias("parent"),
                  F.lit(None).cast("string").alias("child")).alias("predicted"))
@@ -84,26 +85,12 @@ def level_pairs(predictions: DataFrame) -> DataFrame:
     return parent.unionByName(child)
 
 
-def level_summary(predictions: DataFrame) -> DataFrame:
+def level_summary(predictions: DataFrame, parent_col: str = PARENT, child_col: str = CHILD
+                  ) -> DataFrame:
     """n, accuracy and weighted precision of each level, in one grouped pass."""
-    pairs = level_pairs(predictions)
-    correct = F.col("actual").eqNullSafe(F.col("predicted")).cast("long")
-    sides = pairs.select("level", F.explode(F.array(
-        F.struct(F.col("actual").alias("label"), F.lit(1).cast("long").alias("s"),
-                 correct.alias("c"), F.lit(0).cast("long").alias("p")),
-        F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("s"),
-                 F.lit(0).cast("long").alias("c"), F.lit(1).cast("long").alias("p")),
-    )).alias("x"))
-    per_label = (sides.groupBy("level", F.col("x.label").alias("label"))
-                 .agg(F.sum("x.s").alias("support"), F.sum("x.p").alias("n_predicted"),
-                      F.sum("x.c").alias("correct")))
-    prec = F.when(F.col("n_predicted") > 0, F.col("correct") / F.col("n_predicted")) \
-        .otherwise(F.lit(0.0))
-    n = F.sum("support")
-    return per_label.groupBy("level").agg(
-        n.cast("long").alias("n"),
-        F.when(n > 0, F.sum("correct") / n).alias("accuracy"),
-        F.when(n > 0, F.sum(prec * F.col("support")) / n).alias("weighted_precision"))
+    pairs = level_pairs(predictions, parent_col, child_col)
+    return mx.summary(pairs, group_cols=["level"]).select("level", "n", "accuracy",
+                                                          "weighted_precision")
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -364,3 +364,28 @@ def one_vs_rest_logistic_classify(spark: SparkSession, data_dir: str) -> DataFra
     lr = LogisticRegression(maxIter=20, regParam=0.01)
     # The binary models are independent, so several are fitted at once.
     return estimator_classify(spark, data_dir, OneVsRest(classifier=lr, parallelism=4))
+
+
+# ---- reference SQL (DuckDB) over the stored tables, for tests --------------------------------
+
+STOPWORD_TABLE_SQL = "SELECT DISTINCT word FROM stop_words"
+
+LABEL_INDEX_SQL = """
+WITH t AS (SELECT * FROM tagged_posts WHERE second_level_label IS NOT NULL),
+c AS (
+  SELECT 'root' AS scope_kind, NULL::VARCHAR AS scope_parent, NULL::VARCHAR AS label_parent,
+         first_level_label AS label, count(*) AS n_docs
+  FROM t GROUP BY first_level_label
+  UNION ALL
+  SELECT 'child', first_level_label, NULL, second_level_label, count(*)
+  FROM t GROUP BY first_level_label, second_level_label
+  UNION ALL
+  SELECT 'leaf', NULL, first_level_label, second_level_label, count(*)
+  FROM t GROUP BY first_level_label, second_level_label)
+SELECT scope_kind, scope_parent, label_parent, label,
+       CAST(row_number() OVER (PARTITION BY scope_kind, scope_parent
+                               ORDER BY n_docs DESC, label_parent, label) - 1 AS INTEGER)
+         AS label_index,
+       n_docs
+FROM c
+"""
