@@ -16,22 +16,65 @@ from pyspark.sql import functions as F
 DELIMITER = "From:"
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` (a path or glob), hidden ones included: path and mtime.
+
+    Listing uses the Hadoop file system of the path, as Spark's own file
+    index does, but keeps names starting with '.' or '_', which Spark's
+    readers skip.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(root)
+    fs = pattern.getFileSystem(conf)
+    rows = []
+    for status in fs.globStatus(pattern) or []:
+        if status.isFile():
+            rows.append((status.getPath().toString(), status.getModificationTime()))
+            continue
+        it = fs.listFiles(status.getPath(), True)
+        while it.hasNext():
+            f = it.next()
+            rows.append((f.getPath().toString(), f.getModificationTime()))
+    listed = spark.createDataFrame(rows, "uri string, mtime_ms long")
+    return listed.select("uri", F.timestamp_millis("mtime_ms").alias("modified_at"))
+
+
+def _read_whole(batches):
+    """Read each listed file whole with pyarrow's file systems (for files Spark skips)."""
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        contents = []
+        for uri in pdf["uri"]:
+            filesystem, path = pafs.FileSystem.from_uri(uri)
+            with filesystem.open_input_stream(path) as stream:
+                contents.append(stream.read().decode("utf-8", errors="replace"))
+        yield pd.DataFrame({"uri": pdf["uri"], "content": contents})
+
+
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` (a path or glob) whole, with a fixed schema.
 
-    Hidden files are listed too (``.keep``), which the default file index
-    skips, so the files are listed by Hadoop's own glob over the tree.
-    Content is kept byte for byte (CR and LF kept); the key is a hash of
-    the path.
+    Visible files are read by Spark's whole-text reader; hidden and empty
+    files, which that reader skips, are read by a Python task over the
+    listed paths.  Content is kept as stored (CR and LF kept); the key is a
+    hash of the path.
     """
-    df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "*").text(root))
-    return df.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.expr("url_decode(regexp_replace(_metadata.file_path, '^file:', ''))").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
+    listed = list_files(spark, root)
+    read = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+            .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("content")))
+    joined = listed.join(read, "uri", "left")
+    skipped = (joined.where(F.col("content").isNull()).select("uri")
+               .mapInPandas(_read_whole, "uri string, content string"))
+    contents = joined.where(F.col("content").isNotNull()).select("uri", "content") \
+        .unionByName(skipped)
+    files = listed.join(contents, "uri")
+    return files.select(
+        F.xxhash64("uri").alias("file_id"),
+        F.expr("url_decode(regexp_replace(uri, '^file:', ''))").alias("path"),
+        "modified_at", "content")
 
 
 def file_name(path: Column) -> Column:
