@@ -114,10 +114,11 @@ class FittedClassifier:
         staged = self.with_terms(df, text_col)
         scored = staged.withColumn("__s", scorer.scores(TERMS, f"{LEAF}:")).drop(TERMS)
         keep = [c for c in scored.columns if c != "__s"]
+        # The outer generator keeps Spark from evaluating the scorer twice.
         exploded = scored.select(
-            *keep, F.posexplode(F.arrays_zip(F.col("__s.raw").alias("raw"),
-                                             F.col("__s.probability").alias("probability")))
-            .alias("label_index", "__v"))
+            *keep, F.posexplode_outer(F.arrays_zip(F.col("__s.raw").alias("raw"),
+                                                   F.col("__s.probability").alias("probability")))
+            .alias("label_index", "__v")).where(F.col("__v").isNotNull())
         classes = (self.model.classes_df(spark).where(F.col("scope") == f"{LEAF}:")
                    .select(F.col("label_index").alias("__idx"),
                            F.col("label_parent").alias("parent_label"),

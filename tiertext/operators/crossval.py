@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiertext.operators import metrics as mx
+from tiertext.operators.features import explode_bag
 from tiertext.operators.naive_bayes import MAX_MODEL_CELLS, NaiveBayesModel, ScopeModel
 from tiertext.operators.scoring import Scorer, score_by_scope
 
@@ -100,14 +101,15 @@ def cross_validate(docs: DataFrame, model: NaiveBayesModel, n_folds: int = FOLDS
     base_cells = model.n_cells
     if base_cells * n_folds > MAX_MODEL_CELLS:
         raise ValueError(f"{n_folds} folds of {base_cells} cells exceed {MAX_MODEL_CELLS}")
-    bag = docs.select("scope", "fold", "label_parent", "label", F.inline("bag"))
+    bag = docs.select("scope", "fold", "label_parent", "label", explode_bag("bag")) \
+        .where(F.col("term").isNotNull())
     # The vocabulary is model-sized (checked above), so it is broadcast.
     in_vocab = bag.join(F.broadcast(vocab), (bag["scope"] == vocab["__vs"])
                         & (bag["term"] == vocab["term"]))
     stats = (in_vocab.groupBy("scope", "fold", "label_parent", "label", bag["term"])
-             .agg(F.sum(F.col("tf") * F.col("idf")).alias("weight"))).toPandas()
+             .agg(F.sum(F.col("tf") * F.col("idf")).alias("weight"))).toArrow().to_pandas()
     counts = (docs.groupBy("scope", "fold", "label_parent", "label")
-              .agg(F.count(F.lit(1)).alias("n"))).toPandas()
+              .agg(F.count(F.lit(1)).alias("n"))).toArrow().to_pandas()
     folds = NaiveBayesModel(fold_models(stats, counts, model, n_folds))
     scorer = Scorer(spark, folds)
     key = F.concat(F.col("scope"), F.lit("|"), F.col("fold").cast("string"))

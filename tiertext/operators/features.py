@@ -31,9 +31,21 @@ def scope_key(kind: Column | str, parent: Column | None = None) -> Column:
     return F.concat(kind, F.lit(":"), F.coalesce(parent, F.lit("")))
 
 
+def explode_bag(bag_col: str):
+    """Generator of a bag's ``(term, tf)`` rows.
+
+    The outer form is used (an empty bag gives one null row, which callers
+    drop): an inner generator makes Spark infer a ``size(bag) > 0`` filter
+    and push it below earlier stages, which would evaluate the Python
+    stemming UDF a second time there.
+    """
+    return F.inline_outer(bag_col)
+
+
 def with_bag(df: DataFrame, bag_col: str = "bag") -> DataFrame:
     """Explode each row's bag of words into ``(term, tf)``, one row per distinct term."""
-    return df.select("*", F.inline(bag_col)).drop(bag_col)
+    return (df.select("*", explode_bag(bag_col)).where(F.col("term").isNotNull())
+            .drop(bag_col))
 
 
 def leaf_doc_counts(docs: DataFrame, parent_col: str, child_col: str) -> DataFrame:
@@ -51,7 +63,7 @@ def leaf_term_stats(docs: DataFrame, parent_col: str, child_col: str,
     the shuffle cuts every task's output to its distinct (leaf, term) pairs.
     """
     bag = docs.select(F.col(parent_col).alias("parent"), F.col(child_col).alias("child"),
-                      F.inline(bag_col))
+                      explode_bag(bag_col)).where(F.col("term").isNotNull())
     return (bag.groupBy("parent", "child", "term")
             .agg(F.sum("tf").alias("occurrences"), F.count(F.lit(1)).alias("n_docs")))
 
@@ -119,14 +131,15 @@ def class_term_sums(leaf_terms: DataFrame, kinds: list[str]) -> DataFrame:
 TOP_K_BUCKETS = 256
 
 
-def top_terms(term_stats: DataFrame, scope_docs: DataFrame, k: int | Column,
+def top_terms(term_stats: DataFrame, scope_docs: DataFrame | None, k: int | Column,
               max_k: int | None = None) -> DataFrame:
     """The k most frequent terms of every scope with their IDF.
 
     Terms rank by total occurrences, then by term in code-point order; the
     0-based rank is ``term_index``.  ``idf = ln((N + 1) / (doc_freq + 1))`` with
-    N the documents of the scope, empty ones included.  ``k`` may be a column
-    (per-scope sizes); ``max_k`` is then the largest value.
+    N the documents of the scope, empty ones included (without ``scope_docs``
+    the IDF is left to the caller).  ``k`` may be a column (per-scope sizes);
+    ``max_k`` is then the largest value.
 
     The ranking runs in two passes so that no task sorts a whole scope's
     vocabulary: first the top ``max_k`` inside each (scope, term bucket), then
@@ -148,6 +161,10 @@ def top_terms(term_stats: DataFrame, scope_docs: DataFrame, k: int | Column,
     ranked = (first.withColumn("__rank", F.row_number().over(
         Window.partitionBy(SCOPE).orderBy(*by_count)))
         .where(F.col("__rank") <= k_col))
+    cols = [SCOPE, "scope_kind", "scope_parent", "term",
+            (F.col("__rank") - 1).cast("int").alias("term_index"), "term_count", "doc_freq"]
+    if scope_docs is None:
+        return ranked.select(*cols)
     # One row per scope; Spark broadcasts it when its measured size allows.
     with_n = ranked.join(scope_docs.select(SCOPE, "scope_docs"), SCOPE)
     return with_n.select(

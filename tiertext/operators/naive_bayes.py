@@ -22,9 +22,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tiertext.operators import features as fx
 from tiertext.operators.features import CHILD, LEAF, ROOT, SCOPE
@@ -118,13 +120,13 @@ class NaiveBayesModel:
         return pd.concat(parts, ignore_index=True)
 
     def classes_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.class_frame(), schema=CLASS_SCHEMA)
+        return frame_to_spark(spark, self.class_frame(), CLASS_SCHEMA)
 
     def vocabulary_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.vocabulary_frame(), schema=VOCAB_SCHEMA)
+        return frame_to_spark(spark, self.vocabulary_frame(), VOCAB_SCHEMA)
 
     def likelihood_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.likelihood_frame(), schema=LIKELIHOOD_SCHEMA)
+        return frame_to_spark(spark, self.likelihood_frame(), LIKELIHOOD_SCHEMA)
 
     def parameters_df(self, spark: SparkSession) -> DataFrame:
         """One row per (scope, class, vocabulary term): prior and likelihood."""
@@ -152,6 +154,18 @@ LIKELIHOOD_SCHEMA = T.StructType([
 ])
 
 
+def frame_to_spark(spark: SparkSession, frame: pd.DataFrame, schema: T.StructType) -> DataFrame:
+    """A model-sized pandas frame as a DataFrame, shipped as one Arrow table."""
+    arrow = pa.Table.from_pandas(frame[[f.name for f in schema.fields]], preserve_index=False,
+                                 schema=to_arrow_schema(schema))
+    return spark.createDataFrame(arrow)
+
+
+def to_pandas(df: DataFrame) -> pd.DataFrame:
+    """Collect a model-sized DataFrame through Arrow."""
+    return df.toArrow().to_pandas()
+
+
 def _per_scope(settings: list[ScopeSettings], attr: str) -> tuple[Column, float]:
     """An expression giving each scope its vocabulary size or smoothing."""
     expr = None
@@ -172,80 +186,6 @@ def _per_scope(settings: list[ScopeSettings], attr: str) -> tuple[Column, float]
     return expr, largest
 
 
-def fit_tables(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "parent",
-               child_col: str = "child", bag_col: str = "bag") -> dict[str, DataFrame]:
-    """Fit every scope of ``settings`` on ``docs`` and return the model as tables.
-
-    ``docs`` has one row per training document with its two labels and its
-    bag of normalised terms (``array<struct<term, tf>>``).  Returns ``classes``, ``vocabulary`` and
-    ``likelihood`` DataFrames keyed by scope.  The per-leaf term statistics are
-    persisted while the scopes are derived from them; call ``release`` on the
-    result when done.
-    """
-    kinds = [s.kind for s in settings]
-    leaf_docs = fx.leaf_doc_counts(docs, parent_col, child_col).persist()
-    leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, bag_col).persist()
-
-    k_col, max_k = _per_scope(settings, "k")
-    smooth_col, _ = _per_scope(settings, "smoothing")
-
-    stats = fx.scope_term_stats(leaf_terms, kinds)
-    scope_docs = fx.scope_doc_counts(leaf_docs, kinds)
-    vocab = fx.top_terms(stats, scope_docs, k_col, int(max_k))
-
-    classes = index_labels(fx.class_doc_counts(leaf_docs, kinds))
-    classes = classes.withColumn("smoothing", smooth_col.cast("double"))
-    sizes = (classes.groupBy(SCOPE).agg(F.count(F.lit(1)).alias("n_classes"),
-                                         F.sum("n_docs").alias("scope_docs")))
-    classes = (classes.join(sizes, SCOPE)
-               .withColumn("log_prior", F.log((F.col("n_docs") + F.col("smoothing"))
-                                              / (F.col("scope_docs")
-                                                 + F.col("n_classes") * F.col("smoothing"))))
-               .drop("n_classes", "scope_docs"))
-
-    sums = fx.class_term_sums(leaf_terms, kinds)
-    keys = classes.select(F.col(SCOPE).alias("__scope"), F.col("label_parent").alias("__lp"),
-                          F.col("label").alias("__lb"), "label_index")
-    sums = (sums.join(keys, (sums[SCOPE] == keys["__scope"])
-                      & sums["label_parent"].eqNullSafe(keys["__lp"])
-                      & sums["label"].eqNullSafe(keys["__lb"]))
-            .select(SCOPE, "label_index", "term", "occurrences"))
-    vocab_keys = vocab.select(SCOPE, "term", "idf")
-    in_vocab = sums.join(vocab_keys.select(SCOPE, "term"), [SCOPE, "term"])
-    v_sizes = vocab.groupBy(SCOPE).agg(F.count(F.lit(1)).alias("n_terms"))
-    grid = classes.select(SCOPE, "label_index", "smoothing").join(vocab_keys, SCOPE)
-    weighted = (grid.join(in_vocab, [SCOPE, "label_index", "term"], "left")
-                .withColumn("s", F.coalesce(F.col("occurrences"), F.lit(0)) * F.col("idf")))
-    totals = weighted.groupBy(SCOPE, "label_index").agg(F.sum("s").alias("s_total"))
-    likelihood = (weighted.join(totals, [SCOPE, "label_index"]).join(v_sizes, SCOPE)
-                  .select(SCOPE, "label_index", "term",
-                          F.log((F.col("s") + F.col("smoothing"))
-                                / (F.col("s_total") + F.col("n_terms") * F.col("smoothing")))
-                          .alias("log_likelihood")))
-    return {"classes": classes, "vocabulary": vocab, "likelihood": likelihood,
-            "_persisted": [leaf_docs, leaf_terms]}
-
-
-def release(tables: dict[str, DataFrame]) -> None:
-    for df in tables.get("_persisted", []):
-        df.unpersist()
-
-
-def collect_model(tables: dict[str, DataFrame]) -> NaiveBayesModel:
-    """Materialise fitted tables on the driver, after checking their size."""
-    classes = tables["classes"].toPandas()
-    if len(classes) > MAX_LEAVES:
-        raise ValueError(f"model has {len(classes)} classes; more than {MAX_LEAVES}")
-    vocab = tables["vocabulary"].toPandas()
-    cells = 0
-    for scope, grp in classes.groupby(SCOPE):
-        cells += len(grp) * int((vocab[SCOPE] == scope).sum())
-    if cells > MAX_MODEL_CELLS:
-        raise ValueError(f"model has {cells} cells; more than {MAX_MODEL_CELLS}")
-    theta = tables["likelihood"].toPandas()
-    return model_from_frames(classes, vocab, theta)
-
-
 def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
                       theta: pd.DataFrame) -> NaiveBayesModel:
     scopes: dict[str, ScopeModel] = {}
@@ -284,14 +224,147 @@ def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
     return NaiveBayesModel(scopes)
 
 
+def _text(x) -> str:
+    """A label for ordering: missing labels sort first."""
+    return "" if x is None or (isinstance(x, float) and np.isnan(x)) else x
+
+
+def _scope_rows(leaf_docs: pd.DataFrame, settings: list[ScopeSettings]) -> pd.DataFrame:
+    """Classes of every scope with their document counts, indexed by falling frequency.
+
+    ``leaf_docs`` has one row per leaf (parent, child, n_docs).  Index 0 is
+    the most frequent class of its scope, ties by (label_parent, label).
+    """
+    parts = []
+    for s in settings:
+        if s.kind == ROOT:
+            g = leaf_docs.groupby("parent", dropna=False)["n_docs"].sum().reset_index()
+            parts.append(pd.DataFrame({SCOPE: f"{ROOT}:", "scope_kind": ROOT, "scope_parent": None,
+                                       "label_parent": None, "label": g["parent"],
+                                       "n_docs": g["n_docs"]}))
+        elif s.kind == CHILD:
+            parts.append(pd.DataFrame({
+                SCOPE: [f"{CHILD}:{p}" for p in leaf_docs["parent"]], "scope_kind": CHILD,
+                "scope_parent": leaf_docs["parent"], "label_parent": None,
+                "label": leaf_docs["child"], "n_docs": leaf_docs["n_docs"]}))
+        else:
+            parts.append(pd.DataFrame({SCOPE: f"{LEAF}:", "scope_kind": LEAF, "scope_parent": None,
+                                       "label_parent": leaf_docs["parent"],
+                                       "label": leaf_docs["child"],
+                                       "n_docs": leaf_docs["n_docs"]}))
+    rows = pd.concat(parts, ignore_index=True)
+    keys = [(sc, -int(n), _text(lp), _text(lb)) for sc, n, lp, lb in
+            zip(rows[SCOPE], rows["n_docs"], rows["label_parent"], rows["label"])]
+    rows = rows.iloc[sorted(range(len(rows)), key=keys.__getitem__)].reset_index(drop=True)
+    rows["label_index"] = rows.groupby(SCOPE).cumcount().astype("int32")
+    return rows
+
+
+def _setting(settings: list[ScopeSettings], kind: str, parent) -> tuple[float, int]:
+    for s in settings:
+        if s.kind == kind:
+            if parent is not None and parent in s.overrides:
+                return s.overrides[parent]
+            return s.smoothing, s.vocab_size
+    raise KeyError(kind)
+
+
+def _class_sums(leaf_terms: DataFrame, vocab: DataFrame, kinds: list[str]) -> DataFrame:
+    """Occurrences of every vocabulary term per class of every scope."""
+    parts = []
+    for kind in kinds:
+        scope, _, label_parent, label = fx._scope_columns(kind)
+        parts.append(leaf_terms.select(scope.alias(SCOPE), label_parent.alias("label_parent"),
+                                       label.alias("label"), "term", "occurrences"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    # The vocabulary holds at most k terms per scope (checked), so it is broadcast.
+    in_vocab = rows.join(F.broadcast(vocab.select(SCOPE, "term")), [SCOPE, "term"])
+    return (in_vocab.groupBy(SCOPE, "label_parent", "label", "term")
+            .agg(F.sum("occurrences").alias("occurrences")))
+
+
 def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "parent",
         child_col: str = "child", bag_col: str = "bag") -> NaiveBayesModel:
-    """Fit all scopes and return the materialised model."""
-    tables = fit_tables(docs, settings, parent_col, child_col, bag_col)
+    """Fit every scope of ``settings`` on ``docs`` and return the materialised model.
+
+    ``docs`` has one row per training document with its two labels and its
+    bag of normalised terms (``array<struct<term, tf>>``).  Spark does the
+    work that grows with the data: per-leaf document counts, per-leaf term
+    statistics (one pass over the text), each scope's top-k vocabulary and
+    the class-term sums over it.  Those results are model-sized (classes x
+    vocabulary per scope, checked against ``MAX_MODEL_CELLS``) and the driver
+    turns them into priors and likelihoods, as MLlib's Naive Bayes does.
+    """
+    spark = docs.sparkSession
+    kinds = [s.kind for s in settings]
+    leaf_docs = to_pandas(fx.leaf_doc_counts(docs, parent_col, child_col))
+    if len(leaf_docs) > MAX_LEAVES:
+        raise ValueError(f"{len(leaf_docs)} leaves; more than {MAX_LEAVES}")
+    classes = _scope_rows(leaf_docs, settings)
+    scope_docs = classes.groupby(SCOPE)["n_docs"].sum()
+    k_col, max_k = _per_scope(settings, "k")
+    vocab_cells = len(scope_docs) * int(max_k)
+    leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, bag_col).persist()
     try:
-        return collect_model(tables)
+        stats = fx.scope_term_stats(leaf_terms, kinds)
+        vocab_df = fx.top_terms(stats, None, k_col, int(max_k)).persist()
+        vocab = to_pandas(vocab_df)
+        n_classes = classes.groupby(SCOPE).size()
+        cells = int(sum(n_classes.get(sc, 0) * n for sc, n in vocab.groupby(SCOPE).size().items()))
+        if cells > MAX_MODEL_CELLS or vocab_cells > MAX_MODEL_CELLS:
+            raise ValueError(f"model has {cells} cells; more than {MAX_MODEL_CELLS}")
+        sums = to_pandas(_class_sums(leaf_terms, vocab_df, kinds))
+        vocab_df.unpersist()
     finally:
-        release(tables)
+        leaf_terms.unpersist()
+    return _build_model(classes, vocab, sums, scope_docs, settings)
+
+
+def _build_model(classes: pd.DataFrame, vocab: pd.DataFrame, sums: pd.DataFrame,
+                 scope_docs: pd.Series, settings: list[ScopeSettings]) -> NaiveBayesModel:
+    scopes: dict[str, ScopeModel] = {}
+    vocab_by = {s: g.sort_values("term_index") for s, g in vocab.groupby(SCOPE)}
+    sums_by = {s: g for s, g in sums.groupby(SCOPE)}
+    for scope, grp in classes.groupby(SCOPE, sort=False):
+        grp = grp.sort_values("label_index")
+        kind, parent = grp["scope_kind"].iloc[0], grp["scope_parent"].iloc[0]
+        parent = None if (parent is None or (isinstance(parent, float) and np.isnan(parent))) \
+            else parent
+        lam, _ = _setting(settings, kind, parent)
+        v = vocab_by.get(scope)
+        terms = [] if v is None else list(v["term"])
+        n_docs = grp["n_docs"].to_numpy(dtype=np.float64)
+        big_n = float(scope_docs[scope])
+        doc_freq = np.zeros(0) if v is None else v["doc_freq"].to_numpy(dtype=np.int64)
+        idf = np.log((big_n + 1.0) / (doc_freq + 1.0))
+        k = len(grp)
+        occ = np.zeros((k, len(terms)))
+        sg = sums_by.get(scope)
+        if sg is not None and len(terms):
+            row_of = {(None if lp is None or (isinstance(lp, float) and np.isnan(lp)) else lp, lb): i
+                      for i, (lp, lb) in enumerate(zip(grp["label_parent"], grp["label"]))}
+            col_of = {t: j for j, t in enumerate(terms)}
+            r_idx = np.array([row_of[(None if lp is None or (isinstance(lp, float)
+                                                             and np.isnan(lp)) else lp, lb)]
+                              for lp, lb in zip(sg["label_parent"], sg["label"])], dtype=np.int64)
+            c_idx = sg["term"].map(col_of).to_numpy(dtype=np.int64)
+            np.add.at(occ, (r_idx, c_idx), sg["occurrences"].to_numpy(dtype=np.float64))
+        weight = occ * idf[None, :]
+        prior = np.log((n_docs + lam) / (big_n + k * lam))
+        ll = (np.log((weight + lam) / (weight.sum(axis=1, keepdims=True) + len(terms) * lam))
+              if len(terms) else np.zeros((k, 0)))
+        scopes[scope] = ScopeModel(
+            scope=scope, kind=kind, parent=parent, smoothing=float(lam),
+            label_parents=[None if x is None or (isinstance(x, float) and np.isnan(x)) else x
+                           for x in grp["label_parent"]],
+            labels=list(grp["label"]), n_docs=grp["n_docs"].to_numpy(dtype=np.int64),
+            log_prior=prior, terms=terms,
+            term_count=np.zeros(0, dtype=np.int64) if v is None
+            else v["term_count"].to_numpy(np.int64),
+            doc_freq=doc_freq, idf=idf, log_likelihood=ll)
+    return NaiveBayesModel(scopes)
 
 
 def flat_settings(vocab_size: int = 1000, smoothing: float = 1.0) -> list[ScopeSettings]:

@@ -21,7 +21,7 @@ from tiertext.operators.classifiers import (FlatClassifier, HierarchicalClassifi
 from tiertext.operators.features import CHILD, LEAF, ROOT, SCOPE
 from tiertext.operators.estimators import EstimatorClassifier
 from tiertext.operators.labels import decode_labels, index_labels
-from tiertext.session import ship_package, work_path
+from tiertext.session import ship_package, spread, work_path
 from tiertext.sources import tables
 
 PARENT, CHILD_LABEL = "first_level_label", "second_level_label"
@@ -32,7 +32,7 @@ CHILD_VOCAB_SIZE = 500
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
-    return tables.tagged_posts(spark, data_dir)
+    return spread(tables.tagged_posts(spark, data_dir))
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
