@@ -86,24 +86,27 @@ def accuracy(pairs: DataFrame, actual: str = "actual", predicted: str = "predict
         .cast("double").alias("accuracy"))
 
 
-def confusion_matrix(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted"
-                     ) -> DataFrame:
+def confusion_matrix(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted",
+                     group_cols: list[str] | None = None) -> DataFrame:
     """Counts of every (actual, predicted) cell over the union of labels, zeros included.
 
-    The grid is generated from the label set (its size is checked, as the
-    grid grows with its square) and the observed counts are joined onto it.
+    With ``group_cols`` there is one square grid per group.  The grid is
+    generated from each group's label set (its size is checked, as the grid
+    grows with its square) and the observed counts are joined onto it.
     """
-    counts = pairs.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    labels = per_label_counts(pairs, actual, predicted).select("label")
-    n_labels = labels.count()
-    if n_labels > MAX_GRID_LABELS:
-        raise ValueError(f"{n_labels} labels; the confusion grid is limited to "
-                         f"{MAX_GRID_LABELS}")
-    axis = labels.agg(F.collect_list("label").alias("axis"))
-    grid = (axis.select(F.explode("axis").alias("actual"), "axis")
-            .select("actual", F.explode("axis").alias("predicted")))
-    joined = grid.join(counts, grid["actual"].eqNullSafe(counts["actual"])
-                       & grid["predicted"].eqNullSafe(counts["predicted"]), "left")
-    return joined.select(grid["actual"], grid["predicted"],
+    group_cols = group_cols or []
+    counts = (pairs.groupBy(*group_cols, F.col(actual).alias("actual"),
+                            F.col(predicted).alias("predicted"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    labels = per_label_counts(pairs, actual, predicted, group_cols).select(*group_cols, "label")
+    widest = labels.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if widest > MAX_GRID_LABELS:
+        raise ValueError(f"{widest} labels; the confusion grid is limited to {MAX_GRID_LABELS}")
+    axis = labels.groupBy(*group_cols).agg(F.collect_list("label").alias("axis"))
+    grid = (axis.select(*group_cols, F.explode("axis").alias("actual"), "axis")
+            .select(*group_cols, "actual", F.explode("axis").alias("predicted")))
+    keys = [grid[c].eqNullSafe(counts[c]) for c in group_cols]
+    joined = grid.join(counts, keys + [grid["actual"].eqNullSafe(counts["actual"]),
+                                       grid["predicted"].eqNullSafe(counts["predicted"])], "left")
+    return joined.select(*[grid[c] for c in group_cols], grid["actual"], grid["predicted"],
                          F.coalesce(counts["n"], F.lit(0)).cast("long").alias("n"))

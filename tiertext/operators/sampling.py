@@ -49,7 +49,8 @@ def sample_strata(df: DataFrame, group_cols: list[str], stratum_cols: list[str],
                   .join(per, [df[c].eqNullSafe(per[c]) for c in group_cols], "inner")
                   .drop(*[per[c] for c in group_cols])
                   .where(F.col("__quota") > 0))
-    order = [F.col("__h").asc(), *[F.col(c).asc() for c in hash_cols]]
+    # Rows with equal hashes are identical rows, so either pick gives the same sample.
+    order = [F.col("__h").asc()]
     ranked = top_n_per_group(candidates, stratum_cols, order, F.col("__quota"), per_group,
                              F.col("__h"), rank_col="__rank")
     return ranked.drop("__h", "__quota", "__rank")
@@ -59,9 +60,8 @@ def sample_per_stratum(df: DataFrame, stratum_cols: list[str], n: int, seed: int
                        hash_cols: list[str]) -> DataFrame:
     """Keep ``min(n, rows)`` rows of every stratum, drawn without replacement."""
     h = row_hash("sample", seed, hash_cols)
-    order = [F.col("__h").asc(), *[F.col(c).asc() for c in hash_cols]]
-    ranked = top_n_per_group(df.withColumn("__h", h), stratum_cols, order, n, n, F.col("__h"),
-                             rank_col="__rank")
+    ranked = top_n_per_group(df.withColumn("__h", h), stratum_cols, [F.col("__h").asc()], n, n,
+                             F.col("__h"), rank_col="__rank")
     return ranked.drop("__h", "__rank")
 
 

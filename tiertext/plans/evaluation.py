@@ -175,3 +175,18 @@ WEIGHTED_F1_SQL = f"""
 WITH pcm AS ({PER_CLASS_METRICS_SQL})
 SELECT sum(f1 * support) / nullif(sum(support), 0) AS weighted_f1 FROM pcm
 """
+
+
+def per_level_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of each level of the two-level model over the labelled posts.
+
+    Level 'parent' compares parent labels (child columns null); level 'child'
+    compares (parent, child) leaves, so a misrouted post is an off-diagonal
+    cell.  Zero cells are included; ``n`` sums to the labelled rows per level.
+    """
+    pairs = level_pairs(labelled_predictions(spark, data_dir))
+    m = mx.confusion_matrix(pairs, group_cols=["level"])
+    return m.select("level", F.col("actual.parent").alias("actual_parent"),
+                    F.col("actual.child").alias("actual_child"),
+                    F.col("predicted.parent").alias("predicted_parent"),
+                    F.col("predicted.child").alias("predicted_child"), "n")

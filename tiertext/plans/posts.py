@@ -389,3 +389,19 @@ SELECT scope_kind, scope_parent, label_parent, label,
        n_docs
 FROM c
 """
+
+
+def child_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms kept by the child vocabularies of two or more parents.
+
+    A term that separates children inside several parents is a likely source
+    of misrouting: its weight differs per parent.  One row per such term:
+    the parents (sorted), their number, and the range of its IDF.
+    """
+    model = hierarchical_classifier(spark, data_dir).model
+    vocab = model.vocabulary_df(spark).where(F.col("scope_kind") == CHILD)
+    return (vocab.groupBy("term")
+            .agg(F.count(F.lit(1)).alias("n_parents"),
+                 F.sort_array(F.collect_list("scope_parent")).alias("parents"),
+                 F.min("idf").alias("min_idf"), F.max("idf").alias("max_idf"))
+            .where(F.col("n_parents") >= 2))
