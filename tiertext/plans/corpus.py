@@ -72,6 +72,11 @@ def ingest_corpus(files: DataFrame, out_path: str, quarantine_path: str | None =
     return spark.read.parquet(out_path)
 
 
+def records_per_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored corpus file with its sample group and record count."""
+    return cp.records_per_file(_files(spark, data_dir))
+
+
 def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "corpus-records")
     return ingest_corpus(_files(spark, data_dir), out, out + "-quarantine")
