@@ -48,3 +48,20 @@ def test_one_class_child_has_zero_prior(spark):
     docs = _docs(spark).where(F.col("child") == "zero")
     model = nb.fit(docs, nb.hierarchical_settings(10, 10, 1.0))
     assert model.scope("child", "p").log_prior.tolist() == pytest.approx([0.0])
+
+
+def test_block_scoring_equals_whole_batch(monkeypatch):
+    from tiertext.operators import scoring
+
+    rng = np.random.default_rng(3)
+    k, v, n = 7, 20, 50
+    scope = {"prior": np.log(rng.dirichlet(np.ones(k))), "local": np.arange(v),
+             "weights": rng.normal(size=(k, v))}
+    lengths = rng.integers(0, 6, size=n)
+    rows = np.repeat(np.arange(n), lengths)
+    gids = rng.integers(0, v, size=len(rows))
+    whole_top, whole_p, _ = scoring._softmax_top(scoring._raw_scores(scope, n, rows, gids))
+    monkeypatch.setattr(scoring, "SCORE_BLOCK_CELLS", 3 * k)
+    top, p = scoring._predict(scope, n, rows, gids)
+    assert top.tolist() == whole_top.tolist()
+    np.testing.assert_allclose(p, whole_p)

@@ -81,6 +81,30 @@ def _raw_scores(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray) -> np.n
     return raw
 
 
+# Largest score block (rows x classes) held at once while predicting a batch.
+SCORE_BLOCK_CELLS = 4_000_000
+
+
+def _predict(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Top class and its probability per row, scored in blocks of rows.
+
+    ``rows`` is sorted, so a block of rows is a contiguous run of pairs; the
+    block size keeps rows x classes within ``SCORE_BLOCK_CELLS`` however many
+    classes the model has.
+    """
+    k = max(1, len(scope["prior"]))
+    step = max(1, SCORE_BLOCK_CELLS // k)
+    top = np.zeros(n, dtype=np.int64)
+    top_p = np.full(n, np.nan)
+    for start in range(0, n, step):
+        end = min(n, start + step)
+        lo, hi = np.searchsorted(rows, [start, end])
+        t, p, _ = _softmax_top(_raw_scores(scope, end - start, rows[lo:hi] - start, gids[lo:hi]))
+        top[start:end], top_p[start:end] = t, p
+    return top, top_p
+
+
 def _softmax_top(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Predicted index (lowest on ties), its probability, and all probabilities."""
     if raw.shape[1] == 0:
@@ -109,7 +133,7 @@ def _flat_fn(bc, scope_key: str):
         prep = _prepared(bc)
         scope = prep["scopes"][scope_key]
         n, rows, gids = _pairs(arr, prep)
-        top, top_p, _ = _softmax_top(_raw_scores(scope, n, rows, gids))
+        top, top_p = _predict(scope, n, rows, gids)
         return pa.StructArray.from_arrays(
             [pa.array(top.astype(np.int32)), _label_array(scope["label_parents"], top),
              _label_array(scope["labels"], top), pa.array(top_p, type=pa.float64())],
@@ -138,7 +162,7 @@ def _hier_fn(bc, root_key: str):
         scopes = prep["scopes"]
         root = scopes[root_key]
         n, rows, gids = _pairs(arr, prep)
-        top, top_p, _ = _softmax_top(_raw_scores(root, n, rows, gids))
+        top, top_p = _predict(root, n, rows, gids)
         parents = np.asarray(root["labels"], dtype=object)[top] if n else np.zeros(0, dtype=object)
         child_label = np.full(n, None, dtype=object)
         child_p = np.full(n, np.nan)
@@ -152,7 +176,7 @@ def _hier_fn(bc, root_key: str):
             pos[sel] = np.arange(len(sel))
             pair_rows = pos[rows]
             keep = pair_rows >= 0
-            c_top, c_p, _ = _softmax_top(_raw_scores(scope, len(sel), pair_rows[keep], gids[keep]))
+            c_top, c_p = _predict(scope, len(sel), pair_rows[keep], gids[keep])
             child_label[sel] = np.asarray(scope["labels"], dtype=object)[c_top]
             child_p[sel] = c_p
         return pa.StructArray.from_arrays(
@@ -205,8 +229,7 @@ def _by_scope_fn(bc):
             pos[sel] = np.arange(len(sel))
             pair_rows = pos[rows]
             keep = pair_rows >= 0
-            top, top_p, _ = _softmax_top(_raw_scores(scope, len(sel), pair_rows[keep],
-                                                     gids[keep]))
+            top, top_p = _predict(scope, len(sel), pair_rows[keep], gids[keep])
             top_idx[sel] = top
             parents[sel] = np.asarray(scope["label_parents"], dtype=object)[top]
             labels[sel] = np.asarray(scope["labels"], dtype=object)[top]
