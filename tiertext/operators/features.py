@@ -116,17 +116,6 @@ def class_doc_counts(leaf_docs: DataFrame, kinds: list[str]) -> DataFrame:
     return _union(parts)
 
 
-def class_term_sums(leaf_terms: DataFrame, kinds: list[str]) -> DataFrame:
-    """Occurrences of each term per class of each scope."""
-    parts = []
-    for kind in kinds:
-        scope, _, label_parent, label = _scope_columns(kind)
-        parts.append(leaf_terms.groupBy(scope.alias(SCOPE), label_parent.alias("label_parent"),
-                                        label.alias("label"), "term")
-                     .agg(F.sum("occurrences").alias("occurrences")))
-    return _union(parts)
-
-
 # Terms of a scope are spread over this many buckets for the first top-k pass.
 TOP_K_BUCKETS = 256
 

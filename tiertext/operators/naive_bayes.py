@@ -30,7 +30,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tiertext.operators import features as fx
 from tiertext.operators.features import CHILD, LEAF, ROOT, SCOPE
-from tiertext.operators.labels import index_labels
 
 # Largest model (sum of classes x vocabulary over scopes) held on the driver
 # and broadcast to executors for scoring: 20M doubles, about 160 MB.

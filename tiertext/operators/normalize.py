@@ -49,15 +49,6 @@ def remove_stop_words(df: DataFrame, tokens_col: str, stop_words: list[str],
     return remover.transform(df).withColumn(out, F.col(tmp)).drop(tmp)
 
 
-def with_tokens(df: DataFrame, text_col: str = "text", output_col: str = "tokens") -> DataFrame:
-    return df.withColumn(output_col, tx.tokenize(text_col))
-
-
-def with_stripped_tokens(df: DataFrame, text_col: str = "text",
-                         output_col: str = "tokens") -> DataFrame:
-    return df.withColumn(output_col, tx.strip_punctuation(tx.tokenize(text_col)))
-
-
 def with_word_tokens(df: DataFrame, text_col: str = "text", output_col: str = "tokens") -> DataFrame:
     return df.withColumn(output_col, tx.word_tokens(text_col))
 

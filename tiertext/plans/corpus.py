@@ -82,15 +82,35 @@ def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_corpus(_files(spark, data_dir), out, out + "-quarantine")
 
 
-def group_file_counts(files: DataFrame) -> DataFrame:
-    """Files and records per sample group, the report of every corpus sample."""
-    return cp.corpus_counts(files)
+def sample_report(files: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per sample group: files, records, and records drawn into ``sample``."""
+    per_file = cp.records_per_file(files)
+    groups = per_file.groupBy("sample_group").agg(F.count(F.lit(1)).alias("n_files"),
+                                                  F.sum("n_records").alias("n_records"))
+    drawn = (sample.join(per_file.select("file_id", "sample_group"), "file_id")
+             .groupBy("sample_group").agg(F.count(F.lit(1)).alias("n_sampled")))
+    return (groups.join(drawn, "sample_group", "left")
+            .select("sample_group", "n_files", F.col("n_records").cast("long").alias("n_records"),
+                    F.coalesce(F.col("n_sampled"), F.lit(0)).alias("n_sampled")))
+
+
+def _with_report(files: DataFrame, sample: DataFrame, report_path: str | None) -> DataFrame:
+    """Write the sample and its per-group report; return the sample as written."""
+    if report_path is None:
+        return sample
+    spark = files.sparkSession
+    sample.write.mode("errorifexists").parquet(f"{report_path}/sample")
+    written = spark.read.parquet(f"{report_path}/sample")
+    sample_report(files, written).write.mode("errorifexists").parquet(f"{report_path}/report")
+    return written
 
 
 def load_sample_per_class(spark: SparkSession, data_dir: str, per_class: int = PER_CLASS,
                           seed: int = SEED) -> DataFrame:
     """A balanced sample of corpus records: each group's budget shared among its files."""
-    return sample_corpus_per_class(_files(spark, data_dir), per_class, seed)
+    files = _files(spark, data_dir)
+    return _with_report(files, sample_corpus_per_class(files, per_class, seed),
+                        work_path(spark, "sample-per-class"))
 
 
 def sample_corpus_per_class(files: DataFrame, per_class: int = PER_CLASS, seed: int = SEED
@@ -106,7 +126,9 @@ def sample_corpus_per_class(files: DataFrame, per_class: int = PER_CLASS, seed:
 def load_sample_per_subclass(spark: SparkSession, data_dir: str, n: int = PER_FILE,
                              seed: int = SEED) -> DataFrame:
     """At most ``n`` random records of every file."""
-    return sample_corpus_per_file(_files(spark, data_dir), n, seed)
+    files = _files(spark, data_dir)
+    return _with_report(files, sample_corpus_per_file(files, n, seed),
+                        work_path(spark, "sample-per-file"))
 
 
 def sample_corpus_per_file(files: DataFrame, n: int = PER_FILE, seed: int = SEED) -> DataFrame:
