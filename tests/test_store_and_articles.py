@@ -71,3 +71,23 @@ def test_store_merge_ignores_batch_order(spark):
     again = merge_latest(late_first, df)
     assert sorted(late_first.collect()) == one == sorted(again.collect())
     assert {r["url"]: r["value"] for r in one} == {"u": "tie-wins", "v": "v"}
+
+
+def test_pipeline_stages(spark, scratch_dir):
+    from pyspark.ml import Pipeline
+
+    from tiertext.operators.ml import HierarchicalNaiveBayes, TextClassifierModel
+
+    est = HierarchicalNaiveBayes(stopWords=["the"], vocabSize=10, childVocabSize=5,
+                                 childOverrides='{"garden": [2.0, 3]}')
+    assert est.copy().getOrDefault("childVocabSize") == 5
+    model = Pipeline(stages=[est]).fit(_posts(spark))
+    cols = ["message_id", "predicted_parent", "predicted_child"]
+    direct = HierarchicalClassifier(["the"], 10, 5, overrides={"garden": (2.0, 3)}).fit(_posts(spark))
+    assert sorted(model.transform(_posts(spark)).select(*cols).collect()) == \
+        sorted(direct.transform(_posts(spark)).select(*cols).collect())
+    path = os.path.join(scratch_dir, "stage")
+    model.stages[0].save(path)
+    again = TextClassifierModel.load(path)
+    assert sorted(again.transform(_posts(spark)).select(*cols).collect()) == \
+        sorted(direct.transform(_posts(spark)).select(*cols).collect())
