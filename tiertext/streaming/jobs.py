@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiertext.functions.html import ARTICLE_CLASS
 from tiertext.operators.classifiers import FittedClassifier
-from tiertext.plans.articles import merge_latest, page_articles
+from tiertext.plans.articles import read_store, upsert_store
 from tiertext.sources import corpus as cp
 from tiertext.sources import search as sr
 
@@ -95,16 +95,14 @@ def article_store_stream(pages: DataFrame, out_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Extract the articles of arriving pages; each batch keeps its latest per URL."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        arts = page_articles(df, wanted_class, ["url", "page_id", "fetched_at"])
-        _write_batch(merge_latest(None, arts), out_path, batch_id)
+        upsert_store(out_path, df, batch_id, wanted_class)
 
     return _start(pages, checkpoint, available_now, "article_store").foreachBatch(batch).start()
 
 
 def read_article_store(spark: SparkSession, out_path: str) -> DataFrame:
     """The store: per URL the article of the latest successful fetch over all batches."""
-    parts = spark.read.parquet(out_path).drop(BATCH)
-    return merge_latest(None, parts)
+    return read_store(spark, out_path)
 
 
 # ---- posts -> predictions ----------------------------------------------------------------------
