@@ -6,6 +6,7 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, OneVsRest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,9 +110,11 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = post_bags(spark, data_dir).select(*POST_KEYS, "bag").persist()
-    # The vocabulary holds at most VOCAB_SIZE terms, so broadcasting it is safe.
-    vocab = F.broadcast(fit_vocabulary(docs).select("term", "idf"))
+    docs = post_bags(spark, data_dir).select(*POST_KEYS, "bag")
+    # The vocabulary holds at most VOCAB_SIZE terms: it is fitted once, held as a
+    # small table and broadcast to the pass that weights every post.
+    fitted = nb.to_pandas(fit_vocabulary(docs).select("term", "idf"))
+    vocab = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(fitted, preserve_index=False)))
     bag = fx.with_bag(docs, "bag")
     return bag.join(vocab, "term").select(*POST_KEYS, "term", "tf",
                                           (F.col("tf") * F.col("idf")).alias("weight"))
