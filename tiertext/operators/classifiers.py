@@ -33,9 +33,12 @@ class FlatClassifier:
 
     def fit(self, df: DataFrame) -> "FittedClassifier":
         docs = labelled(df, self.parent_col, self.child_col)
-        docs = with_term_bag(docs, self.stop_words, self.text_col, BAG)
+        return self.fit_bags(with_term_bag(docs, self.stop_words, self.text_col, BAG), BAG)
+
+    def fit_bags(self, docs: DataFrame, bag_col: str) -> "FittedClassifier":
+        """Fit on labelled rows whose text is already a bag of normalised terms."""
         model = nb.fit(docs, nb.flat_settings(self.vocab_size, self.smoothing),
-                       self.parent_col, self.child_col, BAG)
+                       self.parent_col, self.child_col, bag_col)
         return FittedClassifier(model, list(self.stop_words), "flat", self.text_col)
 
 
@@ -63,8 +66,11 @@ class HierarchicalClassifier:
 
     def fit(self, df: DataFrame) -> "FittedClassifier":
         docs = labelled(df, self.parent_col, self.child_col)
-        docs = with_term_bag(docs, self.stop_words, self.text_col, BAG)
-        model = nb.fit(docs, self.settings(), self.parent_col, self.child_col, BAG)
+        return self.fit_bags(with_term_bag(docs, self.stop_words, self.text_col, BAG), BAG)
+
+    def fit_bags(self, docs: DataFrame, bag_col: str) -> "FittedClassifier":
+        """Fit on labelled rows whose text is already a bag of normalised terms."""
+        model = nb.fit(docs, self.settings(), self.parent_col, self.child_col, bag_col)
         return FittedClassifier(model, list(self.stop_words), "hierarchical", self.text_col)
 
 

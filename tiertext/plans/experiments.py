@@ -62,10 +62,9 @@ def _sizes(data: DataFrame) -> DataFrame:
         .alias("n_validation"))
 
 
-def _folds(fitted, train: DataFrame, scopes: list[tuple[str, object, object]],
+def _folds(fitted, bags: DataFrame, scopes: list[tuple[str, object, object]],
            settings: Settings) -> DataFrame:
     """Fold scores of the fitted scopes; ``scopes`` gives (scope key, label parent, label)."""
-    bags = nz.with_term_bag(train, fitted.stop_words, "text")
     parts = []
     for key, label_parent, label in scopes:
         parts.append(F.struct(key.alias("scope"), label_parent.alias("label_parent"),
@@ -117,10 +116,12 @@ def run_flat(files: DataFrame, stop_words: list[str], out_dir: str,
     try:
         train = data.where(F.col("split") == "train")
         valid = data.where(F.col("split") == "validation")
+        bags = nz.with_term_bag(train, stop_words, "text").persist()
         fitted = FlatClassifier(stop_words, settings.vocab_size, settings.smoothing,
-                                *LABELS).fit(train)
-        _write(_folds(fitted, train, [(F.lit(f"{LEAF}:"), F.col("parent"), F.col("child"))],
+                                *LABELS).fit_bags(bags, "bag")
+        _write(_folds(fitted, bags, [(F.lit(f"{LEAF}:"), F.col("parent"), F.col("child"))],
                       settings), f"{out_dir}/folds")
+        bags.unpersist()
         _write(fitted.model.vocabulary_df(spark).select("term", "term_index", "term_count",
                                                         "doc_freq", "idf"),
                f"{out_dir}/vocabulary")
@@ -145,10 +146,13 @@ def run_hierarchical(files: DataFrame, stop_words: list[str], out_dir: str,
     try:
         train = data.where(F.col("split") == "train")
         valid = data.where(F.col("split") == "validation")
+        bags = nz.with_term_bag(train, stop_words, "text").persist()
         fitted = HierarchicalClassifier(stop_words, settings.vocab_size,
                                         settings.child_vocab_size, settings.smoothing,
-                                        parent_col="parent", child_col="child").fit(train)
-        _write(_folds(fitted, train, _hierarchical_scopes(), settings), f"{out_dir}/folds")
+                                        parent_col="parent", child_col="child") \
+            .fit_bags(bags, "bag")
+        _write(_folds(fitted, bags, _hierarchical_scopes(), settings), f"{out_dir}/folds")
+        bags.unpersist()
         store.save(spark, fitted, f"{out_dir}/model")
         pred = fitted.transform(valid)
         pairs = level_pairs(pred, "parent", "child")

@@ -274,42 +274,65 @@ def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 FOLD_HASH_COLUMNS = ["message_id", "text", "posted_at", "ingested_at"]
 
 
+def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a small result under the work folder and read it back."""
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5,
                    seed: int = SEED) -> DataFrame:
-    """5-fold weighted F1 of the flat model; the refit model is the plain fit on all rows."""
-    fitted = flat_classifier(spark, data_dir)
+    """5-fold weighted F1 of the flat model; the refit model is the plain fit on all rows.
+
+    The posts are stemmed once: the fit and the folds share one cached bag table.
+    """
+    stops = load_stop_words(spark, data_dir)
     posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
-    docs = nz.with_term_bag(posts, fitted.stop_words).select(
-        F.lit(f"{LEAF}:").alias("scope"), F.col(PARENT).alias("label_parent"),
-        F.col(CHILD_LABEL).alias("label"),
-        sp.fold_column(n_folds, seed, FOLD_HASH_COLUMNS).alias("fold"), "bag")
-    result = cv.cross_validate(docs, fitted.model, n_folds)
-    return result.select("fold", "n_rows", "weighted_f1")
+    bags = nz.with_term_bag(posts, stops).select(
+        PARENT, CHILD_LABEL, sp.fold_column(n_folds, seed, FOLD_HASH_COLUMNS).alias("fold"),
+        "bag").persist()
+    try:
+        fitted = FlatClassifier(stops, VOCAB_SIZE, 1.0).fit_bags(bags, "bag")
+        docs = bags.select(F.lit(f"{LEAF}:").alias("scope"), F.col(PARENT).alias("label_parent"),
+                           F.col(CHILD_LABEL).alias("label"), "fold", "bag")
+        result = cv.cross_validate(docs, fitted.model, n_folds)
+        return _materialised(spark, result.select("fold", "n_rows", "weighted_f1"), "cv")
+    finally:
+        bags.unpersist()
 
 
 def hierarchical_cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5,
                                 seed: int = SEED) -> DataFrame:
     """5-fold weighted F1 of the root model and of every parent's child model."""
-    fitted = hierarchical_classifier(spark, data_dir)
+    stops = load_stop_words(spark, data_dir)
     posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
-    bags = nz.with_term_bag(posts, fitted.stop_words)
-    none = F.lit(None).cast("string")
-    # Each post trains two scopes: the root (its parent) and its parent's child model.
-    scopes = F.array(
-        F.struct(F.lit(f"{ROOT}:").alias("scope"), F.col(PARENT).alias("label")),
-        F.struct(F.concat(F.lit(f"{CHILD}:"), F.col(PARENT)).alias("scope"),
-                 F.col(CHILD_LABEL).alias("label")))
-    per_scope = bags.select(*FOLD_HASH_COLUMNS, "bag", F.explode(scopes).alias("s"))
-    docs = per_scope.select(
-        F.col("s.scope").alias("scope"), none.alias("label_parent"), F.col("s.label").alias("label"),
-        F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), F.col("s.scope"),
-                          *[F.col(c) for c in FOLD_HASH_COLUMNS]), F.lit(n_folds))
-        .cast("int").alias("fold"), "bag")
-    result = cv.cross_validate(docs, fitted.model, n_folds)
-    kind = F.substring_index(F.col("scope"), ":", 1)
-    parent = F.when(kind == CHILD, F.expr("substring(scope, length('child:') + 1)"))
-    return result.select(kind.alias("scope_kind"), parent.alias("scope_parent"), "fold",
-                         "n_rows", "weighted_f1")
+    bags = nz.with_term_bag(posts, stops).select(PARENT, CHILD_LABEL, *FOLD_HASH_COLUMNS,
+                                                 "bag").persist()
+    try:
+        fitted = HierarchicalClassifier(stops, VOCAB_SIZE, CHILD_VOCAB_SIZE, 1.0) \
+            .fit_bags(bags, "bag")
+        none = F.lit(None).cast("string")
+        # Each post trains two scopes: the root (its parent) and its parent's child model.
+        scopes = F.array(
+            F.struct(F.lit(f"{ROOT}:").alias("scope"), F.col(PARENT).alias("label")),
+            F.struct(F.concat(F.lit(f"{CHILD}:"), F.col(PARENT)).alias("scope"),
+                     F.col(CHILD_LABEL).alias("label")))
+        per_scope = bags.select(*FOLD_HASH_COLUMNS, "bag", F.explode(scopes).alias("s"))
+        docs = per_scope.select(
+            F.col("s.scope").alias("scope"), none.alias("label_parent"),
+            F.col("s.label").alias("label"),
+            F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), F.col("s.scope"),
+                              *[F.col(c) for c in FOLD_HASH_COLUMNS]), F.lit(n_folds))
+            .cast("int").alias("fold"), "bag")
+        result = cv.cross_validate(docs, fitted.model, n_folds)
+        kind = F.substring_index(F.col("scope"), ":", 1)
+        parent = F.when(kind == CHILD, F.expr("substring(scope, length('child:') + 1)"))
+        out = result.select(kind.alias("scope_kind"), parent.alias("scope_parent"), "fold",
+                            "n_rows", "weighted_f1")
+        return _materialised(spark, out, "hierarchical-cv")
+    finally:
+        bags.unpersist()
 
 
 # ---- saved models and previews -----------------------------------------------------------
