@@ -55,8 +55,8 @@ def test_block_scoring_equals_whole_batch(monkeypatch):
 
     rng = np.random.default_rng(3)
     k, v, n = 7, 20, 50
-    scope = {"prior": np.log(rng.dirichlet(np.ones(k))), "local": np.arange(v),
-             "weights": rng.normal(size=(k, v))}
+    scope = {"prior": np.log(rng.dirichlet(np.ones(k))), "gids": np.arange(v),
+             "cols": np.arange(v), "weights": rng.normal(size=(k, v))}
     lengths = rng.integers(0, 6, size=n)
     rows = np.repeat(np.arange(n), lengths)
     gids = rng.integers(0, v, size=len(rows))
@@ -65,3 +65,14 @@ def test_block_scoring_equals_whole_batch(monkeypatch):
     top, p = scoring._predict(scope, n, rows, gids)
     assert top.tolist() == whole_top.tolist()
     np.testing.assert_allclose(p, whole_p)
+
+
+def test_split_by_groups_rows_and_pairs():
+    from tiertext.operators import scoring
+
+    group = np.array([2, 0, 2, 1, 0])
+    rows = np.array([0, 0, 1, 2, 2, 4])
+    gids = np.array([10, 11, 12, 13, 14, 15])
+    got = {int(v): (sel.tolist(), lr.tolist(), g.tolist())
+           for v, sel, lr, g in scoring._split_by(group, rows, gids)}
+    assert got == {0: ([1, 4], [0, 1], [12, 15]), 1: ([3], [], []), 2: ([0, 2], [0, 0, 1, 1], [10, 11, 13, 14])}

@@ -52,6 +52,7 @@ def test_save_refuses_an_existing_path(spark, scratch_dir):
 
 
 def test_article_documents_round_trip(spark, scratch_dir):
+    # Made-up documents with characters that need escaping.
     rows = [("u1", 'quote " back\\slash'), ("u2", "line\nbreak\ttab"), ("u3", "café 中文"),
             ("u4", "")]
     df = spark.createDataFrame(rows, "url string, value string")

@@ -2,7 +2,8 @@
 
 The fitted model is broadcast once (its size is checked when it is
 materialised) and each Arrow batch of term arrays is scored with numpy: terms
-are mapped to vocabulary columns with one hash lookup per batch, and every
+are mapped to global term ids with one hash lookup per batch (and to each
+scope's columns by a sorted search), and every
 class's score is a weighted bincount over the batch's (row, term) pairs.
 Repeated terms add up naturally, so no per-row term counting is needed.
 Rows are scored where they are, without a shuffle, and hierarchical routing
@@ -21,17 +22,23 @@ from pyspark.sql import functions as F
 from tiertext.operators.naive_bayes import NaiveBayesModel
 
 def _payload(model: NaiveBayesModel) -> dict:
-    """Plain arrays describing every scope, ready to pickle and broadcast."""
+    """Plain arrays describing every scope, ready to pickle and broadcast.
+
+    Terms of all scopes share one global id space; each scope keeps only the
+    sorted global ids of its own terms with their columns, so the payload
+    grows with the model (classes x vocabulary per scope), never with the
+    number of scopes times the union of vocabularies.
+    """
     all_terms = sorted({t for m in model.scopes.values() for t in m.terms})
     index = {t: i for i, t in enumerate(all_terms)}
     scopes = {}
     for key, m in model.scopes.items():
-        local = np.full(len(all_terms), -1, dtype=np.int64)
-        for j, t in enumerate(m.terms):
-            local[index[t]] = j
+        ids = np.array([index[t] for t in m.terms], dtype=np.int64)
+        order = np.argsort(ids)
         weights = (m.log_likelihood * m.idf[None, :]) if len(m.terms) else np.zeros((m.n_classes, 0))
         scopes[key] = {
-            "kind": m.kind, "parent": m.parent, "local": local,
+            "kind": m.kind, "parent": m.parent,
+            "gids": ids[order], "cols": order.astype(np.int64),
             "weights": np.ascontiguousarray(weights, dtype=np.float64),
             "prior": np.asarray(m.log_prior, dtype=np.float64),
             "labels": list(m.labels), "label_parents": list(m.label_parents),
@@ -71,9 +78,10 @@ def _raw_scores(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray) -> np.n
     k = len(prior)
     raw = np.tile(prior, (n, 1))
     if len(gids) and scope["weights"].shape[1]:
-        local = scope["local"][gids]
-        ok = local >= 0
-        r, c = rows[ok], local[ok]
+        known = scope["gids"]
+        pos = np.minimum(np.searchsorted(known, gids), len(known) - 1)
+        ok = known[pos] == gids
+        r, c = rows[ok], scope["cols"][pos[ok]]
         if len(r):
             w = scope["weights"]
             for i in range(k):
@@ -156,6 +164,32 @@ def _scores_fn(bc, scope_key: str):
     return score
 
 
+def _split_by(group_of_row: np.ndarray, rows: np.ndarray, gids: np.ndarray):
+    """Split a batch by a per-row group value, in O(n log n).
+
+    Yields ``(value, row indices, local row of each pair, global id of each
+    pair)`` for every group; pairs keep their row order, so local rows stay
+    sorted as ``_predict`` needs.
+    """
+    n = len(group_of_row)
+    if n == 0:
+        return
+    order = np.argsort(group_of_row, kind="stable")
+    values, starts = np.unique(group_of_row[order], return_index=True)
+    ends = np.append(starts[1:], n)
+    rank = np.empty(n, dtype=np.int64)
+    for s, e in zip(starts, ends):
+        rank[order[s:e]] = np.arange(e - s)
+    pair_group = group_of_row[rows]
+    p_order = np.argsort(pair_group, kind="stable")
+    p_sorted = pair_group[p_order]
+    p_starts = np.searchsorted(p_sorted, values, "left")
+    p_ends = np.searchsorted(p_sorted, values, "right")
+    for v, s, e, ps, pe in zip(values, starts, ends, p_starts, p_ends):
+        idx = p_order[ps:pe]
+        yield v, order[s:e], rank[rows[idx]], gids[idx]
+
+
 def _hier_fn(bc, root_key: str):
     def score(arr: pa.Array) -> pa.Array:
         prep = _prepared(bc)
@@ -166,17 +200,11 @@ def _hier_fn(bc, root_key: str):
         parents = np.asarray(root["labels"], dtype=object)[top] if n else np.zeros(0, dtype=object)
         child_label = np.full(n, None, dtype=object)
         child_p = np.full(n, np.nan)
-        for pi in np.unique(top):
-            parent = root["labels"][pi]
-            scope = scopes.get(f"child:{parent}")
-            sel = np.nonzero(top == pi)[0]
+        for pi, sel, local_rows, local_gids in _split_by(top, rows, gids):
+            scope = scopes.get(f"child:{root['labels'][pi]}")
             if scope is None or len(scope["labels"]) == 0:
                 continue
-            pos = np.full(n, -1, dtype=np.int64)
-            pos[sel] = np.arange(len(sel))
-            pair_rows = pos[rows]
-            keep = pair_rows >= 0
-            c_top, c_p = _predict(scope, len(sel), pair_rows[keep], gids[keep])
+            c_top, c_p = _predict(scope, len(sel), local_rows, local_gids)
             child_label[sel] = np.asarray(scope["labels"], dtype=object)[c_top]
             child_p[sel] = c_p
         return pa.StructArray.from_arrays(
@@ -220,16 +248,12 @@ def _by_scope_fn(bc):
         parents = np.full(n, None, dtype=object)
         labels = np.full(n, None, dtype=object)
         probs = np.full(n, np.nan)
-        for key in set(keys.tolist()):
-            scope = prep["scopes"].get(key)
-            sel = np.nonzero(keys == key)[0]
+        names, codes = np.unique(keys.astype(str), return_inverse=True) if n else ([], keys)
+        for code, sel, local_rows, local_gids in _split_by(np.asarray(codes), rows, gids):
+            scope = prep["scopes"].get(str(names[code]))
             if scope is None or len(scope["labels"]) == 0:
                 continue
-            pos = np.full(n, -1, dtype=np.int64)
-            pos[sel] = np.arange(len(sel))
-            pair_rows = pos[rows]
-            keep = pair_rows >= 0
-            top, top_p = _predict(scope, len(sel), pair_rows[keep], gids[keep])
+            top, top_p = _predict(scope, len(sel), local_rows, local_gids)
             top_idx[sel] = top
             parents[sel] = np.asarray(scope["label_parents"], dtype=object)[top]
             labels[sel] = np.asarray(scope["labels"], dtype=object)[top]
