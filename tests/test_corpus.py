@@ -62,3 +62,25 @@ def test_stored_scan_counts(spark, mid_dir):
     assert total["n_files"] == files.count() == sum(r["n_files"] for r in groups)
     assert total["n_records"] == sum(r["n_records"] for r in groups)
     assert files.where(F.col("content").isNull()).count() == 0
+
+
+def test_record_scan_of_split_files(spark, scratch_dir):
+    # Made-up large file: many records, read in many small splits.
+    big = "preamble\r\n" + "".join(f"From: sender{i}\nline {i}\r\n" for i in range(400))
+    files = dict(FILES, **{"news/big/big.many.txt": big})
+    for rel, content in files.items():
+        path = os.path.join(scratch_dir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(content)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = sorted((r["path"], r["record_no"], r["text"])
+                     for r in cp.scan_records(spark, scratch_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((r["path"], r["record_no"], r["text"]) for r in cp.split_records(
+        cp.scan_files(spark, scratch_dir).where(~F.col("path").contains("/.")),
+        keep=["path"]).collect())
+    assert got == want and len(got) > 400

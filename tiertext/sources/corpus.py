@@ -10,7 +10,7 @@ file system give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DELIMITER = "From:"
@@ -169,3 +169,34 @@ def corpus_counts(files: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_records").alias("n_records"))
             .select("sample_group", "n_files",
                     F.coalesce(F.col("n_records"), F.lit(0)).cast("long").alias("n_records")))
+
+
+def scan_records(spark: SparkSession, root: str, delimiter: str = DELIMITER) -> DataFrame:
+    """Records of every file under ``root``, read directly at the delimiter.
+
+    For corpora whose files are too large to hold as one row: the delimiter
+    is the reader's line separator, so a large file is split across tasks
+    like any text file.  ``record_no`` is exact: within each file split rows
+    keep their order, so a record's number is the records in the file's
+    earlier splits (a prefix sum over one row per split) plus its place in
+    its own split.  Gives the rows of ``split_records`` with ``file_id`` and
+    ``path`` as ``scan_files`` gives them (hidden files are not read).
+    """
+    pieces = (spark.read.text(root, lineSep=delimiter, recursiveFileLookup=True)
+              .select(F.col("_metadata.file_path").alias("uri"),
+                      F.col("_metadata.file_block_start").alias("block"),
+                      F.col("value").alias("text"))
+              .where(F.length("text") > 0)
+              .withColumn("seq", F.monotonically_increasing_id()))
+    per_block = pieces.groupBy("uri", "block").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.min("seq").alias("first"))
+    # One row per file split: a file's window holds as many rows as it has splits.
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_block.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = pieces.join(offsets.select("uri", "block", "offset", "first"), ["uri", "block"])
+    return numbered.select(
+        F.xxhash64("uri").alias("file_id"),
+        F.expr("url_decode(regexp_replace(uri, '^file:', ''))").alias("path"),
+        (F.col("offset") + F.col("seq") - F.col("first")).cast("int").alias("record_no"),
+        "text")
