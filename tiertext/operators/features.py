@@ -26,6 +26,7 @@ SCOPE = "scope"  # internal non-null key: kind and parent
 
 
 def scope_key(kind: Column | str, parent: Column | None = None) -> Column:
+    """The key of a scope: its kind and parent."""
     kind = F.lit(kind) if isinstance(kind, str) else kind
     parent = F.lit(None).cast("string") if parent is None else parent
     return F.concat(kind, F.lit(":"), F.coalesce(parent, F.lit("")))

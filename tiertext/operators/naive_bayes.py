@@ -187,6 +187,7 @@ def _per_scope(settings: list[ScopeSettings], attr: str) -> tuple[Column, float]
 
 def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
                       theta: pd.DataFrame) -> NaiveBayesModel:
+    """Rebuild a model from its class, vocabulary and likelihood tables."""
     scopes: dict[str, ScopeModel] = {}
     vocab_by_scope = {s: g.sort_values("term_index") for s, g in vocab.groupby(SCOPE)}
     theta_by_scope = {s: g for s, g in theta.groupby(SCOPE)}
@@ -367,6 +368,7 @@ def _build_model(classes: pd.DataFrame, vocab: pd.DataFrame, sums: pd.DataFrame,
 
 
 def flat_settings(vocab_size: int = 1000, smoothing: float = 1.0) -> list[ScopeSettings]:
+    """Settings of the flat model: one leaf scope."""
     return [ScopeSettings(LEAF, vocab_size, smoothing)]
 
 

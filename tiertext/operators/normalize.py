@@ -50,6 +50,7 @@ def remove_stop_words(df: DataFrame, tokens_col: str, stop_words: list[str],
 
 
 def with_word_tokens(df: DataFrame, text_col: str = "text", output_col: str = "tokens") -> DataFrame:
+    """Add the word tokens of ``text_col``."""
     return df.withColumn(output_col, tx.word_tokens(text_col))
 
 

@@ -27,19 +27,23 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus file with its file name, sample group and whole content."""
     return cp.corpus_scan(_files(spark, data_dir))
 
 
 def path_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent and child topic of every corpus file, from its name."""
     return cp.path_labels(_files(spark, data_dir))
 
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message records of every corpus file, numbered in order."""
     recs = cp.split_records(_files(spark, data_dir))
     return recs.select("file_id", F.col("record_no").cast("int").alias("record_no"), "text")
 
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and records per sample group, with a total row."""
     return cp.corpus_counts(_files(spark, data_dir))
 
 
@@ -78,6 +82,7 @@ def records_per_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All corpus records, labelled, written as a table under the work folder."""
     out = work_path(spark, "corpus-records")
     return ingest_corpus(_files(spark, data_dir), out, out + "-quarantine")
 
@@ -115,6 +120,7 @@ def load_sample_per_class(spark: SparkSession, data_dir: str, per_class: int = P
 
 def sample_corpus_per_class(files: DataFrame, per_class: int = PER_CLASS, seed: int = SEED
                             ) -> DataFrame:
+    """A balanced sample of the records of a corpus scan."""
     recs = cp.labelled_records(files)
     # Every file of a group counts towards its quota, empty ones too.
     strata = cp.with_file_columns(files).select("sample_group", "file_id")
@@ -132,6 +138,7 @@ def load_sample_per_subclass(spark: SparkSession, data_dir: str, n: int = PER_FI
 
 
 def sample_corpus_per_file(files: DataFrame, n: int = PER_FILE, seed: int = SEED) -> DataFrame:
+    """At most ``n`` random records of every file of a corpus scan."""
     recs = cp.labelled_records(files)
     sample = sp.sample_per_stratum(recs, ["file_id"], n, seed, ["file_id", "record_no"])
     return sample.select(*RECORD_COLUMNS)

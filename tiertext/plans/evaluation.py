@@ -43,22 +43,27 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header-group pairs counted by (actual, predicted) parent, zero cells included."""
     return mx.confusion_matrix(_pairs(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled posts whose group header names their stored parent."""
     return mx.accuracy(_pairs(spark, data_dir))
 
 
 def weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision per parent label, weighted by how many posts carry it."""
     return mx.summary(_pairs(spark, data_dir)).select("weighted_precision")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 per parent label, weighted by how many posts carry it."""
     return mx.summary(_pairs(spark, data_dir)).select("weighted_f1")
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, predictions, precision, recall and F1 of every parent label."""
     return mx.per_class_metrics(_pairs(spark, data_dir))
 
 
@@ -101,6 +106,7 @@ def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchical_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, accuracy and weighted precision of the two-level model at each level."""
     return level_summary(labelled_predictions(spark, data_dir))
 
 

@@ -210,15 +210,18 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat experiment over the stored corpus scan, reports under the work folder."""
     files, stops = _inputs(spark, data_dir)
     return run_flat(files, stops, work_path(spark, "flat-experiment"))
 
 
 def hierarchical_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-level experiment over the stored corpus scan, reports under the work folder."""
     files, stops = _inputs(spark, data_dir)
     return run_hierarchical(files, stops, work_path(spark, "hierarchical-experiment"))
 
 
 def flat_vs_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both designs on one sample and split of the stored corpus scan."""
     files, stops = _inputs(spark, data_dir)
     return run_comparison(files, stops, work_path(spark, "flat-vs-hierarchical"))

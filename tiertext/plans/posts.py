@@ -32,42 +32,50 @@ CHILD_VOCAB_SIZE = 500
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts, spread over the cores when the stored table is one split."""
     ship_package(spark)
     return spread(tables.tagged_posts(spark, data_dir))
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The stop list as distinct lower-cased words (size-checked)."""
     return nz.stop_word_list(tables.stop_words(spark, data_dir))
 
 
 # ---- text stages -------------------------------------------------------------
 
 def stopword_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines of the stop-word list, compared exactly."""
     return nz.stopword_table(tables.stop_words(spark, data_dir))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's text lower-cased and split at ASCII whitespace."""
     posts = load_posts(spark, data_dir)
     return posts.select(*POST_KEYS, tx.tokenize("text").alias("tokens"))
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's tokens with punctuation removed from both ends."""
     posts = load_posts(spark, data_dir)
     return posts.select(*POST_KEYS, tx.strip_punctuation(tx.tokenize("text")).alias("tokens"))
 
 
 def filter_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's tokens made only of ASCII letters, apostrophes, colons and hyphens."""
     posts = load_posts(spark, data_dir)
     return posts.select(*POST_KEYS, tx.word_tokens("text").alias("tokens"))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's word tokens without stop words (ignoring case)."""
     posts = load_posts(spark, data_dir)
     stops = load_stop_words(spark, data_dir)
     return nz.with_content_tokens(posts, stops).select(*POST_KEYS, "tokens")
 
 
 def porter_stem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct content token with its Porter stem and the posts holding it."""
     posts = load_posts(spark, data_dir)
     stops = load_stop_words(spark, data_dir)
     return nz.token_stems(nz.with_content_tokens(posts, stops))
@@ -80,6 +88,7 @@ def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's final term list: the stems of its content tokens, in order."""
     return post_terms(spark, data_dir).select(*POST_KEYS, "terms")
 
 
@@ -100,11 +109,13 @@ def fit_vocabulary(docs: DataFrame, k: int = VOCAB_SIZE) -> DataFrame:
 
 
 def vocabulary_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k terms with most occurrences over all posts, ranked."""
     vocab = fit_vocabulary(post_bags(spark, data_dir))
     return vocab.select("term", "term_index", "term_count")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse document frequency of every vocabulary term over all posts."""
     vocab = fit_vocabulary(post_bags(spark, data_dir))
     return vocab.select("term", "doc_freq", "idf")
 
@@ -121,10 +132,12 @@ def _weighted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every vocabulary term in each post."""
     return _weighted_terms(spark, data_dir).select(*POST_KEYS, "term", "tf")
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weight of every vocabulary term in each post."""
     return _weighted_terms(spark, data_dir)
 
 
@@ -137,6 +150,7 @@ def label_dictionary(posts: DataFrame) -> DataFrame:
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label indices at the root, inside each parent and over all leaves."""
     d = label_dictionary(load_posts(spark, data_dir))
     return d.select("scope_kind", "scope_parent", "label_parent", "label", "label_index",
                     "n_docs")
@@ -153,6 +167,7 @@ def flat_classifier(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priors and likelihoods of the flat leaf model trained on all labelled posts."""
     model = flat_classifier(spark, data_dir).model
     params = model.parameters_df(spark)
     return params.select(F.col("label_parent").alias("parent_label"),
@@ -161,6 +176,7 @@ def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log score and probability of every leaf class for every post."""
     fitted = flat_classifier(spark, data_dir)
     posts = load_posts(spark, data_dir).select(*POST_KEYS, "text")
     return fitted.class_scores(posts).select(*POST_KEYS, "parent_label", "child_label",
@@ -168,6 +184,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat model's predicted leaf of every post."""
     fitted = flat_classifier(spark, data_dir)
     posts = load_posts(spark, data_dir).select(*POST_KEYS, "text")
     return fitted.transform(posts).select(*POST_KEYS, "predicted_parent", "predicted_child",
@@ -178,6 +195,7 @@ def flat_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchical_classifier(spark: SparkSession, data_dir: str,
                             overrides: dict[str, tuple[float, int]] | None = None):
+    """The two-level classifier fitted on every labelled post."""
     posts = load_posts(spark, data_dir)
     est = HierarchicalClassifier(load_stop_words(spark, data_dir), VOCAB_SIZE, CHILD_VOCAB_SIZE,
                                  1.0, overrides=dict(overrides or {}))
@@ -191,6 +209,7 @@ def _hier_parameters(spark: SparkSession, model: nb.NaiveBayesModel) -> DataFram
 
 
 def hierarchical_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priors and likelihoods of the root model and of every parent's child model."""
     return _hier_parameters(spark, hierarchical_classifier(spark, data_dir).model)
 
 
@@ -199,11 +218,13 @@ CHILD_OVERRIDES = {"radio": (0.8, 300), "garden": (2.0, 50)}
 
 
 def hierarchical_fit_child_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-level model with its own smoothing and vocabulary size for chosen parents."""
     model = hierarchical_classifier(spark, data_dir, CHILD_OVERRIDES).model
     return _hier_parameters(spark, model)
 
 
 def per_parent_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parent's own vocabulary (top 500 terms) with its IDF."""
     model = hierarchical_classifier(spark, data_dir).model
     vocab = model.vocabulary_df(spark).where(F.col("scope_kind") == CHILD)
     return vocab.select(F.col("scope_parent").alias("parent"), "term", "term_index",
@@ -214,6 +235,7 @@ HIER_COLUMNS = ["predicted_parent", "parent_probability", "predicted_child", "ch
 
 
 def hierarchical_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted parent of every post, then its child from that parent's model."""
     fitted = hierarchical_classifier(spark, data_dir)
     posts = load_posts(spark, data_dir).select(*POST_KEYS, "text")
     return fitted.transform(posts).select(*POST_KEYS, *HIER_COLUMNS)

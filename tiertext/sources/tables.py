@@ -55,6 +55,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table is stored under a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -64,20 +65,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts."""
     return read_table(spark, data_dir, "tagged_posts")
 
 
 def corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored whole-file scans of corpus roots."""
     return read_table(spark, data_dir, "corpus_files")
 
 
 def search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored search-API responses."""
     return read_table(spark, data_dir, "search_responses")
 
 
 def web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched article pages."""
     return read_table(spark, data_dir, "web_pages")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop-word list, one row per line."""
     return read_table(spark, data_dir, "stop_words")

@@ -50,6 +50,7 @@ def ingest_corpus_stream(files: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_records(spark: SparkSession, out_path: str) -> DataFrame:
+    """The record table written by the ingest stream."""
     return spark.read.parquet(out_path)
 
 
