@@ -127,3 +127,27 @@ def test_hierarchical_fit(spark, mid_dir, rows):
             i = names.index(r["label"])
             assert r["log_prior"] == pytest.approx(prior[i], abs=1e-9)
             assert r["log_likelihood"] == pytest.approx(theta[i, col[r["term"]]], abs=1e-9)
+
+
+def test_child_overrides(spark, mid_dir, rows):
+    t_rows = [r for r in rows if r[C] is not None]
+    fit = posts.hierarchical_fit_child_overrides(spark, mid_dir).collect()
+    base = {(r["scope_kind"], r["scope_parent"], r["label"], r["term"]): r["log_likelihood"]
+            for r in posts.hierarchical_fit(spark, mid_dir).collect()}
+    by_parent = {}
+    for r in fit:
+        by_parent.setdefault(r["scope_parent"], []).append(r)
+    for parent, (lam, k) in posts.CHILD_OVERRIDES.items():
+        sub = [r for r in t_rows if r[P] == parent]
+        names, terms, _, prior, theta = _nb([r["terms"] for r in sub], [r[C] for r in sub], k, lam)
+        got = by_parent[parent]
+        assert len({r["term"] for r in got}) == len(terms) <= k
+        col = {t: j for j, t in enumerate(terms)}
+        for r in got:
+            i = names.index(r["label"])
+            assert r["log_prior"] == pytest.approx(prior[i], abs=1e-9)
+            assert r["log_likelihood"] == pytest.approx(theta[i, col[r["term"]]], abs=1e-9)
+    for r in fit:
+        if r["scope_parent"] not in posts.CHILD_OVERRIDES:
+            key = (r["scope_kind"], r["scope_parent"], r["label"], r["term"])
+            assert r["log_likelihood"] == pytest.approx(base[key], abs=1e-12)
