@@ -6,8 +6,8 @@ settings.  It draws the balanced sample, splits it about 70/30 at random,
 fits vocabulary, IDF and Naive Bayes on the training side, cross-validates
 the model by weighted F1 (one parameter point, so predictions are those of
 the refit model), scores the validation side, and writes its reports to
-the output folder: the fold scores, the confusion matrix of every level and
-the fitted vocabulary or model.
+the output folder: the fold scores, the confusion matrix of every level
+(partitioned by level) and the fitted vocabulary or model.
 """
 
 from __future__ import annotations
@@ -156,9 +156,13 @@ def run_hierarchical(files: DataFrame, stop_words: list[str], out_dir: str,
         store.save(spark, fitted, f"{out_dir}/model")
         pred = fitted.transform(valid)
         pairs = level_pairs(pred, "parent", "child")
-        for level in ("parent", "child"):
-            matrix = mx.confusion_matrix(pairs.where(F.col("level") == level))
-            _write(_flat_matrix(matrix), f"{out_dir}/confusion_matrix_{level}")
+        # Both levels' matrices in one grouped pass, one folder per level.
+        matrix = mx.confusion_matrix(pairs, group_cols=["level"])
+        matrix.select("level", F.col("actual.parent").alias("actual_parent"),
+                      F.col("actual.child").alias("actual_child"),
+                      F.col("predicted.parent").alias("predicted_parent"),
+                      F.col("predicted.child").alias("predicted_child"), "n") \
+            .write.mode("errorifexists").partitionBy("level").parquet(f"{out_dir}/confusion_matrix")
         return _write(level_summary(pred, "parent", "child"), f"{out_dir}/levels")
     finally:
         data.unpersist()
