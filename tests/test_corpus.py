@@ -84,3 +84,35 @@ def test_record_scan_of_split_files(spark, scratch_dir):
         cp.scan_files(spark, scratch_dir).where(~F.col("path").contains("/.")),
         keep=["path"]).collect())
     assert got == want and len(got) > 400
+
+
+def _write_table_as_folder(spark, data_dir, base):
+    """Write every stored corpus file under ``base`` at its stored path."""
+    for r in tables.corpus_files(spark, data_dir).select("path", "content").collect():
+        path = base + r["path"]
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(r["content"])
+
+
+def test_live_scan_groups_match_the_stored_scan(spark, small_dir, scratch_dir):
+    _write_table_as_folder(spark, small_dir, scratch_dir)
+    live = cp.scan_files(spark, os.path.join(scratch_dir, "corpora", "*"))
+    stored = tables.corpus_files(spark, small_dir)
+    strip = len(scratch_dir)
+    got = sorted((r["sample_group"][strip:], r["n_files"], r["n_records"])
+                 for r in cp.corpus_counts(live).collect() if r["sample_group"])
+    want = sorted(tuple(r) for r in cp.corpus_counts(stored).collect() if r["sample_group"])
+    assert got == want
+
+
+def test_experiment_on_a_corpus_root(spark, small_dir, scratch_dir):
+    from tiertext.plans import experiments
+
+    _write_table_as_folder(spark, small_dir, scratch_dir)
+    out = os.path.join(scratch_dir, "out")
+    metrics = {r["metric"]: r["value"] for r in experiments.run_flat(
+        os.path.join(scratch_dir, "corpora", "*"), ["the", "a"], out).collect()}
+    assert metrics["n_train"] + metrics["n_validation"] == metrics["n_sample"] > 0
+    assert 0 <= metrics["accuracy"] <= 1
+    assert sorted(os.listdir(out)) == ["confusion_matrix", "folds", "metrics", "vocabulary"]

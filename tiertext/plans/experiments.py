@@ -25,6 +25,7 @@ from tiertext.operators import store
 from tiertext.operators.classifiers import FlatClassifier, HierarchicalClassifier
 from tiertext.operators.features import CHILD, LEAF, ROOT
 from tiertext.plans import corpus as pc
+from tiertext.sources import corpus as cp
 from tiertext.plans.evaluation import level_pairs, level_summary
 from tiertext.plans.posts import load_stop_words
 from tiertext.session import ship_package, work_path
@@ -45,8 +46,16 @@ class Settings:
 LABELS = ("parent", "child")
 
 
-def prepare(files: DataFrame, settings: Settings) -> DataFrame:
+def corpus_scan_of(files: DataFrame | str) -> DataFrame:
+    """A corpus scan: the DataFrame itself, or a live scan of a root path or glob."""
+    if isinstance(files, str):
+        return cp.scan_files(SparkSession.getActiveSession(), files)
+    return files
+
+
+def prepare(files: DataFrame | str, settings: Settings) -> DataFrame:
     """Sampled, labelled records with their split side; records without a child are left out."""
+    files = corpus_scan_of(files)
     sample = pc.sample_corpus_per_class(files, settings.per_class, settings.seed)
     sample = sample.where(F.col("child").isNotNull())
     side = sp.split_column((settings.train_share, 1 - settings.train_share), settings.seed,
@@ -108,9 +117,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def run_flat(files: DataFrame, stop_words: list[str], out_dir: str,
+def run_flat(files: DataFrame | str, stop_words: list[str], out_dir: str,
              settings: Settings = Settings()) -> DataFrame:
-    """Flat leaf classifier: (metric, value) rows; reports written under ``out_dir``."""
+    """Flat leaf classifier: (metric, value) rows; reports written under ``out_dir``.
+
+    ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
+    """
+    files = corpus_scan_of(files)
     spark = files.sparkSession
     data = prepare(files, settings).persist()
     try:
@@ -138,9 +151,13 @@ def _hierarchical_scopes():
             (F.concat(F.lit(f"{CHILD}:"), F.col("parent")), none, F.col("child"))]
 
 
-def run_hierarchical(files: DataFrame, stop_words: list[str], out_dir: str,
+def run_hierarchical(files: DataFrame | str, stop_words: list[str], out_dir: str,
                      settings: Settings = Settings()) -> DataFrame:
-    """Two-level classifier: one row per level; reports and model written under ``out_dir``."""
+    """Two-level classifier: one row per level; reports and model written under ``out_dir``.
+
+    ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
+    """
+    files = corpus_scan_of(files)
     spark = files.sparkSession
     data = prepare(files, settings).persist()
     try:
@@ -168,10 +185,13 @@ def run_hierarchical(files: DataFrame, stop_words: list[str], out_dir: str,
         data.unpersist()
 
 
-def run_comparison(files: DataFrame, stop_words: list[str], out_dir: str,
+def run_comparison(files: DataFrame | str, stop_words: list[str], out_dir: str,
                    settings: Settings = Settings()) -> DataFrame:
-    """Flat and two-level classifiers on one sample and split, one row per (design, level)."""
-    data = prepare(files, settings).persist()
+    """Flat and two-level classifiers on one sample and split, one row per (design, level).
+
+    ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
+    """
+    data = prepare(corpus_scan_of(files), settings).persist()
     try:
         train = data.where(F.col("split") == "train")
         valid = data.where(F.col("split") == "validation")

@@ -17,11 +17,12 @@ DELIMITER = "From:"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (a path or glob), hidden ones included: path and mtime.
+    """Every file under ``root`` (a path or glob), hidden ones included.
 
-    Listing uses the Hadoop file system of the path, as Spark's own file
-    index does, but keeps names starting with '.' or '_', which Spark's
-    readers skip.
+    Gives the file's URI, its modification time and the corpus root it was
+    listed under (each directory the glob matches is a root).  Listing uses
+    the Hadoop file system of the path, as Spark's own file index does, but
+    keeps names starting with '.' or '_', which Spark's readers skip.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -30,14 +31,30 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for status in fs.globStatus(pattern) or []:
         if status.isFile():
-            rows.append((status.getPath().toString(), status.getModificationTime()))
+            parent = status.getPath().getParent().toString()
+            rows.append((status.getPath().toString(), status.getModificationTime(), parent))
             continue
+        top = status.getPath().toString()
         it = fs.listFiles(status.getPath(), True)
         while it.hasNext():
             f = it.next()
-            rows.append((f.getPath().toString(), f.getModificationTime()))
-    listed = spark.createDataFrame(rows, "uri string, mtime_ms long")
-    return listed.select("uri", F.timestamp_millis("mtime_ms").alias("modified_at"))
+            rows.append((f.getPath().toString(), f.getModificationTime(), top))
+    listed = spark.createDataFrame(rows, "uri string, mtime_ms long, root_uri string")
+    return listed.select("uri", F.timestamp_millis("mtime_ms").alias("modified_at"), "root_uri")
+
+
+def _local_path(uri: Column | str) -> Column:
+    """A file URI as a plain path: scheme of local files removed, escapes decoded."""
+    col = F.col(uri) if isinstance(uri, str) else uri
+    return F.url_decode(F.regexp_replace(col, "^file:", ""))
+
+
+def _group_under_root(uri: str, root_uri: str) -> Column:
+    """The root entry a file was listed under: root/first component below it."""
+    rel = F.expr(f"substring({uri}, length({root_uri}) + 2)")
+    first = F.substring_index(rel, "/", 1)
+    return F.when(F.instr(rel, "/") > 0, F.concat(F.col(root_uri), F.lit("/"), first)) \
+        .otherwise(F.col(uri))
 
 
 def _read_whole(batches):
@@ -45,10 +62,16 @@ def _read_whole(batches):
     import pandas as pd
     from pyarrow import fs as pafs
 
+    from urllib.parse import unquote, urlparse
+
+    local = pafs.LocalFileSystem()
     for pdf in batches:
         contents = []
         for uri in pdf["uri"]:
-            filesystem, path = pafs.FileSystem.from_uri(uri)
+            if uri.startswith("file:"):
+                filesystem, path = local, unquote(urlparse(uri).path)
+            else:
+                filesystem, path = pafs.FileSystem.from_uri(uri)
             with filesystem.open_input_stream(path) as stream:
                 contents.append(stream.read().decode("utf-8", errors="replace"))
         yield pd.DataFrame({"uri": pdf["uri"], "content": contents})
@@ -57,24 +80,28 @@ def _read_whole(batches):
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` (a path or glob) whole, with a fixed schema.
 
-    Visible files are read by Spark's whole-text reader; hidden and empty
+    Each directory the glob matches is a corpus root, and a file's
+    ``sample_group`` is the root entry it was listed under.  Visible files
+    are read by Spark's whole-text reader; hidden and empty
     files, which that reader skips, are read by a Python task over the
     listed paths.  Content is kept as stored (CR and LF kept); the key is a
     hash of the path.
     """
-    listed = list_files(spark, root)
+    listed = list_files(spark, root).withColumn("key", F.url_decode("uri"))
     read = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-            .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("content")))
-    joined = listed.join(read, "uri", "left")
+            .select(F.url_decode(F.col("_metadata.file_path")).alias("key"),
+                    F.col("value").alias("content")))
+    # The listing and the reader may encode special characters differently.
+    joined = listed.join(read, "key", "left")
     skipped = (joined.where(F.col("content").isNull()).select("uri")
                .mapInPandas(_read_whole, "uri string, content string"))
     contents = joined.where(F.col("content").isNotNull()).select("uri", "content") \
         .unionByName(skipped)
     files = listed.join(contents, "uri")
     return files.select(
-        F.xxhash64("uri").alias("file_id"),
-        F.expr("url_decode(regexp_replace(uri, '^file:', ''))").alias("path"),
-        "modified_at", "content")
+        F.xxhash64("uri").alias("file_id"), _local_path("uri").alias("path"),
+        "modified_at", "content",
+        _local_path(_group_under_root("uri", "root_uri")).alias("sample_group"))
 
 
 def file_name(path: Column) -> Column:
@@ -82,11 +109,6 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def corpus_root(path: Column) -> Column:
-    """The first two segments of a path: ``/corpora/<root>``."""
-    return F.regexp_extract(path, r"^(/[^/]*/[^/]*)", 1)
-
-
 def sample_group(path: Column) -> Column:
     """The root entry a file was listed under.
 
@@ -98,10 +120,16 @@ def sample_group(path: Column) -> Column:
 
 
 def with_file_columns(files: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``root`` and ``sample_group`` to a scan."""
-    return (files.withColumn("file_name", file_name(F.col("path")))
-            .withColumn("root", corpus_root(F.col("path")))
-            .withColumn("sample_group", sample_group(F.col("path"))))
+    """Add ``file_name`` and, unless the scan has it, ``sample_group`` to a scan.
+
+    Stored scans name paths ``/<area>/<root>/<entry>/...``, so the group is
+    derived from the path; live scans carry the group of the root they
+    were listed under.
+    """
+    out = files.withColumn("file_name", file_name(F.col("path")))
+    if "sample_group" not in files.columns:
+        out = out.withColumn("sample_group", sample_group(F.col("path")))
+    return out
 
 
 def corpus_scan(files: DataFrame) -> DataFrame:
