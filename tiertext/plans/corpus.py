@@ -58,15 +58,18 @@ def corpus_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_files.unionByName(from_posts)
 
 
-def ingest_corpus(files: DataFrame, out_path: str, quarantine_path: str | None = None
+def ingest_corpus(files: DataFrame | str, out_path: str, quarantine_path: str | None = None
                   ) -> DataFrame:
     """Cut files into labelled records and write them as a Parquet table.
 
+    ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
+
     Rerunning replaces the table instead of adding to it.  Files whose name
     has no dot have no child label; they are still written (child null) and,
     when ``quarantine_path`` is given, listed there.  Returns the table as
     written, read back from ``out_path``.
     """
+    files = cp.as_scan(files)
     spark = files.sparkSession
     recs = cp.labelled_records(files).select(*RECORD_COLUMNS)
     recs.write.mode("overwrite").parquet(out_path)

@@ -46,16 +46,9 @@ class Settings:
 LABELS = ("parent", "child")
 
 
-def corpus_scan_of(files: DataFrame | str) -> DataFrame:
-    """A corpus scan: the DataFrame itself, or a live scan of a root path or glob."""
-    if isinstance(files, str):
-        return cp.scan_files(SparkSession.getActiveSession(), files)
-    return files
-
-
 def prepare(files: DataFrame | str, settings: Settings) -> DataFrame:
     """Sampled, labelled records with their split side; records without a child are left out."""
-    files = corpus_scan_of(files)
+    files = cp.as_scan(files)
     sample = pc.sample_corpus_per_class(files, settings.per_class, settings.seed)
     sample = sample.where(F.col("child").isNotNull())
     side = sp.split_column((settings.train_share, 1 - settings.train_share), settings.seed,
@@ -123,7 +116,7 @@ def run_flat(files: DataFrame | str, stop_words: list[str], out_dir: str,
 
     ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
     """
-    files = corpus_scan_of(files)
+    files = cp.as_scan(files)
     spark = files.sparkSession
     data = prepare(files, settings).persist()
     try:
@@ -157,7 +150,7 @@ def run_hierarchical(files: DataFrame | str, stop_words: list[str], out_dir: str
 
     ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
     """
-    files = corpus_scan_of(files)
+    files = cp.as_scan(files)
     spark = files.sparkSession
     data = prepare(files, settings).persist()
     try:
@@ -191,7 +184,7 @@ def run_comparison(files: DataFrame | str, stop_words: list[str], out_dir: str,
 
     ``files`` is a corpus scan or the root path (or glob) of a corpus folder.
     """
-    data = prepare(corpus_scan_of(files), settings).persist()
+    data = prepare(cp.as_scan(files), settings).persist()
     try:
         train = data.where(F.col("split") == "train")
         valid = data.where(F.col("split") == "validation")

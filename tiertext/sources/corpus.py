@@ -104,6 +104,13 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         _local_path(_group_under_root("uri", "root_uri")).alias("sample_group"))
 
 
+def as_scan(files: DataFrame | str) -> DataFrame:
+    """A corpus scan: the DataFrame itself, or a live scan of a root path or glob."""
+    if isinstance(files, str):
+        return scan_files(SparkSession.getActiveSession(), files)
+    return files
+
+
 def file_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
     return F.substring_index(path, "/", -1)
