@@ -402,16 +402,23 @@ def estimator_classify(spark: SparkSession, data_dir: str, estimator) -> DataFra
         *POST_KEYS, "predicted_parent", "predicted_child", "predicted_index")
 
 
+# Binary models of a one-vs-rest classifier fitted at the same time.
+OVR_PARALLELISM = 8
+
+
 def custom_estimator_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat classifier with one-vs-rest over Naive Bayes as its estimator."""
-    return estimator_classify(spark, data_dir, OneVsRest(classifier=NaiveBayes(smoothing=1.0)))
+    # The binary models are independent, so several are fitted at once.
+    ovr = OneVsRest(classifier=NaiveBayes(smoothing=1.0), parallelism=OVR_PARALLELISM)
+    return estimator_classify(spark, data_dir, ovr)
 
 
 def one_vs_rest_logistic_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest logistic regression over the flat model's TF-IDF features."""
     lr = LogisticRegression(maxIter=20, regParam=0.01)
     # The binary models are independent, so several are fitted at once.
-    return estimator_classify(spark, data_dir, OneVsRest(classifier=lr, parallelism=4))
+    return estimator_classify(spark, data_dir,
+                              OneVsRest(classifier=lr, parallelism=OVR_PARALLELISM))
 
 
 # ---- reference SQL (DuckDB) over the stored tables, for tests --------------------------------
