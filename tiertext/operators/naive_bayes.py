@@ -11,9 +11,12 @@ The flat model is the single ``leaf`` scope.  The hierarchical model is the
 ``root`` scope plus one ``child`` scope per parent, each with its own
 vocabulary and IDF.  All scopes come out of one grouped fit over the shared
 per-leaf term statistics, so the number of jobs does not grow with the number
-of parents.  The fitted model is small (classes x vocabulary per scope); it is
-materialised on the driver after a size check, which also keeps every later
-scoring pass from re-running the fit.
+of parents.  Spark does the work that grows with the data (one pass over the
+text, then aggregations of distinct (leaf, term) pairs); the model itself is
+small (classes x vocabulary per scope, size-checked), and the driver turns the
+aggregated counts into priors and likelihoods, as MLlib's Naive Bayes does.
+The materialised model also keeps every later scoring pass from re-running
+the fit.
 """
 
 from __future__ import annotations
