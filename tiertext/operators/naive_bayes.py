@@ -219,8 +219,7 @@ def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
             n_docs=grp["n_docs"].to_numpy(dtype=np.int64),
             log_prior=grp["log_prior"].to_numpy(dtype=float),
             terms=terms,
-            term_count=np.zeros(0, dtype=np.int64) if v is None else v["term_count"].to_numpy(np.int64),
-            doc_freq=np.zeros(0, dtype=np.int64) if v is None else v["doc_freq"].to_numpy(np.int64),
+            term_count=_ints(v, "term_count"), doc_freq=_ints(v, "doc_freq"),
             idf=np.zeros(0) if v is None else v["idf"].to_numpy(dtype=float),
             log_likelihood=ll,
         )
@@ -229,7 +228,8 @@ def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
 
 def _text(x) -> str:
     """A label for ordering: missing labels sort first."""
-    return "" if x is None or (isinstance(x, float) and np.isnan(x)) else x
+    x = _missing_to_none(x)
+    return "" if x is None else x
 
 
 def _scope_rows(leaf_docs: pd.DataFrame, settings: list[ScopeSettings]) -> pd.DataFrame:
@@ -325,32 +325,42 @@ def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "paren
     return _build_model(classes, vocab, sums, scope_docs, settings)
 
 
+def _ints(frame: pd.DataFrame | None, column: str) -> np.ndarray:
+    """An integer column of a scope's vocabulary frame (empty without one)."""
+    return np.zeros(0, dtype=np.int64) if frame is None else frame[column].to_numpy(np.int64)
+
+
+def _missing_to_none(x):
+    """Pandas turns missing labels into NaN; the model keeps them as None."""
+    return None if x is None or (isinstance(x, float) and np.isnan(x)) else x
+
+
 def _build_model(classes: pd.DataFrame, vocab: pd.DataFrame, sums: pd.DataFrame,
                  scope_docs: pd.Series, settings: list[ScopeSettings]) -> NaiveBayesModel:
+    """Priors and likelihoods of every scope from its classes, vocabulary and class sums."""
     scopes: dict[str, ScopeModel] = {}
     vocab_by = {s: g.sort_values("term_index") for s, g in vocab.groupby(SCOPE)}
     sums_by = {s: g for s, g in sums.groupby(SCOPE)}
     for scope, grp in classes.groupby(SCOPE, sort=False):
         grp = grp.sort_values("label_index")
-        kind, parent = grp["scope_kind"].iloc[0], grp["scope_parent"].iloc[0]
-        parent = None if (parent is None or (isinstance(parent, float) and np.isnan(parent))) \
-            else parent
+        kind = grp["scope_kind"].iloc[0]
+        parent = _missing_to_none(grp["scope_parent"].iloc[0])
         lam, _ = _setting(settings, kind, parent)
         v = vocab_by.get(scope)
         terms = [] if v is None else list(v["term"])
+        label_parents = [_missing_to_none(x) for x in grp["label_parent"]]
+        labels = list(grp["label"])
         n_docs = grp["n_docs"].to_numpy(dtype=np.float64)
         big_n = float(scope_docs[scope])
-        doc_freq = np.zeros(0) if v is None else v["doc_freq"].to_numpy(dtype=np.int64)
+        doc_freq, term_count = _ints(v, "doc_freq"), _ints(v, "term_count")
         idf = np.log((big_n + 1.0) / (doc_freq + 1.0))
         k = len(grp)
         occ = np.zeros((k, len(terms)))
         sg = sums_by.get(scope)
         if sg is not None and len(terms):
-            row_of = {(None if lp is None or (isinstance(lp, float) and np.isnan(lp)) else lp, lb): i
-                      for i, (lp, lb) in enumerate(zip(grp["label_parent"], grp["label"]))}
+            row_of = {key: i for i, key in enumerate(zip(label_parents, labels))}
             col_of = {t: j for j, t in enumerate(terms)}
-            r_idx = np.array([row_of[(None if lp is None or (isinstance(lp, float)
-                                                             and np.isnan(lp)) else lp, lb)]
+            r_idx = np.array([row_of[(_missing_to_none(lp), lb)]
                               for lp, lb in zip(sg["label_parent"], sg["label"])], dtype=np.int64)
             c_idx = sg["term"].map(col_of).to_numpy(dtype=np.int64)
             np.add.at(occ, (r_idx, c_idx), sg["occurrences"].to_numpy(dtype=np.float64))
@@ -360,13 +370,9 @@ def _build_model(classes: pd.DataFrame, vocab: pd.DataFrame, sums: pd.DataFrame,
               if len(terms) else np.zeros((k, 0)))
         scopes[scope] = ScopeModel(
             scope=scope, kind=kind, parent=parent, smoothing=float(lam),
-            label_parents=[None if x is None or (isinstance(x, float) and np.isnan(x)) else x
-                           for x in grp["label_parent"]],
-            labels=list(grp["label"]), n_docs=grp["n_docs"].to_numpy(dtype=np.int64),
-            log_prior=prior, terms=terms,
-            term_count=np.zeros(0, dtype=np.int64) if v is None
-            else v["term_count"].to_numpy(np.int64),
-            doc_freq=doc_freq, idf=idf, log_likelihood=ll)
+            label_parents=label_parents, labels=labels,
+            n_docs=grp["n_docs"].to_numpy(dtype=np.int64), log_prior=prior, terms=terms,
+            term_count=term_count, doc_freq=doc_freq, idf=idf, log_likelihood=ll)
     return NaiveBayesModel(scopes)
 
 

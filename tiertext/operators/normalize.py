@@ -49,7 +49,8 @@ def remove_stop_words(df: DataFrame, tokens_col: str, stop_words: list[str],
     return remover.transform(df).withColumn(out, F.col(tmp)).drop(tmp)
 
 
-def with_word_tokens(df: DataFrame, text_col: str = "text", output_col: str = "tokens") -> DataFrame:
+def with_word_tokens(df: DataFrame, text_col: str = "text",
+                     output_col: str = "tokens") -> DataFrame:
     """Add the word tokens of ``text_col``."""
     return df.withColumn(output_col, tx.word_tokens(text_col))
 

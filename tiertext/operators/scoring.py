@@ -35,7 +35,8 @@ def _payload(model: NaiveBayesModel) -> dict:
     for key, m in model.scopes.items():
         ids = np.array([index[t] for t in m.terms], dtype=np.int64)
         order = np.argsort(ids)
-        weights = (m.log_likelihood * m.idf[None, :]) if len(m.terms) else np.zeros((m.n_classes, 0))
+        weights = (m.log_likelihood * m.idf[None, :] if len(m.terms)
+                   else np.zeros((m.n_classes, 0)))
         scopes[key] = {
             "kind": m.kind, "parent": m.parent,
             "gids": ids[order], "cols": order.astype(np.int64),
@@ -157,9 +158,11 @@ def _scores_fn(bc, scope_key: str):
         raw = _raw_scores(scope, n, rows, gids)
         _, _, probs = _softmax_top(raw)
         k = raw.shape[1]
-        offsets = pa.array(np.arange(0, (n + 1) * k, k, dtype=np.int32)) if n else pa.array([0], pa.int32())
-        raw_list = pa.ListArray.from_arrays(offsets, pa.array(raw.reshape(-1), type=pa.float64()))
-        prob_list = pa.ListArray.from_arrays(offsets, pa.array(probs.reshape(-1), type=pa.float64()))
+        offsets = pa.array(np.arange(0, (n + 1) * k, k, dtype=np.int32))
+        raw_list = pa.ListArray.from_arrays(offsets, pa.array(raw.reshape(-1),
+                                                              type=pa.float64()))
+        prob_list = pa.ListArray.from_arrays(offsets, pa.array(probs.reshape(-1),
+                                                               type=pa.float64()))
         return pa.StructArray.from_arrays([raw_list, prob_list], names=["raw", "probability"])
     return score
 

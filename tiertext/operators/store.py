@@ -39,9 +39,9 @@ def save(spark: SparkSession, fitted: FittedClassifier, path: str) -> str:
 def load(spark: SparkSession, path: str) -> FittedClassifier:
     """Read a classifier written by ``save``."""
     path = path.rstrip("/")
-    classes = spark.read.schema(nb.CLASS_SCHEMA).parquet(f"{path}/classes").toArrow().to_pandas()
-    vocab = spark.read.schema(nb.VOCAB_SCHEMA).parquet(f"{path}/vocabulary").toArrow().to_pandas()
-    theta = spark.read.schema(nb.LIKELIHOOD_SCHEMA).parquet(f"{path}/likelihood").toArrow().to_pandas()
+    classes = nb.to_pandas(spark.read.schema(nb.CLASS_SCHEMA).parquet(f"{path}/classes"))
+    vocab = nb.to_pandas(spark.read.schema(nb.VOCAB_SCHEMA).parquet(f"{path}/vocabulary"))
+    theta = nb.to_pandas(spark.read.schema(nb.LIKELIHOOD_SCHEMA).parquet(f"{path}/likelihood"))
     stops = sorted(r["word"] for r in spark.read.parquet(f"{path}/stop_words").collect())
     meta = spark.read.parquet(f"{path}/meta").first()
     model = nb.model_from_frames(classes, vocab, theta)
