@@ -151,3 +151,22 @@ def test_child_overrides(spark, mid_dir, rows):
         if r["scope_parent"] not in posts.CHILD_OVERRIDES:
             key = (r["scope_kind"], r["scope_parent"], r["label"], r["term"])
             assert r["log_likelihood"] == pytest.approx(base[key], abs=1e-12)
+
+
+def test_per_parent_quality(spark, mid_dir, rows):
+    from tiertext.plans import evaluation
+
+    t_rows = [r for r in rows if r[C] is not None]
+    got = {r["parent"]: r for r in evaluation.per_parent_quality(spark, mid_dir).collect()}
+    for parent in {r[P] for r in t_rows}:
+        sub = [r for r in t_rows if r[P] == parent]
+        names, terms, idf, prior, theta = _nb([r["terms"] for r in sub], [r[C] for r in sub], 500)
+        correct, ties = 0, 0
+        for r in sub:
+            raw = _scores(r["terms"], terms, idf, prior, theta)
+            top = np.sort(raw)[-2:]
+            if len(raw) > 1 and abs(top[1] - top[0]) <= 1e-9 * max(1.0, abs(top[1])):
+                ties += 1
+            correct += names[int(np.argmax(raw))] == r[C]
+        assert got[parent]["n_rows"] == len(sub)
+        assert abs(got[parent]["accuracy"] - correct / len(sub)) <= ties / len(sub) + 1e-12

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiertext.operators import metrics as mx
-from tiertext.operators.classifiers import labelled
+from tiertext.operators.classifiers import TERMS, labelled
+from tiertext.operators.scoring import score_by_scope
 from tiertext.plans import posts as pp
 from tiertext.sources import tables
 
@@ -196,3 +197,23 @@ def per_level_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("actual.child").alias("actual_child"),
                     F.col("predicted.parent").alias("predicted_parent"),
                     F.col("predicted.child").alias("predicted_child"), "n")
+
+
+def per_parent_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each parent's child model tells its children apart, routing aside.
+
+    Every labelled post is scored by the child model of its *true* parent,
+    so the figures isolate the child level from misrouting: per parent, the
+    posts, the accuracy and the weighted F1 of the child predictions.
+    """
+    fitted = pp.hierarchical_classifier(spark, data_dir)
+    posts = labelled(pp.load_posts(spark, data_dir), PARENT, CHILD)
+    staged = fitted.with_terms(posts.select(PARENT, CHILD, "text"))
+    scorer = fitted.scorer(spark)
+    key = F.concat(F.lit("child:"), F.col(PARENT))
+    scored = staged.select(PARENT, CHILD,
+                           score_by_scope(scorer, F.col(TERMS), key).alias("p"))
+    pairs = scored.select(F.col(PARENT).alias("parent"), F.col(CHILD).alias("actual"),
+                          F.col("p.predicted_child").alias("predicted"))
+    return mx.summary(pairs, group_cols=["parent"]).select(
+        "parent", F.col("n").alias("n_rows"), "accuracy", "weighted_f1")
