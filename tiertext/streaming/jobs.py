@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiertext.functions.html import ARTICLE_CLASS
 from tiertext.operators.classifiers import FittedClassifier
-from tiertext.plans.articles import read_store, upsert_store
+from tiertext.plans.articles import merge_latest, page_articles, read_store, upsert_store
 from tiertext.sources import corpus as cp
 from tiertext.sources import search as sr
 
@@ -152,3 +152,32 @@ def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return (parts.groupBy("first_level_label", "second_level_label", "day").agg(latest)
             .select("first_level_label", "second_level_label", "day",
                     F.col("__l.n_posts").cast("long").alias("n_posts")))
+
+
+# ---- fetched pages -> classified articles ------------------------------------------------------
+
+def article_topics_stream(pages: DataFrame, fitted: FittedClassifier, out_path: str,
+                          checkpoint: str, wanted_class: str = ARTICLE_CLASS,
+                          available_now: bool = True) -> StreamingQuery:
+    """Classify the articles of arriving pages with a fitted two-level classifier.
+
+    Each batch keeps its latest fetch per URL, classifies that article and
+    writes it as its own partition; ``read_article_topics`` keeps, per URL,
+    the prediction made for its latest fetch over all batches.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        latest = merge_latest(None, page_articles(df, wanted_class,
+                                                  ["url", "page_id", "fetched_at"]))
+        scored = fitted.transform(latest, text_col="value").drop("value")
+        _write_batch(scored, out_path, batch_id)
+
+    return _start(pages, checkpoint, available_now, "article_topics").foreachBatch(batch).start()
+
+
+def read_article_topics(spark: SparkSession, out_path: str) -> DataFrame:
+    """Per URL the topics predicted for its latest successful fetch."""
+    parts = spark.read.parquet(out_path).drop(BATCH)
+    carry = [c for c in parts.columns if c not in ("url", "fetched_at", "page_id")]
+    best = F.max(F.struct("fetched_at", "page_id", *carry)).alias("__b")
+    return parts.groupBy("url").agg(best).select(
+        "url", *[F.col(f"__b.{c}").alias(c) for c in ["page_id", "fetched_at", *carry]])
