@@ -13,15 +13,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tiertext`` importable on every Python worker of this context.
+    """Make ``tiertext`` importable on every Python worker of a local session.
 
     UDFs defined in this package are pickled by reference, so workers must be
-    able to import it.  The package is zipped once per SparkContext and added
-    with ``addPyFile``; on a cluster the same call distributes it to executors.
+    able to import it.  In local mode the package is zipped once per
+    SparkContext and added with ``addPyFile``.  A cluster deployment installs
+    the package on its executors or passes it with ``--py-files``, so nothing
+    is built on a machine-local folder there.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="tiertext-pkg-")
