@@ -76,3 +76,24 @@ def test_split_by_groups_rows_and_pairs():
     got = {int(v): (sel.tolist(), lr.tolist(), g.tolist())
            for v, sel, lr, g in scoring._split_by(group, rows, gids)}
     assert got == {0: ([1, 4], [0, 1], [12, 15]), 1: ([3], [], []), 2: ([0, 2], [0, 0, 1, 1], [10, 11, 13, 14])}
+
+
+def test_fit_without_rows_fails_clearly(spark):
+    docs = _docs(spark).where(F.lit(False))
+    with pytest.raises(ValueError, match="no labelled rows"):
+        nb.fit(docs, nb.flat_settings())
+
+
+def test_documents_without_known_terms_score_their_priors(spark):
+    from tiertext.operators.classifiers import FittedClassifier
+
+    model = nb.fit(_docs(spark), nb.flat_settings(vocab_size=10, smoothing=1.0))
+    fitted = FittedClassifier(model, [], "flat")
+    # Made-up texts: one with unknown words only, one empty, one missing.
+    df = spark.createDataFrame([("zz yy",), ("",), (None,)], "text string")
+    out = fitted.transform(df).collect()
+    leaf = model.scope("leaf")
+    best = int(np.argmax(leaf.log_prior))
+    assert [r["predicted_child"] for r in out] == [leaf.labels[best]] * 3
+    probs = np.exp(leaf.log_prior) / np.exp(leaf.log_prior).sum()
+    assert [r["probability"] for r in out] == pytest.approx([probs[best]] * 3)

@@ -303,6 +303,8 @@ def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "paren
     spark = docs.sparkSession
     kinds = [s.kind for s in settings]
     leaf_docs = to_pandas(fx.leaf_doc_counts(docs, parent_col, child_col))
+    if len(leaf_docs) == 0:
+        raise ValueError("no labelled rows to fit on")
     if len(leaf_docs) > MAX_LEAVES:
         raise ValueError(f"{len(leaf_docs)} leaves; more than {MAX_LEAVES}")
     classes = _scope_rows(leaf_docs, settings)
