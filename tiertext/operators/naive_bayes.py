@@ -310,7 +310,11 @@ def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "paren
     classes = _scope_rows(leaf_docs, settings)
     scope_docs = classes.groupby(SCOPE)["n_docs"].sum()
     k_col, max_k = _per_scope(settings, "k")
+    # Bound the vocabularies (scopes x largest k) before anything is collected.
     vocab_cells = len(scope_docs) * int(max_k)
+    if vocab_cells > MAX_MODEL_CELLS:
+        raise ValueError(f"{len(scope_docs)} scopes of up to {int(max_k)} terms exceed "
+                         f"{MAX_MODEL_CELLS} vocabulary entries")
     leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, bag_col).persist()
     try:
         stats = fx.scope_term_stats(leaf_terms, kinds)
@@ -318,7 +322,7 @@ def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "paren
         vocab = to_pandas(vocab_df)
         n_classes = classes.groupby(SCOPE).size()
         cells = int(sum(n_classes.get(sc, 0) * n for sc, n in vocab.groupby(SCOPE).size().items()))
-        if cells > MAX_MODEL_CELLS or vocab_cells > MAX_MODEL_CELLS:
+        if cells > MAX_MODEL_CELLS:
             raise ValueError(f"model has {cells} cells; more than {MAX_MODEL_CELLS}")
         sums = to_pandas(_class_sums(leaf_terms, vocab_df, kinds))
         vocab_df.unpersist()
