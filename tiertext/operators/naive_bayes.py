@@ -302,7 +302,8 @@ def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "paren
     """
     spark = docs.sparkSession
     kinds = [s.kind for s in settings]
-    leaf_docs = to_pandas(fx.leaf_doc_counts(docs, parent_col, child_col))
+    # At most one leaf more than the limit is fetched: enough to refuse the fit.
+    leaf_docs = to_pandas(fx.leaf_doc_counts(docs, parent_col, child_col).limit(MAX_LEAVES + 1))
     if len(leaf_docs) == 0:
         raise ValueError("no labelled rows to fit on")
     if len(leaf_docs) > MAX_LEAVES:
