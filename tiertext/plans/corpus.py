@@ -121,9 +121,10 @@ def load_sample_per_class(spark: SparkSession, data_dir: str, per_class: int = P
                         work_path(spark, "sample-per-class"))
 
 
-def sample_corpus_per_class(files: DataFrame, per_class: int = PER_CLASS, seed: int = SEED
-                            ) -> DataFrame:
-    """A balanced sample of the records of a corpus scan."""
+def sample_corpus_per_class(files: DataFrame | str, per_class: int = PER_CLASS,
+                            seed: int = SEED) -> DataFrame:
+    """A balanced sample of the records of a corpus scan (or of a root path or glob)."""
+    files = cp.as_scan(files)
     recs = cp.labelled_records(files)
     # Every file of a group counts towards its quota, empty ones too.
     strata = cp.with_file_columns(files).select("sample_group", "file_id")
@@ -140,9 +141,10 @@ def load_sample_per_subclass(spark: SparkSession, data_dir: str, n: int = PER_FI
                         work_path(spark, "sample-per-file"))
 
 
-def sample_corpus_per_file(files: DataFrame, n: int = PER_FILE, seed: int = SEED) -> DataFrame:
-    """At most ``n`` random records of every file of a corpus scan."""
-    recs = cp.labelled_records(files)
+def sample_corpus_per_file(files: DataFrame | str, n: int = PER_FILE,
+                           seed: int = SEED) -> DataFrame:
+    """At most ``n`` random records of every file of a corpus scan (or of a root)."""
+    recs = cp.labelled_records(cp.as_scan(files))
     sample = sp.sample_per_stratum(recs, ["file_id"], n, seed, ["file_id", "record_no"])
     return sample.select(*RECORD_COLUMNS)
 
