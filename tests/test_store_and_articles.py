@@ -92,3 +92,16 @@ def test_pipeline_stages(spark, scratch_dir):
     again = TextClassifierModel.load(path)
     assert sorted(again.transform(_posts(spark)).select(*cols).collect()) == \
         sorted(direct.transform(_posts(spark)).select(*cols).collect())
+
+
+def test_flat_stage_matches_the_flat_classifier(spark):
+    from pyspark.ml import Pipeline
+
+    from tiertext.operators.classifiers import FlatClassifier
+    from tiertext.operators.ml import FlatNaiveBayes
+
+    cols = ["message_id", "predicted_parent", "predicted_child", "predicted_index"]
+    staged = Pipeline(stages=[FlatNaiveBayes(stopWords=["the"], vocabSize=10)]).fit(_posts(spark))
+    direct = FlatClassifier(["the"], 10).fit(_posts(spark))
+    assert sorted(staged.transform(_posts(spark)).select(*cols).collect()) == \
+        sorted(direct.transform(_posts(spark)).select(*cols).collect())
