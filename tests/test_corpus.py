@@ -116,3 +116,16 @@ def test_experiment_on_a_corpus_root(spark, small_dir, scratch_dir):
     assert metrics["n_train"] + metrics["n_validation"] == metrics["n_sample"] > 0
     assert 0 <= metrics["accuracy"] <= 1
     assert sorted(os.listdir(out)) == ["confusion_matrix", "folds", "metrics", "vocabulary"]
+
+
+def test_ingest_rerun_replaces(spark, small_dir, scratch_dir):
+    from tiertext.plans import corpus as plans_corpus
+
+    files = tables.corpus_files(spark, small_dir)
+    out = os.path.join(scratch_dir, "records")
+    first = plans_corpus.ingest_corpus(files, out, out + "-quarantine").count()
+    again = plans_corpus.ingest_corpus(files, out, out + "-quarantine")
+    assert again.count() == first == cp.split_records(files).count()
+    assert again.select("file_id", "record_no").distinct().count() == first
+    quarantined = spark.read.parquet(out + "-quarantine").collect()
+    assert quarantined and all(r["child"] is None for r in quarantined)
