@@ -34,41 +34,36 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame], pivots: int = 8) -> DataFrame:
+def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of similar items: (id, component) for each item that is like another one.
 
     ``members`` has a row (bucket, id) for every bucket that an item is in; only
     items that share a bucket can be similar.  ``similar`` takes pairs (a, b) and
-    returns those that are.  Each round compares the members of a bucket with a
-    few of them, its pivots.  A bucket is done when one group holds all its
-    members; else the next round takes new pivots, until every member that isn't
-    in the same group as the others was compared with them.
+    returns those that are.  The first round compares the members of a bucket
+    with one of them, its pivot, which is enough for a bucket full of copies.  A
+    bucket whose members are in several groups goes on with sixteen times as
+    many pivots, each compared with the members of other groups only, until
+    every member has been a pivot or one group holds them all.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(sizes, "bucket").withColumn("used", F.lit(False)), "bucket-members")
-    links, turn = None, 0
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = stored(members.join(shared, "bucket").select("bucket", "id", F.lit(False).alias("used"), F.col("id").alias("component")), "bucket-members")
+    groups, slots = members.select("id", "component").limit(0), 1
     while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(pivots if turn else 1))
-        chosen = (members.where("not used").groupBy("bucket", slot.alias("slot"))
-                  .agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("pivot")).drop("slot"))
-        if turn:
-            group = F.col("component")
-            chosen = chosen.join(groups.select(F.col("id").alias("pivot"), group.alias("pivot_group")), "pivot", "left")
-            other = ~F.col("component").eqNullSafe(F.col("pivot_group")) | F.col("component").isNull()
-        else:
-            other = F.lit(True)
-        pairs = (members.join(chosen, "bucket").where((F.col("id") != F.col("pivot")) & other)
+        chosen = stored(
+            members.where("not used").groupBy("bucket", F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots)).alias("slot"))
+            .agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket")).alias("pivot"))
+            .select("bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("pivot_component")), "pivots")
+        pairs = (members.join(chosen, "bucket").where("component <> pivot_component")
                  .select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
         found = stored(similar(pairs), "similar-pairs")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        # Pivots have been compared with everything in their bucket.
-        left = (members.drop("component").join(chosen.select("bucket", F.col("pivot").alias("id"), F.lit(True).alias("now")), ["bucket", "id"], "left")
-                .withColumn("used", F.col("used") | F.col("now").isNotNull()).drop("now")
-                .join(groups, "id", "left"))
-        group = F.coalesce("component", "id")
-        open_buckets = (left.groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high"), F.count_if(~F.col("used")).alias("unused"))
-                        .where("low <> high and unused > 0").select("bucket"))
-        members = stored(left.join(open_buckets, "bucket").select("bucket", "id", "used", "component"), "bucket-members")
-        turn += 1
-    return groups if links is not None else members.select("id", F.col("id").alias("component"))
+        if not found.isEmpty():
+            groups = components(found.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        pivots = chosen.select("bucket", F.col("pivot").alias("id"), F.lit(True).alias("now"))
+        left = (members.drop("component").join(pivots, ["bucket", "id"], "left").join(groups, "id", "left")
+                .select("bucket", "id", (F.col("used") | F.col("now").isNotNull()).alias("used"),
+                        F.coalesce("component", "id").alias("component")))
+        unsettled = (left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.count_if(~F.col("used")).alias("unused"))
+                     .where("low <> high and unused > 0").select("bucket"))
+        members, slots = stored(left.join(unsettled, "bucket"), "bucket-members"), slots * 16
+    return groups

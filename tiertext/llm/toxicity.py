@@ -23,6 +23,8 @@ from tiertext.session import ship_package
 BUCKETS = 1 << 18
 GRAM_SIZES = (3, 4, 5)
 PASSAGE_WORDS = 16
+LEAST_TEXTS = 3
+FLOOR = 1e-4  # of a slope's usual size, so that n-grams with little evidence move little
 
 
 def _fold() -> np.ndarray:
@@ -81,28 +83,34 @@ class SubwordClassifier:
 
     def fit(self, texts: pa.Array, labels: np.ndarray, rounds: int = 4, hard_passages: int = 4) -> SubwordClassifier:
         """Train on texts labelled 1 (toxic) or 0."""
-        bags, n_passages, n_texts = [], 0, 0
+        bags, n_passages, n_texts, frequency = [], 0, 0, np.zeros(BUCKETS, dtype=np.int64)
         for part in text_slices(texts):
             owner, bucket, text_of = subwords(part)
+            frequency += np.bincount(np.unique(text_of[owner] * BUCKETS + bucket) % BUCKETS, minlength=BUCKETS)
             bags.append(((owner + n_passages).astype(np.int32), bucket.astype(np.int32), text_of + n_texts))
             n_passages, n_texts = n_passages + len(text_of), n_texts + len(part)
         owner, bucket, text_of = (np.concatenate(x) for x in zip(*bags, strict=True))
+        # An n-gram of one or two texts says nothing about others; it counts as length only.
+        size = np.bincount(owner, minlength=n_passages)
+        common = frequency >= LEAST_TEXTS
+        self.embedding[~common] = 0
+        owner, bucket = owner[common[bucket]], bucket[common[bucket]]
         chosen = np.ones(n_passages, dtype=bool)
         for _ in range(rounds):
             used = chosen[owner]
             renumbered = np.cumsum(chosen) - 1
-            self._train(renumbered[owner[used]], bucket[used], labels[text_of[chosen]])
-            order = np.lexsort((-self._passage_logits(owner, bucket, n_passages), text_of))
+            self._train(renumbered[owner[used]], bucket[used], size[chosen], labels[text_of[chosen]])
+            order = np.lexsort((-self._passage_logits(owner, bucket, size), text_of))
             rank = np.arange(n_passages) - np.searchsorted(text_of, text_of)
             worst = np.zeros(n_passages, dtype=bool)
             worst[order] = rank < np.where(labels[text_of] == 1, 1, hard_passages)
             chosen = worst
         return self
 
-    def _train(self, owner: np.ndarray, bucket: np.ndarray, labels: np.ndarray, steps: int = 40, rate: float = 0.05) -> None:
+    def _train(self, owner: np.ndarray, bucket: np.ndarray, size: np.ndarray, labels: np.ndarray, steps: int = 40, rate: float = 0.05) -> None:
         """Full-batch steps of Adam on all parameters; both classes weigh the same."""
         n = len(labels)
-        share = 1 / np.maximum(np.bincount(owner, minlength=n), 1)[owner]
+        share = 1 / size[owner]
         target = np.eye(2)[labels]
         weight = (1 / np.maximum(target.sum(0), 1))[labels][:, None] / 2
         values = (self.embedding, self.output, self.bias)
@@ -117,22 +125,22 @@ class SubwordClassifier:
             for value, slope, (first, second) in zip(values, slopes, state, strict=True):
                 first += 0.1 * (slope - first)
                 second += 0.01 * (slope**2 - second)
-                value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+                value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + FLOOR)
 
     def gram_weights(self) -> np.ndarray:
         """What each n-gram adds to the toxic class over the clean one."""
         return self.embedding @ (self.output[:, 1] - self.output[:, 0])
 
-    def _passage_logits(self, owner: np.ndarray, bucket: np.ndarray, n: int) -> np.ndarray:
-        sums = np.bincount(owner, self.gram_weights()[bucket], minlength=n)
-        return sums / np.maximum(np.bincount(owner, minlength=n), 1) + self.bias[1] - self.bias[0]
+    def _passage_logits(self, owner: np.ndarray, bucket: np.ndarray, size: np.ndarray) -> np.ndarray:
+        sums = np.bincount(owner, self.gram_weights()[bucket], minlength=len(size))
+        return sums / np.maximum(size, 1) + self.bias[1] - self.bias[0]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each whole text is toxic."""
         found = [np.zeros(0)]
         for part in text_slices(texts):
             owner, bucket, text_of = subwords(part)
-            logits = self._passage_logits(owner, bucket, len(text_of))
+            logits = self._passage_logits(owner, bucket, np.bincount(owner, minlength=len(text_of)))
             found.append(np.maximum.reduceat(logits, np.searchsorted(text_of, np.arange(len(part)))))
         return 1 / (1 + np.exp(-np.concatenate(found)))
 
