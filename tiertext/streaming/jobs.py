@@ -8,8 +8,9 @@ after the last committed micro-batch, without loss or repeats:
 * record and prediction streams are stateless and go to the file sink,
   whose commit log makes every micro-batch land exactly once;
 * keyed stores (articles by URL, hits by id, counts by leaf and day) are
-  written as one partition per micro-batch, ``batch_id=<n>``, overwritten if
-  the batch is replayed after a failure; reading the store merges the
+  written as one partition per micro-batch, named by the stream's own id and the
+  batch number, overwritten if the batch is replayed after a failure; a stream
+  with a new checkpoint never touches the partitions of an earlier one; reading the store merges the
   partitions (``read_*`` functions), so writing costs only the batch, never
   the whole store.
 """
@@ -29,7 +30,15 @@ from tiertext.sources import search as sr
 BATCH = "batch_id"
 
 
-def _write_batch(df: DataFrame, out_path: str, batch_id: int) -> None:
+def _batch_key(df: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch: the stream's id, which its checkpoint keeps, and the batch number."""
+    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("a micro-batch can only be written from inside its stream")
+    return f"{stream}-{batch_id}"
+
+
+def _write_batch(df: DataFrame, out_path: str, batch_id: str) -> None:
     """Write one micro-batch's rows as its own partition, replacing a replayed attempt."""
     df.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BATCH}={batch_id}")
 
@@ -66,15 +75,15 @@ def search_hits_stream(responses: DataFrame, out_path: str, checkpoint: str,
     appended to ``quarantine_path``.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
+        key = _batch_key(df, batch_id)
         parsed = sr.parse_responses(df)
         if quarantine_path is not None:
-            _write_batch(parsed.where(~F.col("valid")).select(*df.columns), quarantine_path,
-                         batch_id)
+            _write_batch(parsed.where(~F.col("valid")).select(*df.columns), quarantine_path, key)
         hits = sr.explode_hits(parsed, ["response_id", "requested_at"])
         part = hits.groupBy("id").agg(
             F.min(F.struct("requested_at", "response_id", "web_url")).alias("first"),
             F.countDistinct("response_id").alias("n_responses"))
-        _write_batch(part, out_path, batch_id)
+        _write_batch(part, out_path, key)
 
     return _start(responses, checkpoint, available_now, "search_hits").foreachBatch(batch).start()
 
@@ -96,7 +105,7 @@ def article_store_stream(pages: DataFrame, out_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Extract the articles of arriving pages; each batch keeps its latest per URL."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_store(out_path, df, batch_id, wanted_class)
+        upsert_store(out_path, df, _batch_key(df, batch_id), wanted_class)
 
     return _start(pages, checkpoint, available_now, "article_store").foreachBatch(batch).start()
 
@@ -121,37 +130,27 @@ def score_posts_stream(posts: DataFrame, fitted: FittedClassifier, out_path: str
 # ---- posts -> counts per leaf and day -------------------------------------------------------
 
 def daily_leaf_counts_stream(posts: DataFrame, out_path: str, checkpoint: str,
-                             max_lateness: str = "61 days",
                              available_now: bool = True) -> StreamingQuery:
-    """Running post counts per (parent, child, UTC day of posting).
+    """Post counts per (parent, child, UTC day of posting).
 
-    Counts live in the stream's state; every micro-batch emits the new totals
-    of the keys it touched (update mode), late rows included.  State of a day
-    is dropped once the watermark (the latest posting time seen minus
-    ``max_lateness``) passes it, which bounds the state.
+    Every micro-batch writes the counts of its own posts and
+    ``read_daily_counts`` adds them up.  The stream holds no state, so a post
+    counts however late it arrives and whatever dates other posts carry.
     """
-    dated = posts.where(F.col("posted_at").isNotNull()).withWatermark("posted_at", max_lateness)
-    counts = (dated.groupBy("first_level_label", "second_level_label",
-                            F.window("posted_at", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_posts")))
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        # Windows are aligned to the epoch, so a window's start is a UTC midnight.
-        day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-        out = df.select("first_level_label", "second_level_label", day.alias("day"), "n_posts")
-        _write_batch(out, out_path, batch_id)
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))
+        counts = (df.where(F.col("posted_at").isNotNull())
+                  .groupBy("first_level_label", "second_level_label", day.alias("day"))
+                  .agg(F.count(F.lit(1)).alias("n_posts")))
+        _write_batch(counts, out_path, _batch_key(df, batch_id))
 
-    return (_start(counts, checkpoint, available_now, "daily_leaf_counts")
-            .outputMode("update").foreachBatch(batch).start())
+    return _start(posts, checkpoint, available_now, "daily_leaf_counts").foreachBatch(batch).start()
 
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Each key's count as last emitted (the greatest batch that touched it)."""
-    parts = spark.read.parquet(out_path)
-    latest = F.max(F.struct(F.col(BATCH), F.col("n_posts"))).alias("__l")
-    return (parts.groupBy("first_level_label", "second_level_label", "day").agg(latest)
-            .select("first_level_label", "second_level_label", "day",
-                    F.col("__l.n_posts").cast("long").alias("n_posts")))
+    """Each key's count over all batches."""
+    return (spark.read.parquet(out_path).groupBy("first_level_label", "second_level_label", "day")
+            .agg(F.sum("n_posts").cast("long").alias("n_posts")))
 
 
 # ---- fetched pages -> classified articles ------------------------------------------------------
@@ -169,7 +168,7 @@ def article_topics_stream(pages: DataFrame, fitted: FittedClassifier, out_path:
         latest = merge_latest(None, page_articles(df, wanted_class,
                                                   ["url", "page_id", "fetched_at"]))
         scored = fitted.transform(latest, text_col="value").drop("value")
-        _write_batch(scored, out_path, batch_id)
+        _write_batch(scored, out_path, _batch_key(df, batch_id))
 
     return _start(pages, checkpoint, available_now, "article_topics").foreachBatch(batch).start()
 
