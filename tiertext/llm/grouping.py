@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiertext.llm.common import stored
 
+MORE_PIVOTS = 64
+
 
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): one row (id, component) for each linked id.
@@ -34,36 +37,61 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (bucket, id) of buckets with more than one member, stored."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return stored(members.join(shared, "bucket").select("bucket", "id"), "shared-buckets")
+
+
 def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of similar items: (id, component) for each item that is like another one.
 
     ``members`` has a row (bucket, id) for every bucket that an item is in; only
     items that share a bucket can be similar.  ``similar`` takes pairs (a, b) and
-    returns those that are.  The first round compares the members of a bucket
-    with one of them, its pivot, which is enough for a bucket full of copies.  A
-    bucket whose members are in several groups goes on with sixteen times as
-    many pivots, each compared with the members of other groups only, until
-    every member has been a pivot or one group holds them all.
+    returns those that are.  First the members of a bucket are compared with one
+    of them, its pivot, which is enough for a bucket full of copies.  Buckets that
+    still hold several groups go on with ``MORE_PIVOTS`` pivots.  At last every
+    member outside a bucket's largest group is compared with all members of other
+    groups, so no link between groups is missed.
+
+    Pivots come first in one order of all items, so a group that fills many
+    buckets has the same pivot in most of them.  ``known`` names an item that the
+    member is joined to by links; members that know the same one are in one
+    group.  The full groups are worked out once, from all links.
     """
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket").select("bucket", "id", F.lit(False).alias("used"), F.col("id").alias("component")), "bucket-members")
-    groups, slots = members.select("id", "component").limit(0), 1
-    while not members.isEmpty():
-        chosen = stored(
+    members = members.select("bucket", "id", F.lit(False).alias("used"), F.col("id").alias("known"))
+    links = []
+    for slots in (1, MORE_PIVOTS):
+        pivots = stored(
             members.where("not used").groupBy("bucket", F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots)).alias("slot"))
-            .agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket")).alias("pivot"))
-            .select("bucket", F.col("pivot.id").alias("pivot"), F.col("pivot.component").alias("pivot_component")), "pivots")
-        pairs = (members.join(chosen, "bucket").where("component <> pivot_component")
-                 .select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
-        found = stored(similar(pairs), "similar-pairs")
-        if not found.isEmpty():
-            groups = components(found.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-        pivots = chosen.select("bucket", F.col("pivot").alias("id"), F.lit(True).alias("now"))
-        left = (members.drop("component").join(pivots, ["bucket", "id"], "left").join(groups, "id", "left")
-                .select("bucket", "id", (F.col("used") | F.col("now").isNotNull()).alias("used"),
-                        F.coalesce("component", "id").alias("component")))
-        unsettled = (left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                F.count_if(~F.col("used")).alias("unused"))
-                     .where("low <> high and unused > 0").select("bucket"))
-        members, slots = stored(left.join(unsettled, "bucket"), "bucket-members"), slots * 16
-    return groups
+            .agg(F.min_by(F.struct("id", "known"), F.xxhash64("id")).alias("pivot")).select("bucket", "pivot.id", "pivot.known"), "pivots")
+        links.append(stored(similar(_pairs(members, pivots)), "similar-pairs"))
+        members = stored(_unsettled(members, pivots, links[-1]), "bucket-members")
+    largest = (members.groupBy("bucket", "known").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max_by("known", F.struct("n", "known")).alias("largest")))
+    others = members.where("not used").join(largest, "bucket").where("known <> largest").select("bucket", "id", "known")
+    links.append(stored(similar(_pairs(members, others)), "similar-pairs"))
+    return components(reduce(DataFrame.union, links))
+
+
+def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a member and a pivot of its bucket that are not yet known to be in one group."""
+    pivots = pivots.select("bucket", F.col("id").alias("pivot"), F.col("known").alias("pivot_known"))
+    return (members.join(pivots, "bucket").where("known <> pivot_known")
+            .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+
+
+def _unsettled(members: DataFrame, pivots: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with what they know after new links, without buckets that have nothing left to compare."""
+    names = pivots.select(F.col("id").alias("b"), "known").distinct()
+    heard = (links.union(links.select("b", "a")).join(names, "b")
+             .groupBy(F.col("a").alias("id")).agg(F.min_by("known", F.xxhash64("known")).alias("heard")))
+    now = pivots.select("bucket", "id", F.lit(True).alias("now"))
+    known = F.when(F.xxhash64("heard") < F.xxhash64("known"), F.col("heard")).otherwise(F.col("known"))
+    left = (members.join(now, ["bucket", "id"], "left").join(heard, "id", "left")
+            .select("bucket", "id", (F.col("used") | F.col("now").isNotNull()).alias("used"),
+                    F.when(F.col("heard").isNull(), F.col("known")).otherwise(known).alias("known")))
+    buckets = (left.groupBy("bucket").agg(F.min("known").alias("low"), F.max("known").alias("high"),
+                                          F.count_if(~F.col("used")).alias("unused"))
+               .where("low <> high and unused > 0").select("bucket"))
+    return left.join(buckets, "bucket")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiertext.llm.common import mix, read, stored, text_or_empty, text_slices
-from tiertext.llm.grouping import similar_groups
+from tiertext.llm.grouping import shared_buckets, similar_groups
 from tiertext.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -103,9 +103,16 @@ def similarity(one: pa.Array, other: pa.Array) -> np.ndarray:
     It is the sum over shared shingles i of 1 / sum_j max(v_j / v_i, w_j / w_i).
     Ordered by v / w, the maximum is the first term up to i and the second after it.
     """
-    (t1, c1, n1), (t2, c2, n2) = shingles(one), shingles(other)
-    text, code = np.concatenate([t1, t2]), np.concatenate([c1, c2])
-    v, w = np.concatenate([n1, 0 * n2]), np.concatenate([0 * n1, n2])
+    # A text that is in many pairs is cut into shingles once.
+    coded = pa.concat_arrays([one, other]).dictionary_encode()
+    owner, code, count = shingles(coded.dictionary)
+    starts = np.searchsorted(owner, np.arange(len(coded.dictionary) + 1))
+    which = coded.indices.to_numpy()
+    sizes = np.diff(starts)[which]
+    at = np.arange(sizes.sum()) + np.repeat(starts[which] - np.cumsum(sizes) + sizes, sizes)
+    text, code, count = np.repeat(np.tile(np.arange(len(one)), 2), sizes), code[at], count[at]
+    in_first = np.arange(len(at)) < sizes[:len(one)].sum()
+    v, w = count * in_first, count * ~in_first
     order = np.lexsort((code, text))
     text, code, v, w = text[order], code[order], v[order], w[order]
     first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (code[1:] != code[:-1]))[:len(text)])
@@ -142,14 +149,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     signed = stored(texts.select("doc_id", F.md5("text").alias("content"), bands("text").alias("bands")), "signatures")
     distinct = signed.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    members = distinct.select("id", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = members.join(shared, "bucket").select(F.col("id").alias("doc_id")).distinct()
+    members = shared_buckets(distinct.select("id", F.explode("bands").alias("bucket")))
+    candidates = members.select(F.col("id").alias("doc_id")).distinct()
     compared = stored(texts.join(candidates, "doc_id"), "candidate-texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
         sides = [compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-        return (pairs.join(sides[0], "a").join(sides[1], "b")
+        # Pairs are dealt out by a, which has few pairs each; a pivot b may have very many.
+        return (pairs.join(sides[1], "b").repartition("a").join(sides[0], "a")
                 .where(text_similarity("text_a", "text_b") >= threshold).select("a", "b"))
 
     groups = similar_groups(members, similar)
