@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tiertext.llm import (
     fingerprints, mixing, near_duplicates, packing, passages, pii, quality, toxicity, vectors, warc)
-from tiertext.llm.grouping import components
+from tiertext.llm.grouping import components, similar_groups
 from tiertext.session import work_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -87,6 +87,13 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 140)}
 
 
+def test_groups_lose_no_link_in_a_large_bucket(spark):
+    """One bucket of two chains: only neighbours are similar, so no pivot stands for the rest."""
+    members = spark.range(200).select(F.lit(1).alias("bucket"), "id")
+    got = dict(similar_groups(members, lambda pairs: pairs.where("abs(a - b) = 1 and greatest(a, b) <> 75")).collect())
+    assert got == {i: 0 if i < 75 else 75 for i in range(200)}
+
+
 def test_repeated_passages(spark, copies):
     rows = {(r["doc_id"], r["first_doc_id"]): r for r in passages.repeated_passages(frame(spark, copies)).collect()}
     assert set(rows) == {(20, 3), (21, 4), (22, 4), (22, 21), (23, 5)}
