@@ -14,14 +14,13 @@ the whole texts decides which of the candidates are near duplicates.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiertext.llm.common import mix, read, stored, text_or_empty, text_slices
+from tiertext.llm.common import mix, read, stored, text_bytes, text_or_empty, text_slices
 from tiertext.llm.grouping import shared_buckets, similar_groups
 from tiertext.session import ship_package
 
@@ -29,6 +28,7 @@ SHINGLE_WORDS = 5
 BANDS = 24
 BAND_ROWS = 6
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,9 +37,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A text without words has one empty word.
     """
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
-    coded = words.flatten().dictionary_encode()
-    hashes = pd.util.hash_array(np.asarray(coded.dictionary.to_pylist(), dtype=object), categorize=False)
-    return hashes[coded.indices.to_numpy()], pc.list_value_length(words).to_numpy().astype(np.int64)
+    data, lengths = text_bytes(words.flatten())
+    starts = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(initial=0) + 1, GOLDEN, dtype=np.uint64))
+    terms = BYTE_CODES[data] * powers[np.arange(len(data)) - np.repeat(starts, lengths)]
+    hashes = np.zeros(len(lengths), dtype=np.uint64)
+    filled = lengths > 0
+    if len(data):
+        hashes[filled] = np.add.reduceat(terms, starts[filled])
+    return mix(hashes), pc.list_value_length(words).to_numpy().astype(np.int64)
+
+
+def by_text_and_code(text: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The order that puts equal codes of a text side by side; ``text`` holds small numbers."""
+    bits = np.uint64(int(text.max(initial=0)).bit_length())
+    if not bits:
+        return np.argsort(code)
+    return np.argsort((text.astype(np.uint64) << (np.uint64(64) - bits)) | (code >> bits))
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +70,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         code = mix(code + GOLDEN) + word[i:count + i]
     whole = at[:count] <= padded[text[:count]] - SHINGLE_WORDS
     text, code = text[:count][whole], mix(code[whole])
-    order = np.lexsort((code, text))
+    order = by_text_and_code(text, code)
     text, code = text[order], code[order]
     first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (code[1:] != code[:-1]))[:len(text)])
     return text[first], code[first], np.diff(np.append(first, len(text)))
@@ -113,7 +127,7 @@ def similarity(one: pa.Array, other: pa.Array) -> np.ndarray:
     text, code, count = np.repeat(np.tile(np.arange(len(one)), 2), sizes), code[at], count[at]
     in_first = np.arange(len(at)) < sizes[:len(one)].sum()
     v, w = count * in_first, count * ~in_first
-    order = np.lexsort((code, text))
+    order = by_text_and_code(text, code)
     text, code, v, w = text[order], code[order], v[order], w[order]
     first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (code[1:] != code[:-1]))[:len(text)])
     text, v, w = text[first], np.add.reduceat(v, first), np.add.reduceat(w, first)
