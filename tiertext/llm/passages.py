@@ -27,6 +27,7 @@ from tiertext.session import ship_package
 SEED_WORDS = 6
 WINDOW = 20
 GAP_COST = 0.1
+MATCHES_PER_COPY = 100
 MATCHES = T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("first_at", T.IntegerType())]))
 
 
@@ -172,8 +173,12 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_identit
                .groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"))
                .agg(F.collect_list(F.struct("at", F.col("first.at").alias("first_at"))).alias("matches")))
     matches = stored(matches, "seed-matches")
-    return (matches.join(texts, "doc_id")
-            .join(texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text")), "first_doc_id")
+    # A document whose passages many others repeat is copied for every so many of them, so no task gets them all.
+    copies = matches.groupBy("first_doc_id").agg(F.ceil(F.count("*") / MATCHES_PER_COPY).alias("copies"))
+    first_texts = (texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text")).join(copies, "first_doc_id")
+                   .select("first_doc_id", "first_text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")))
+    return (matches.join(copies, "first_doc_id").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
+            .join(texts, "doc_id").join(first_texts, ["first_doc_id", "copy"])
             .select("doc_id", "first_doc_id", F.explode(find("text", "first_text", "matches")).alias("found"))
             .select("doc_id", "found.start", "found.end", "first_doc_id", "found.first_start", "found.first_end",
                     "found.n_words", "found.identity"))
