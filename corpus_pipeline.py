@@ -15,10 +15,13 @@ from tiertext.session import ship_package
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like the text labelled as good."""
+    """Documents that read like the text labelled as good.
+
+    They are dealt out anew, as later stages would otherwise inherit uneven input files.
+    """
     ship_package(spark)
     trusted = quality.labelled_good(docs, read(spark, sf_dir, "labels"))
-    return quality.classify(docs, trusted).where("keep").select(docs.columns)
+    return quality.classify(docs, trusted).where("keep").select(docs.columns).repartition("doc_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
