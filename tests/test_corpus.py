@@ -47,6 +47,16 @@ def test_records_restore_the_content(spark, scratch_dir):
         assert texts == [p for p in content.split("From:") if p != ""]
 
 
+def test_file_names_with_special_characters(spark, scratch_dir):
+    names = ["comp.lang.c++.txt", "comp.50%off.txt", "comp.two words.txt"]
+    for name in names:
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write("From: " + name)
+    files = {(r["file_id"], r["path"]) for r in cp.scan_files(spark, scratch_dir).collect()}
+    assert {os.path.basename(path) for _, path in files} == set(names)
+    assert {(r["file_id"], r["path"]) for r in cp.scan_records(spark, scratch_dir).collect()} == files
+
+
 def test_labels_from_file_names(spark):
     df = spark.createDataFrame([(1, "/c/r/music/music.guitar.repair.txt"), (2, "/c/r/README"),
                                 (3, "/c/r/x/.keep")], "file_id long, path string")

@@ -44,9 +44,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _local_path(uri: Column | str) -> Column:
-    """A file URI as a plain path: scheme of local files removed, escapes decoded."""
+    """An unescaped file URI as a plain path: scheme of local files removed."""
     col = F.col(uri) if isinstance(uri, str) else uri
-    return F.url_decode(F.regexp_replace(col, "^file:", ""))
+    return F.regexp_replace(col, "^file:", "")
+
+
+def _read_uri() -> Column:
+    """The URI of the file a row was read from, unescaped as in a listing; a plus sign is no space."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def _group_under_root(uri: str, root_uri: str) -> Column:
@@ -62,16 +67,16 @@ def _read_whole(batches):
     import pandas as pd
     from pyarrow import fs as pafs
 
-    from urllib.parse import unquote, urlparse
+    from urllib.parse import quote
 
     local = pafs.LocalFileSystem()
     for pdf in batches:
         contents = []
         for uri in pdf["uri"]:
             if uri.startswith("file:"):
-                filesystem, path = local, unquote(urlparse(uri).path)
+                filesystem, path = local, uri.removeprefix("file:")
             else:
-                filesystem, path = pafs.FileSystem.from_uri(uri)
+                filesystem, path = pafs.FileSystem.from_uri(quote(uri, safe=":/@"))
             with filesystem.open_input_stream(path) as stream:
                 contents.append(stream.read().decode("utf-8", errors="replace"))
         yield pd.DataFrame({"uri": pdf["uri"], "content": contents})
@@ -87,12 +92,10 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     listed paths.  Content is kept as stored (CR and LF kept); the key is a
     hash of the path.
     """
-    listed = list_files(spark, root).withColumn("key", F.url_decode("uri"))
+    listed = list_files(spark, root)
     read = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-            .select(F.url_decode(F.col("_metadata.file_path")).alias("key"),
-                    F.col("value").alias("content")))
-    # The listing and the reader may encode special characters differently.
-    joined = listed.join(read, "key", "left")
+            .select(_read_uri().alias("uri"), F.col("value").alias("content")))
+    joined = listed.join(read, "uri", "left")
     skipped = (joined.where(F.col("content").isNull()).select("uri")
                .mapInPandas(_read_whole, "uri string, content string"))
     contents = joined.where(F.col("content").isNotNull()).select("uri", "content") \
@@ -218,7 +221,7 @@ def scan_records(spark: SparkSession, root: str, delimiter: str = DELIMITER) ->
     ``path`` as ``scan_files`` gives them (hidden files are not read).
     """
     pieces = (spark.read.text(root, lineSep=delimiter, recursiveFileLookup=True)
-              .select(F.col("_metadata.file_path").alias("uri"),
+              .select(_read_uri().alias("uri"),
                       F.col("_metadata.file_block_start").alias("block"),
                       F.col("value").alias("text"))
               .where(F.length("text") > 0)
@@ -232,6 +235,6 @@ def scan_records(spark: SparkSession, root: str, delimiter: str = DELIMITER) ->
     numbered = pieces.join(offsets.select("uri", "block", "offset", "first"), ["uri", "block"])
     return numbered.select(
         F.xxhash64("uri").alias("file_id"),
-        F.expr("url_decode(regexp_replace(uri, '^file:', ''))").alias("path"),
+        _local_path("uri").alias("path"),
         (F.col("offset") + F.col("seq") - F.col("first")).cast("int").alias("record_no"),
         "text")
