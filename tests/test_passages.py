@@ -1,0 +1,33 @@
+"""Repeated passages of two texts; all texts are made up of random words."""
+
+from __future__ import annotations
+
+import random
+
+import pyarrow as pa
+import pytest
+
+from tiertext.llm.passages import passages, seeds
+
+
+def words(n: int, seed: int) -> list[str]:
+    draw = random.Random(seed)
+    return [f"w{draw.randrange(100_000)}" for _ in range(n)]
+
+
+def found(one: list[str], two: list[str]) -> list[tuple[int, float]]:
+    """Words and identity of the passages, in the order of the text."""
+    text, first_text = " ".join(one), " ".join(two)
+    first = {}
+    for _, at, code in zip(*(a.tolist() for a in seeds(pa.array([first_text]))), strict=True):
+        first.setdefault(code, at)
+    matches = [{"at": at, "first_at": first[code]}
+               for _, at, code in zip(*(a.tolist() for a in seeds(pa.array([text]))), strict=True) if code in first]
+    rows = sorted(passages(text, first_text, matches, 50, 0.8), key=lambda p: p["start"])
+    return [(p["n_words"], p["identity"]) for p in rows]
+
+
+@pytest.mark.parametrize(("size", "between"), [(60, 60), (60, 80), (300, 250), (300, 500)])
+def test_passages_with_other_words_between_them_are_both_found(size, between):
+    a, b = words(size, 1), words(size, 2)
+    assert found(a + words(between, 3) + b, a + words(between, 4) + b) == [(size, 1.0), (size, 1.0)]

@@ -5,7 +5,7 @@ A seed's occurrences are matched with its first one, in the document with the
 smallest id, so a passage in thousands of documents gives one match for each.
 The matches of two documents are chained in order, at a cost for gaps, with a
 Fenwick tree.  Each chain is then aligned with the words of both texts, which
-finds passages whose copies were edited.
+finds passages whose copies were edited, and parted where the texts are unlike.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ SEED_WORDS = 6
 WINDOW = 20
 GAP_COST = 0.1
 MATCHES_PER_COPY = 100
+SKIP = 3
+# Words passed over in both texts, fewest first.
+JUMPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1) if i or j), key=lambda jump: (sum(jump), abs(jump[0] - jump[1])))
 MATCHES = T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("first_at", T.IntegerType())]))
 
 
@@ -101,33 +104,89 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return found
 
 
-def _reach(one: list[str], two: list[str], x: int, y: int, step: int) -> tuple[int, int]:
-    """Words beyond (x, y) that are alike in both texts, and how many are equal; single words may differ."""
-    length = equal = i = 0
+def _beyond(one: list[str], two: list[str], x: int, y: int, step: int) -> list[tuple[int, int, int]]:
+    """Runs of equal words from (x, y) on, or before it, as (x, y, words).
+
+    Up to SKIP words may be changed, inserted or missing between two runs, if the
+    words after them are alike again.
+    """
+    def alike(a: int, b: int) -> bool:
+        places = [(a + i * step, b + i * step) for i in range(4)]
+        inside = [one[a] == two[b] for a, b in places if 0 <= a < len(one) and 0 <= b < len(two)]
+        return len(inside) > 1 and inside[0] and sum(inside) >= min(3, len(inside))
+
+    runs = []
     while True:
-        a, b = x + i * step, y + i * step
-        if not (0 <= a < len(one) and 0 <= b < len(two)):
-            return length, equal
-        if one[a] == two[b]:
-            length, equal = i + 1, equal + 1
-        elif i - length >= 1 or one[a + step:a + 4 * step:step] != two[b + step:b + 4 * step:step]:
-            return length, equal
-        i += 1
-
-
-def align(one: list[str], two: list[str], chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
-    """Start and end of a chain's passage in both texts, in words, and the share of equal words."""
-    (x, y), equal = chain[0], 0
-    left, same = _reach(one, two, x - 1, y - 1, -1)
-    start, other_start, equal = x - left, y - left, same
+        size = 0
+        while 0 <= x < len(one) and 0 <= y < len(two) and one[x] == two[y]:
+            x, y, size = x + step, y + step, size + 1
+        if size:
+            runs.append((x - size, y - size, size) if step > 0 else (x + 1, y + 1, size))
+        jump = next(((i, j) for i, j in JUMPS if alike(x + i * step, y + j * step)), None)
+        if jump is None:
+            return runs if step > 0 else runs[::-1]
+        x, y = x + jump[0] * step, y + jump[1] * step
+
+
+def align(one: list[str], two: list[str], chain: list[tuple[int, int]], least_words: int) -> list[list[tuple[int, int, int]]]:
+    """Runs of equal words, as (x, y, words), along a chain and beyond its ends.
+
+    The chain is parted where as many words as a passage has are unlike.
+    """
+    x, y = chain[0]
+    parts = [_beyond(one, two, x - 1, y - 1, -1)]
     for next_x, next_y in chain:
-        if next_x > x and next_y > y:
-            a, b = one[x:next_x], two[y:next_y]
-            equal += len(a) if a == b else sum(m.size for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
-            x, y = next_x, next_y
-    right, same = _reach(one, two, x, y, 1)
-    end, other_end = x + right, y + right
-    return start, end, other_start, other_end, (equal + same) / max(end - start, other_end - other_start, 1)
+        if next_x <= x or next_y <= y:
+            continue
+        a, b = one[x:next_x], two[y:next_y]
+        blocks = [(0, 0, len(a))] if a == b else [
+            m for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if m[2]]
+        if max(len(a), len(b)) - sum(m[2] for m in blocks) >= least_words:
+            parts[-1] += _beyond(one, two, x, y, 1)
+            parts.append(_beyond(one, two, next_x - 1, next_y - 1, -1))
+        else:
+            parts[-1] += [(x + i, y + j, size) for i, j, size in blocks]
+        x, y = next_x, next_y
+    parts[-1] += _beyond(one, two, x, y, 1)
+    return [part for part in parts if part]
+
+
+def alike_stretches(runs: list[tuple[int, int, int]], least_words: int, least_identity: float) -> list[tuple[int, int, int, int, float]]:
+    """Start and end in both texts, and share of equal words, of the passages among the runs.
+
+    The longest stretch that is alike enough comes first, without ends that are
+    more unlike than alike; then what is left on both sides of it is searched.
+    """
+    x, y, size = np.array(runs, dtype=np.int64).T
+    equal = np.append(0, np.cumsum(size))
+    found, open_ranges = [], [(0, len(runs))]
+    while open_ranges:
+        low, high = open_ranges.pop()
+        best = (0, low, low)
+        for i in range(low, high):
+            if x[high - 1] + size[high - 1] - x[i] <= max(best[0], least_words - 1):
+                break
+            words = x[i:high] + size[i:high] - x[i]
+            longest = np.maximum(words, y[i:high] + size[i:high] - y[i])
+            enough = np.flatnonzero(equal[i + 1:high + 1] - equal[i] >= least_identity * longest)
+            if len(enough) and words[enough[-1]] > best[0]:
+                best = (words[enough[-1]], i, i + enough[-1] + 1)
+        if best[0] < least_words:
+            continue
+        _, i, j = best
+        # Each run counts for its words, each gap before a run against them.
+        gaps = np.maximum(x[i + 1:j] - x[i:j - 1] - size[i:j - 1], y[i + 1:j] - y[i:j - 1] - size[i:j - 1])
+        before = equal[i:j] - equal[i] - np.append(0, np.cumsum(gaps))
+        lowest = np.minimum.accumulate(before)
+        last = int(np.argmax(before + size[i:j] - lowest))
+        first = int(np.argmin(before[:last + 1]))
+        i, j = i + first, i + last + 1
+        start, end, other_start, other_end = (int(n) for n in (x[i], x[j - 1] + size[j - 1], y[i], y[j - 1] + size[j - 1]))
+        identity = float(equal[j] - equal[i]) / max(end - start, other_end - other_start)
+        if end - start >= least_words and identity >= least_identity:
+            found.append((start, end, other_start, other_end, identity))
+        open_ranges += [(low, i), (j, high)]
+    return found
 
 
 PASSAGES = T.ArrayType(T.StructType([
@@ -138,18 +197,21 @@ PASSAGES = T.ArrayType(T.StructType([
 
 def passages(text: str, first_text: str, matches: list[dict], least_words: int, least_identity: float) -> list[dict]:
     """Repeated passages of two texts, with their places in code points."""
-    sides = [list(re.finditer(r"\S+", t)) for t in (text, first_text)]
-    one, two = ([m[0].lower() for m in side] for side in sides)
+    one, two = text.lower().split(), first_text.lower().split()
     found = []
     for chain in chains([(m["at"], m["first_at"]) for m in matches]):
-        if any(p["from"] <= chain[0][0] < p["to"] for p in found):
-            continue
-        start, end, other_start, other_end, identity = align(one, two, chain)
-        if end - start >= least_words and identity >= least_identity:
-            found.append({"from": start, "to": end, "start": sides[0][start].start(), "end": sides[0][end - 1].end(),
-                          "first_start": sides[1][other_start].start(), "first_end": sides[1][other_end - 1].end(),
-                          "n_words": end - start, "identity": identity})
-    return found
+        chain = [m for m in chain if not any(start <= m[0] < end for start, end, *_ in found)]
+        for runs in align(one, two, chain, least_words) if chain else ():
+            for passage in alike_stretches(runs, least_words, least_identity):
+                known = sum(max(0, min(passage[1], end) - max(passage[0], start)) for start, end, *_ in found)
+                if 2 * known <= passage[1] - passage[0]:
+                    found.append(passage)
+    if not found:
+        return []
+    at, first_at = ([m.span() for m in re.finditer(r"\S+", t)] for t in (text, first_text))
+    return [{"start": at[start][0], "end": at[end - 1][1],
+             "first_start": first_at[other_start][0], "first_end": first_at[other_end - 1][1],
+             "n_words": end - start, "identity": identity} for start, end, other_start, other_end, identity in found]
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50, least_identity: float = 0.8) -> DataFrame:
@@ -163,7 +225,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_identit
     def find(text: pa.Array, first_text: pa.Array, matches: pa.Array) -> pa.Array:
         rows = (passages(a.as_py(), b.as_py(), m.as_py(), least_words, least_identity)
                 for a, b, m in zip(text, first_text, matches, strict=True))
-        return pa.array(([{k: p[k] for k in PASSAGES.elementType.names} for p in row] for row in rows), to_arrow_type(PASSAGES))
+        return pa.array(rows, to_arrow_type(PASSAGES))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     seeded = texts.mapInArrow(_seed_rows, "doc_id long, at int, seed long")
