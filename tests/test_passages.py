@@ -31,3 +31,23 @@ def found(one: list[str], two: list[str]) -> list[tuple[int, float]]:
 def test_passages_with_other_words_between_them_are_both_found(size, between):
     a, b = words(size, 1), words(size, 2)
     assert found(a + words(between, 3) + b, a + words(between, 4) + b) == [(size, 1.0), (size, 1.0)]
+
+
+def test_short_runs_with_few_other_words_between_them_are_one_passage():
+    a, b = words(30, 1), words(30, 2)
+    assert found(a + words(10, 3) + b, a + words(10, 4) + b) == [(70, 60 / 70)]
+
+
+def test_passages_with_every_tenth_word_changed_are_found():
+    for seed in range(100):
+        a = words(60, seed)
+        b = [w if (i + seed) % 10 else f"x{i}" for i, w in enumerate(a)]
+        (n_words, identity), = found(words(40, 200) + b + words(40, 201), words(30, 202) + a + words(50, 203))
+        # Up to two words beyond a changed one, at an end, could be alike by chance.
+        assert n_words >= 57 and identity >= 0.89
+
+
+def test_a_word_inserted_near_the_end_does_not_cut_a_passage_short():
+    a = words(52, 1)
+    one = words(20, 2) + a[:4] + ["more"] + a[4:48] + a[49:] + words(20, 3)
+    assert found(one, words(30, 4) + a + words(30, 5)) == [(52, 51 / 52)]

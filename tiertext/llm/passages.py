@@ -25,7 +25,7 @@ from tiertext.llm.near_duplicates import GOLDEN, word_hashes
 from tiertext.session import ship_package
 
 SEED_WORDS = 6
-WINDOW = 20
+WINDOW = 4
 GAP_COST = 0.1
 MATCHES_PER_COPY = 100
 SKIP = 3
