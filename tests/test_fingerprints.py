@@ -1,0 +1,17 @@
+"""Fingerprints of documents; all texts are made up."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tiertext.llm.fingerprints import signatures
+
+
+def test_content_words_far_from_an_anchor_count(spark):
+    menu = "soup of day " + " ".join(f"dish{i}" for i in range(30))
+    texts = [menu, menu.replace("dish20", "other"), "to the and", "to the of", ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    marks = [set(r[0]) for r in rows.orderBy("id").select(signatures(F.col("text"))).collect()]
+    assert len(marks[0]) == 12
+    assert len(marks[0] - marks[1]) == 1
+    assert marks[2] != marks[3] and len(marks[4]) == 1

@@ -1,8 +1,8 @@
 """Document fingerprints from spot signatures, in built-in functions only.
 
 Common words are anchors that stand all over a text.  Each anchor with the chain
-of content words that follows it, up to the next anchor, is a signature; their
-set is the fingerprint.  Markup, boilerplate lists and small edits change few
+of content words that follows it is a signature, and so is each further chain up
+to the next anchor; their set is the fingerprint.  Markup, boilerplate lists and small edits change few
 signatures, so the Jaccard likeness of two sets tells how much text two
 documents share.
 """
@@ -26,12 +26,15 @@ CHAIN = 3
 def signatures(text: Column) -> Column:
     """Sorted distinct hashes of a text's spot signatures.
 
-    Case and punctuation don't count.  A text without anchors is read as chains
-    of three words, a text without words has the one signature of the empty chain.
+    Case and punctuation don't count.  Every content word is in a signature.  A
+    text of anchors only is read as chains of three words, a text without words
+    has the one signature of the empty chain.
     """
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    anchor = f"(?<![^ ])(?:{'|'.join(ANCHORS)})(?![^ ])"
-    spots = F.regexp_extract_all(words, F.lit(f"{anchor}(?: (?!{anchor})[^ ]+){{1,{CHAIN}}}"), F.lit(0))
+    anchor = f"(?:{'|'.join(ANCHORS)})(?![^ ])"
+    content = f"(?!{anchor})[^ ]+"
+    spots = F.regexp_extract_all(words, F.lit(
+        f"(?<![^ ])(?:{anchor}(?: {content}){{1,{CHAIN}}}|{content}(?: {content}){{0,{CHAIN - 1}}})"), F.lit(0))
     chains = F.regexp_extract_all(words, F.lit("[^ ]+(?: [^ ]+){0,2}"), F.lit(0))
     found = F.when(F.size(spots) > 0, spots).when(F.size(chains) > 0, chains).otherwise(F.array(F.lit("")))
     return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
