@@ -9,10 +9,12 @@ documents share.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiertext.llm.common import read, text_or_empty
+from tiertext.llm.common import read, stored, text_or_empty
 
 # The most common function words of English, German, French and Spanish.
 ANCHORS = (
@@ -51,6 +53,52 @@ def digest(signature_set: Column) -> Column:
     return F.sha2(F.array_join(signature_set.cast("array<string>"), ","), 256)
 
 
+def similar_documents(documents: DataFrame, least: float = 0.8) -> DataFrame:
+    """Pairs of documents anywhere in the table whose signature sets have a likeness of ``least`` or more.
+
+    One row for each: doc_id, other_id (the smaller one) and likeness.  Documents with
+    equal sets are paired with the first of them only, which stands for all of them in
+    the other pairs.
+
+    Sets that are alike enough have similar sizes, and share one of their rarest
+    signatures: of n, all but ``least * n`` and one more.  So sets are dealt out by
+    size, joined on these signatures, and compared as a whole.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must be between 0 and 1")
+    sets = stored(documents.select("doc_id", signatures(text_or_empty()).alias("marks"))
+                  .withColumn("code", digest(F.col("marks"))), "signature-sets")
+    firsts = sets.groupBy("code").agg(F.min("doc_id").alias("first_id"))
+    copies = (sets.select("doc_id", "code").join(firsts, "code").where("doc_id > first_id")
+              .select("doc_id", F.col("first_id").alias("other_id"), F.lit(1.0).alias("likeness")))
+    distinct = sets.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "marks")
+
+    marks = distinct.select("doc_id", F.explode("marks").alias("mark"))
+    by_rarity = (marks.join(marks.groupBy("mark").agg(F.count("*").alias("n")), "mark")
+                 .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "mark"))).alias("marks"))
+                 .withColumn("size", F.size("marks")))
+    # The small margins keep pairs that rounding would put just outside a bound; the comparison decides.
+    kept = F.col("size") - F.ceil(F.col("size") * least - 1e-6).cast("int") + 1
+    rare = stored(by_rarity.select("doc_id", "size", F.explode(F.slice("marks", F.lit(1), kept)).alias("mark"))
+                  .select("doc_id", "size", "mark.mark"), "rare-signatures")
+
+    def part(size: Column) -> Column:
+        return F.floor(F.log(size) / -math.log(least))
+
+    size = F.col("size")
+    small = rare.select(F.col("doc_id").alias("a"), size.alias("size_a"), "mark",
+                        F.explode(F.sequence(part(size), part(size / least + 1e-6))).alias("part"))
+    large = rare.select(F.col("doc_id").alias("b"), size.alias("size_b"), "mark", part(size).alias("part"))
+    pairs = (small.join(large, ["mark", "part"])
+             .where((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))))
+             .where(F.col("size_a") >= F.col("size_b") * least - 1e-6).select("a", "b").distinct())
+    for side in "ab":
+        pairs = pairs.join(distinct.select(F.col("doc_id").alias(side), F.col("marks").alias(f"marks_{side}")), side)
+    alike = (pairs.select(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("other_id"),
+                          likeness(F.col("marks_a"), F.col("marks_b")).alias("likeness")).where(F.col("likeness") >= least))
+    return copies.unionByName(alike)
+
+
 def with_next(documents: DataFrame, columns: list[str], derived: dict[str, Column]) -> DataFrame:
     """Add ``next``, a struct of ``columns`` and ``derived`` of the document with the next lower doc_id.
 
