@@ -1,0 +1,27 @@
+"""Disguised personal data; all numbers and addresses are made up."""
+
+from __future__ import annotations
+
+import pytest
+
+from tiertext.llm.pii import find_all
+
+
+@pytest.mark.parametrize(("kind", "number"), [
+    ("phone", "+1 438 five five five 5817"),
+    ("phone", "+one 438 555 58 one seven"),
+    ("phone", "plus 1 438 555 5817"),
+    ("phone", "plus one four three eight five five five five eight one seven"),
+    ("ip", "one nine two dot one six eight dot zero dot one"),
+    ("ip", "192 dot 168 dot zero dot seven"),
+    ("ip", "one zero [dot] zero [dot] zero [dot] eight"),
+    ("ip", "192.168.zero.one"),
+])
+def test_numbers_of_words_and_figures(kind, number):
+    text = f"Reach it under {number}, or later."
+    start = text.index(number)
+    assert find_all(text) == [{"kind": kind, "start": start, "end": start + len(number), "disguised": True}]
+
+
+def test_prose_with_spelled_digits_holds_no_personal_data():
+    assert not find_all("One of 20 people took two plus 3 apples. Seven dot matrix printers, nine to five, 1999 one two.")

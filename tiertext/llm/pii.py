@@ -10,6 +10,7 @@ from, so what is found there is reported at its place in the source text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,10 +37,13 @@ DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 SUSPECT = re.compile("[" + "".join(map(chr, LOOK_ALIKES)) + "]")
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
 DISGUISE = re.compile(
-    rf"(?P<digits>\b{_DIGIT}(?:[\s,-]+{_DIGIT}){{6,}}\b)"
+    rf"(?P<digits>(?<![^\W0-9]){_DIGIT}(?:[\s,-]+{_DIGIT})*(?![^\W0-9])(?:(?<=plus)\s+(?=[0-9]))?)"
     r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+\s*(?:[\[({<]\s*dot|dot\s)))"
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))", re.IGNORECASE)
 WORDS = re.compile(_DIGIT, re.IGNORECASE)
+# What stands before or after spelled digits that are part of a number.
+BEFORE = re.compile(r"(?:[0-9+][\s().,-]{0,3}|\w\.|\bdot\s*[\])}>]?\s*|[\[({<]\s*\.\s*[\])}>]\s*)\Z", re.IGNORECASE)
+AFTER = re.compile(rf"[\s().,-]{{0,3}}[0-9]|\.{_DIGIT}|\s*[\[({{<]?\s*dot\b|\s*[\[({{<]\s*\.", re.IGNORECASE)
 
 
 def _digits(text: str) -> list[int]:
@@ -60,6 +64,14 @@ def find(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def disguises(text: str) -> Iterator[re.Match]:
+    """Disguised signs, and spelled digits that are many or stand next to figures, a plus sign or a dot."""
+    for match in DISGUISE.finditer(text):
+        if (not match["digits"] or BEFORE.search(text[max(match.start() - 10, 0):match.start()]) or AFTER.match(text, match.end())
+                or len(WORDS.findall(match[0])) >= 7):
+            yield match
+
+
 def reveal(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and where each of its characters starts and ends in the source."""
     plain = text.translate(LOOK_ALIKES)
@@ -70,7 +82,7 @@ def reveal(text: str) -> tuple[str, list[int], list[int]]:
         starts.extend(range(done, end))
         ends.extend(range(done + 1, end + 1))
 
-    for match in DISGUISE.finditer(plain):
+    for match in disguises(plain):
         copy(match.start())
         if match["digits"]:
             signs = [(DIGITS[m[0].lower()], match.start() + m.start(), match.start() + m.end()) for m in WORDS.finditer(match[0])]
@@ -88,7 +100,7 @@ def reveal(text: str) -> tuple[str, list[int], list[int]]:
 def find_all(text: str) -> list[dict]:
     """Plain and disguised personal data, by kind and start; plain finds are never displaced."""
     spans = [(*s, False) for s in find(text)]
-    if SUSPECT.search(text) or DISGUISE.search(text):
+    if SUSPECT.search(text) or any(disguises(text)):
         revealed, starts, ends = reveal(text)
         plain = list(spans)
         for kind, start, end in find(revealed):
