@@ -1,0 +1,26 @@
+"""The quality filter on made-up texts."""
+
+from __future__ import annotations
+
+import random
+
+from tiertext.llm.quality import classify
+
+WORDS = "the house stands near a river and people walk along its green banks every morning before work".split()
+
+
+def sentence(seed: int) -> str:
+    draw = random.Random(seed)
+    return " ".join(draw.choice(WORDS) for _ in range(40))
+
+
+def test_one_trusted_text_of_a_language_does_not_bound_it(spark):
+    trusted = [(sentence(i), "en") for i in range(60)]
+    for i in range(4):  # one text alone, on either side of any split
+        trusted.append((sentence(100 + i), f"l{i}"))
+    documents = [(sentence(200 + i), f"l{i % 4}") for i in range(40)] + [("%$ x9#Q|" * 30, "l0"), ("", "en")]
+    columns = "text string, lang string"
+    rows = classify(spark.createDataFrame(documents, columns), spark.createDataFrame(trusted, columns)).collect()
+    kept = {r.text: r.keep for r in rows}
+    assert all(kept[text] for text, _ in documents[:40])
+    assert not kept[documents[40][0]] and not kept[""]
