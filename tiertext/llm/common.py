@@ -7,13 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiertext.session import work_path
 from tiertext.sources.tables import table_path
 
 SLICE_BYTES = 1 << 22
+MOST_HOT_KEYS = 1000
+LARGEST_COMPONENT = 4096
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +34,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str, size: str, n_rows: int) -> DataFrame:
+    """Join each row to the one row of ``totals`` with its key, null being a key too.
+
+    ``size`` names the number of rows with a key.  A key that more than one row in
+    ``MOST_HOT_KEYS`` has is hot.  There are fewer hot keys than that, so they are
+    broadcast and their rows stay where they are; only the others are shuffled.
+    """
+    totals = totals.withColumnRenamed(key, "_key")
+    same, hot = F.col(key).eqNullSafe(F.col("_key")), F.col(size) > n_rows / MOST_HOT_KEYS
+    few = F.broadcast(totals.where(hot))
+    rest = rows.join(few.select("_key"), same, "left_anti")
+    return rows.join(few, same).union(rest.join(totals.where(~hot), same)).drop("_key")
+
+
 def text_or_empty(column: str = "text"):
     """The text column as a string, with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -61,3 +77,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def finite(column: str) -> Column:
+    """Whether an array is there and all its numbers are too, and are finite."""
+    return F.col(column).isNotNull() & F.forall(column, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+
+
+def whole_rows(vectors: pa.Array, width: int, scale: int) -> np.ndarray:
+    """Vectors as rows of whole numbers, floor(scale * x), filled up with zeros to ``width``.
+
+    Components beyond ``LARGEST_COMPONENT`` raise an error: sums of their squares
+    would not be exact in floating point.
+    """
+    sizes = np.diff(vectors.offsets.to_numpy())
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    if len(values) and np.abs(values).max() > LARGEST_COMPONENT:
+        raise ValueError(f"a component is beyond {LARGEST_COMPONENT}")
+    rows = np.zeros((len(vectors), width), dtype=np.int64)
+    at = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rows[np.repeat(np.arange(len(sizes)), sizes), at] = np.floor(scale * values).astype(np.int64)
+    return rows
