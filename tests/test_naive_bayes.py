@@ -97,3 +97,37 @@ def test_documents_without_known_terms_score_their_priors(spark):
     assert [r["predicted_child"] for r in out] == [leaf.labels[best]] * 3
     probs = np.exp(leaf.log_prior) / np.exp(leaf.log_prior).sum()
     assert [r["probability"] for r in out] == pytest.approx([probs[best]] * 3)
+
+
+def test_model_in_tiny_blocks_predicts_the_same(spark, small_dir, monkeypatch):
+    """A model larger than a block is scored block by block, with equal predictions and scores."""
+    from tiertext.plans import posts as pp
+
+    rows = pp.load_posts(spark, small_dir).select(*pp.POST_KEYS, "text").limit(60).persist()
+
+    def results():
+        out = []
+        for fitted in (pp.flat_classifier(spark, small_dir), pp.hierarchical_classifier(spark, small_dir)):
+            out.append({tuple(r[:4]): tuple(r[4:]) for r in fitted.transform(rows).drop("text").collect()})
+            out.append(fitted.model.n_blocks)
+        scores = pp.flat_classifier(spark, small_dir).class_scores(rows).drop("text").collect()
+        return out, {tuple(r[:7]): tuple(r[7:]) for r in scores}
+
+    (flat, one, two_level, _), scores = results()
+    monkeypatch.setattr(nb, "MAX_BLOCK_CELLS", 20_000)
+    (flat_blocks, many, two_level_blocks, _), scores_blocks = results()
+    assert one == 1 and many > 2
+    for whole, blocks in ((flat, flat_blocks), (two_level, two_level_blocks), (scores, scores_blocks)):
+        assert whole.keys() == blocks.keys() and len(whole) > 0
+        for key, values in whole.items():
+            for a, b in zip(values, blocks[key], strict=True):
+                assert a == (pytest.approx(b, rel=1e-9) if isinstance(b, float) else b), key
+
+
+def test_confusion_grid_in_lists(spark, monkeypatch):
+    from tiertext.operators import metrics as mx
+
+    pairs = spark.createDataFrame([("a", "b"), ("a", "a"), ("c", "d"), ("e", "a")], "actual string, predicted string")
+    whole = sorted(mx.confusion_matrix(pairs).collect())
+    monkeypatch.setattr(mx, "LABELS_PER_LIST", 2)
+    assert sorted(mx.confusion_matrix(pairs).collect()) == whole and len(whole) == 25

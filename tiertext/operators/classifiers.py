@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiertext.operators import naive_bayes as nb
-from tiertext.operators.features import LEAF, ROOT
+from tiertext.operators.features import CHILD, LEAF, ROOT
 from tiertext.operators.normalize import with_term_bag, with_terms
-from tiertext.operators.scoring import Scorer
+from tiertext.operators.scoring import Scorer, class_scores, predict_in_blocks
 
 TERMS = "__terms"
 BAG = "__bag"
@@ -89,7 +89,7 @@ class FittedClassifier:
 
     def scorer(self, spark: SparkSession) -> Scorer:
         if self._scorer is None:
-            self._scorer = Scorer(spark, self.model)
+            self._scorer = Scorer(spark, self.model.scopes)
         return self._scorer
 
     def with_terms(self, df: DataFrame, text_col: str | None = None) -> DataFrame:
@@ -100,38 +100,40 @@ class FittedClassifier:
         ``predicted_child``, ``predicted_index`` and ``probability``, the
         hierarchical one ``predicted_parent``, ``parent_probability``,
         ``predicted_child`` and ``child_probability``."""
-        scorer = self.scorer(df.sparkSession)
         staged = self.with_terms(df, text_col)
         if self.design == "flat":
-            pred = scorer.flat(TERMS, f"{LEAF}:")
             cols = ["predicted_parent", "predicted_child", "predicted_index", "probability"]
         else:
-            pred = scorer.hierarchical(TERMS, f"{ROOT}:")
             cols = ["predicted_parent", "parent_probability", "predicted_child",
                     "child_probability"]
-        out = staged.withColumn("__pred", pred).drop(TERMS)
-        return out.select(*[c for c in out.columns if c != "__pred"],
+        if self.model.n_blocks > 1:
+            out = self._predict_in_blocks(staged)
+        else:
+            scorer = self.scorer(df.sparkSession)
+            out = staged.withColumn("__pred", scorer.flat(TERMS, f"{LEAF}:") if self.design == "flat"
+                                    else scorer.hierarchical(TERMS, f"{ROOT}:"))
+        return out.select(*[c for c in out.columns if c not in ("__pred", TERMS)],
                           *[F.col(f"__pred.{c}").alias(c) for c in cols])
 
+    def _predict_in_blocks(self, staged: DataFrame) -> DataFrame:
+        """Predictions of a model that is too large to be broadcast at once."""
+        if self.design == "flat":
+            return predict_in_blocks(staged, self.model, TERMS, F.lit(f"{LEAF}:"))
+        routed = (predict_in_blocks(staged, self.model, TERMS, F.lit(f"{ROOT}:"))
+                  .withColumnRenamed("__pred", "__root"))
+        out = predict_in_blocks(routed, self.model, TERMS,
+                                F.concat(F.lit(f"{CHILD}:"), F.col("__root.predicted_child")))
+        return out.withColumn("__pred", F.struct(
+            F.col("__root.predicted_child").alias("predicted_parent"),
+            F.col("__root.probability").alias("parent_probability"),
+            F.col("__pred.predicted_child").alias("predicted_child"),
+            F.col("__pred.probability").alias("child_probability"))).drop("__root")
+
     def class_scores(self, df: DataFrame, text_col: str | None = None) -> DataFrame:
         """One row per (input row, class) of the flat model with raw score and probability."""
-        spark = df.sparkSession
-        scorer = self.scorer(spark)
-        staged = self.with_terms(df, text_col)
-        scored = staged.withColumn("__s", scorer.scores(TERMS, f"{LEAF}:")).drop(TERMS)
-        keep = [c for c in scored.columns if c != "__s"]
-        # The outer generator keeps Spark from evaluating the scorer twice.
-        exploded = scored.select(
-            *keep, F.posexplode_outer(F.arrays_zip(F.col("__s.raw").alias("raw"),
-                                                   F.col("__s.probability").alias("probability")))
-            .alias("label_index", "__v")).where(F.col("__v").isNotNull())
-        classes = (self.model.classes_df(spark).where(F.col("scope") == f"{LEAF}:")
-                   .select(F.col("label_index").alias("__idx"),
-                           F.col("label_parent").alias("parent_label"),
+        scored = class_scores(self.with_terms(df, text_col), self.model, TERMS, f"{LEAF}:").drop(TERMS)
+        classes = (self.model.classes.where(F.col("scope") == f"{LEAF}:")
+                   .select("label_index", F.col("label_parent").alias("parent_label"),
                            F.col("label").alias("child_label")))
-        # One row per class of the flat model; its size was checked at fit time.
-        joined = exploded.join(F.broadcast(classes), exploded["label_index"] == classes["__idx"])
-        return joined.select(*keep, "parent_label", "child_label",
-                             F.col("label_index").cast("int").alias("label_index"),
-                             F.col("__v.raw").alias("raw"),
-                             F.col("__v.probability").alias("probability"))
+        return scored.join(classes, "label_index").select(
+            *df.columns, "parent_label", "child_label", "label_index", "raw", "probability")

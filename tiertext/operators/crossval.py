@@ -3,25 +3,24 @@
 Vocabulary and IDF of each scope are fitted on all of its rows before the
 folds are cut (they are the refit model's features), so the fold models
 differ only in their class counts and term sums.  Those are aggregated once
-per (scope, fold, class, term) over the vocabulary; the model for held-out
-fold f is the sum over the other folds, computed on the small aggregated
-table.  Every row is then scored by the model of its own (scope, fold) in a
-single scoring pass, and weighted F1 per (scope, fold) is one grouped
+per (scope, class, term) with one sum for each fold; the model for held-out
+fold f has the sums of the other folds.  All fold models are scopes of one
+stored model, and every row is scored by that of its own (scope, fold) in a
+single scoring pass.  Weighted F1 per (scope, fold) is one grouped
 aggregation.  With one parameter point the refit on all rows is the plain
 fit, which the caller keeps.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiertext.operators import metrics as mx
 from tiertext.operators.features import explode_bag
-from tiertext.operators.naive_bayes import MAX_MODEL_CELLS, NaiveBayesModel, ScopeModel
-from tiertext.operators.scoring import Scorer, score_by_scope
+from tiertext.operators.naive_bayes import VOCAB_SCHEMA, NaiveBayesModel, model_from_weights
+from tiertext.operators.scoring import predict_by_scope
+from tiertext.session import stored
 
 FOLDS = 5
 
@@ -31,97 +30,56 @@ def terms_of_bag(bag: Column) -> Column:
     return F.flatten(F.transform(bag, lambda x: F.array_repeat(x["term"], x["tf"].cast("int"))))
 
 
-def _label_key(parent, label):
-    return ("" if parent is None else parent, "" if label is None else label)
+def _other_folds(rows: DataFrame, keys: list[str], value: Column, n_folds: int, name: str
+                 ) -> DataFrame:
+    """Per key and held-out fold, the sum of ``value`` over the other folds, where there is any."""
+    sums = [F.sum(F.when(F.col("fold") != f, value)) for f in range(n_folds)]
+    return (rows.groupBy(*keys).agg(F.array(*sums).alias("sums"))
+            .select(*keys, F.posexplode("sums").alias("fold", name)).where(F.col(name).isNotNull())
+            .withColumn("scope", fold_scope()).drop("fold"))
 
 
-def fold_models(stats: pd.DataFrame, counts: pd.DataFrame, model: NaiveBayesModel,
-                n_folds: int) -> dict[str, ScopeModel]:
-    """Held-out-fold models of every scope from per-fold class counts and term weights.
+def fold_scope() -> Column:
+    """The scope key of a row's held-out fold."""
+    return F.concat_ws("|", "scope", F.col("fold").cast("string"))
 
-    ``counts`` has (scope, fold, label_parent, label, n); ``stats`` has
-    (scope, fold, label_parent, label, term, weight) over the scope's
-    vocabulary.  Vocabulary, IDF and smoothing come from ``model``.
-    """
-    out: dict[str, ScopeModel] = {}
-    stats_by_scope = {s: g for s, g in stats.groupby("scope")}
-    for scope, c_grp in counts.groupby("scope"):
-        base = model.scopes[scope]
-        terms, v, lam = base.terms, len(base.terms), base.smoothing
-        col = {t: j for j, t in enumerate(terms)}
-        keys = sorted({(p, lb) for p, lb in zip(c_grp["label_parent"], c_grp["label"])},
-                      key=lambda k: _label_key(*k))
-        row_of = {k: i for i, k in enumerate(keys)}
-        n_fold = np.zeros((n_folds, len(keys)))
-        for r in c_grp.itertuples(index=False):
-            n_fold[int(r.fold), row_of[(r.label_parent, r.label)]] += r.n
-        s_fold = np.zeros((n_folds, len(keys), v))
-        s_grp = stats_by_scope.get(scope)
-        if s_grp is not None and len(s_grp) and v:
-            f_idx = s_grp["fold"].to_numpy(dtype=np.int64)
-            c_idx = np.array([row_of[(p, lb)] for p, lb in
-                              zip(s_grp["label_parent"], s_grp["label"])], dtype=np.int64)
-            t_idx = s_grp["term"].map(col).to_numpy(dtype=np.int64)
-            np.add.at(s_fold, (f_idx, c_idx, t_idx), s_grp["weight"].to_numpy(dtype=float))
-        n_all, s_all = n_fold.sum(axis=0), s_fold.sum(axis=0)
-        for f in range(n_folds):
-            n_c = n_all - n_fold[f]
-            present = [i for i in range(len(keys)) if n_c[i] > 0]
-            if not present:
-                continue
-            # Classes are indexed by falling frequency, ties by label.
-            order = sorted(present, key=lambda i: (-n_c[i], _label_key(*keys[i])))
-            n_k = n_c[order]
-            s = (s_all - s_fold[f])[order]
-            k = len(order)
-            prior = np.log((n_k + lam) / (n_k.sum() + k * lam))
-            ll = (np.log((s + lam) / (s.sum(axis=1, keepdims=True) + v * lam)) if v
-                  else np.zeros((k, 0)))
-            key = f"{scope}|{f}"
-            out[key] = ScopeModel(
-                scope=key, kind=base.kind, parent=base.parent, smoothing=lam,
-                label_parents=[keys[i][0] for i in order], labels=[keys[i][1] for i in order],
-                n_docs=n_k.astype(np.int64), log_prior=prior, terms=list(terms),
-                term_count=base.term_count, doc_freq=base.doc_freq, idf=base.idf,
-                log_likelihood=ll)
-    return out
+
+def fold_models(docs: DataFrame, model: NaiveBayesModel, n_folds: int) -> NaiveBayesModel:
+    """The models of every scope that lack one fold each, as scopes of one model."""
+    scopes = model.classes.select("scope", "scope_kind", "scope_parent", "smoothing").distinct()
+    labels = ["scope", "label_parent", "label"]
+    class_docs = _other_folds(docs.join(scopes, "scope"), [*labels, "scope_kind", "scope_parent", "smoothing"],
+                              F.lit(1).cast("long"), n_folds, "n_docs")
+    folds = F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold")
+    vocabulary = stored(model.vocabulary.select("*", folds).withColumn("scope", fold_scope())
+                        .select(*VOCAB_SCHEMA.names), "fold-vocabularies")
+    terms = docs.select(*labels, "fold", explode_bag("bag")).where(F.col("term").isNotNull())
+    in_vocab = terms.join(model.vocabulary.select("scope", "term", "idf"), ["scope", "term"])
+    weights = _other_folds(in_vocab, [*labels, "term", "idf"], F.col("tf"), n_folds, "n").select(
+        *labels, "term", (F.col("n") * F.col("idf")).alias("weight"))
+    return model_from_weights(class_docs, vocabulary, weights)
 
 
 def cross_validate(docs: DataFrame, model: NaiveBayesModel, n_folds: int = FOLDS
                    ) -> DataFrame:
     """Weighted F1 of every (scope, fold) of ``model``'s scopes.
 
-    ``docs`` has one row per (document, scope it trains): ``scope`` (a key of
-    ``model.scopes``), ``label_parent``, ``label``, ``fold`` and ``bag``.
+    ``docs`` has one row per (document, scope it trains): ``scope`` (a scope of
+    ``model``), ``label_parent``, ``label``, ``fold`` and ``bag``.
     Returns (scope, fold, n_rows, weighted_f1) for every scope and fold,
     n_rows 0 and weighted_f1 null for an empty fold.
     """
-    spark = docs.sparkSession
-    vocab = model.vocabulary_df(spark).select(F.col("scope").alias("__vs"), "term", "idf")
-    base_cells = model.n_cells
-    if base_cells * n_folds > MAX_MODEL_CELLS:
-        raise ValueError(f"{n_folds} folds of {base_cells} cells exceed {MAX_MODEL_CELLS}")
-    bag = docs.select("scope", "fold", "label_parent", "label", explode_bag("bag")) \
-        .where(F.col("term").isNotNull())
-    # The vocabulary is model-sized (checked above), so it is broadcast.
-    in_vocab = bag.join(F.broadcast(vocab), (bag["scope"] == vocab["__vs"])
-                        & (bag["term"] == vocab["term"]))
-    stats = (in_vocab.groupBy("scope", "fold", "label_parent", "label", bag["term"])
-             .agg(F.sum(F.col("tf") * F.col("idf")).alias("weight"))).toArrow().to_pandas()
-    counts = (docs.groupBy("scope", "fold", "label_parent", "label")
-              .agg(F.count(F.lit(1)).alias("n"))).toArrow().to_pandas()
-    folds = NaiveBayesModel(fold_models(stats, counts, model, n_folds))
-    scorer = Scorer(spark, folds)
-    key = F.concat(F.col("scope"), F.lit("|"), F.col("fold").cast("string"))
-    scored = docs.select("scope", "fold", "label_parent", "label",
-                         score_by_scope(scorer, terms_of_bag(F.col("bag")), key).alias("p"))
-    pairs = scored.select(
+    folds = fold_models(docs, model, n_folds)
+    rows = docs.select("scope", "fold", "label_parent", "label", terms_of_bag(F.col("bag")).alias("terms"))
+    scored = predict_by_scope(rows, folds, "terms", fold_scope()).withColumnRenamed("__pred", "p")
+    # Stored, so the metrics below do not score again.
+    pairs = stored(scored.select(
         "scope", "fold",
         F.struct(F.col("label_parent").alias("p"), F.col("label").alias("c")).alias("actual"),
         F.struct(F.col("p.predicted_parent").alias("p"), F.col("p.predicted_child").alias("c"))
-        .alias("predicted"))
+        .alias("predicted")), "fold-pairs")
     f1 = grouped_weighted_f1(pairs, ["scope", "fold"])
-    grid = (spark.createDataFrame([(s,) for s in model.scopes], "scope string")
+    grid = (model.classes.select("scope").distinct()
             .select("scope", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold")))
     return (grid.join(f1, ["scope", "fold"], "left")
             .select("scope", F.col("fold").cast("int").alias("fold"),

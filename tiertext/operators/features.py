@@ -117,6 +117,16 @@ def class_doc_counts(leaf_docs: DataFrame, kinds: list[str]) -> DataFrame:
     return _union(parts)
 
 
+def class_term_counts(leaf_terms: DataFrame, kinds: list[str]) -> DataFrame:
+    """Occurrences of terms in the classes of each scope; the rows of one class are not yet added up."""
+    parts = []
+    for kind in kinds:
+        scope, _, label_parent, label = _scope_columns(kind)
+        parts.append(leaf_terms.select(scope.alias(SCOPE), label_parent.alias("label_parent"),
+                                       label.alias("label"), "term", "occurrences"))
+    return _union(parts)
+
+
 # Terms of a scope are spread over this many buckets for the first top-k pass.
 TOP_K_BUCKETS = 256
 

@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest label set for which the square confusion grid is built.
-MAX_GRID_LABELS = 5_000
+# The labels of a grid's columns are generated in lists of about this length.
+LABELS_PER_LIST = 5_000
 
 
 def per_label_counts(pairs: DataFrame, actual: str = "actual",
@@ -90,9 +90,9 @@ def confusion_matrix(pairs: DataFrame, actual: str = "actual", predicted: str =
                      group_cols: list[str] | None = None) -> DataFrame:
     """Counts of every (actual, predicted) cell over the union of labels, zeros included.
 
-    With ``group_cols`` there is one square grid per group.  The grid is
-    generated from each group's label set (its size is checked, as the grid
-    grows with its square) and the observed counts are joined onto it.
+    With ``group_cols`` there is one square grid per group.  Every label of a
+    group meets the lists that hold the group's labels, and the observed counts
+    are joined onto the cells; no row or task holds a whole grid.
     """
     group_cols = group_cols or []
     counts = (pairs.groupBy(*group_cols, F.col(actual).alias("actual"),
@@ -100,11 +100,14 @@ def confusion_matrix(pairs: DataFrame, actual: str = "actual", predicted: str =
               .agg(F.count(F.lit(1)).alias("n")))
     labels = per_label_counts(pairs, actual, predicted, group_cols).select(*group_cols, "label")
     widest = labels.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if widest > MAX_GRID_LABELS:
-        raise ValueError(f"{widest} labels; the confusion grid is limited to {MAX_GRID_LABELS}")
-    axis = labels.groupBy(*group_cols).agg(F.collect_list("label").alias("axis"))
-    grid = (axis.select(*group_cols, F.explode("axis").alias("actual"), "axis")
-            .select(*group_cols, "actual", F.explode("axis").alias("predicted")))
+    lists = widest // LABELS_PER_LIST + 1
+    axis = (labels.groupBy(*group_cols, F.pmod(F.xxhash64("label"), F.lit(lists)).alias("list"))
+            .agg(F.collect_list(F.struct("label")).alias("axis")))
+    grid = (labels.select(*group_cols, F.col("label").alias("actual"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lists - 1).cast("long"))).alias("list"))
+            .join(axis, [*group_cols, "list"])
+            .select(*group_cols, "actual", F.explode("axis").alias("x"))
+            .select(*group_cols, "actual", F.col("x.label").alias("predicted")))
     keys = [grid[c].eqNullSafe(counts[c]) for c in group_cols]
     joined = grid.join(counts, keys + [grid["actual"].eqNullSafe(counts["actual"]),
                                        grid["predicted"].eqNullSafe(counts["predicted"])], "left")

@@ -11,34 +11,37 @@ The flat model is the single ``leaf`` scope.  The hierarchical model is the
 ``root`` scope plus one ``child`` scope per parent, each with its own
 vocabulary and IDF.  All scopes come out of one grouped fit over the shared
 per-leaf term statistics, so the number of jobs does not grow with the number
-of parents.  Spark does the work that grows with the data (one pass over the
-text, then aggregations of distinct (leaf, term) pairs); the model itself is
-small (classes x vocabulary per scope, size-checked), and the driver turns the
-aggregated counts into priors and likelihoods, as MLlib's Naive Bayes does.
-The materialised model also keeps every later scoring pass from re-running
-the fit.
+of parents.
+
+A model is three stored Spark tables: classes, vocabulary, and the weight of
+every term that a class has.  A term that it lacks has weight 0, so the tables
+grow with the distinct (class, term) pairs and not with their grid.  Nothing of
+a fit passes through the driver, whatever the number of classes.  Scoring takes
+the model into memory as arrays, whole if it is small and else class block by
+class block (see ``operators.scoring``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tiertext.operators import features as fx
 from tiertext.operators.features import CHILD, LEAF, ROOT, SCOPE
+from tiertext.operators.labels import index_labels
+from tiertext.session import stored
 
-# Largest model (sum of classes x vocabulary over scopes) held on the driver
-# and broadcast to executors for scoring: 20M doubles, about 160 MB.
-MAX_MODEL_CELLS = 20_000_000
-# Largest number of leaves (distinct label pairs) gathered on the driver.
-MAX_LEAVES = 1_000_000
+# Most cells (classes x vocabulary) of a model that are broadcast at once for
+# scoring: 20M doubles, about 160 MB.
+MAX_BLOCK_CELLS = 20_000_000
+# Classes are dealt to blocks in runs of at most this share of a block.
+RUNS_PER_BLOCK = 16
 
 
 @dataclass
@@ -58,6 +61,7 @@ class ScopeModel:
     smoothing: float
     label_parents: list
     labels: list
+    indices: np.ndarray
     n_docs: np.ndarray
     log_prior: np.ndarray
     terms: list
@@ -71,78 +75,13 @@ class ScopeModel:
         return len(self.labels)
 
 
-@dataclass
-class NaiveBayesModel:
-    scopes: dict[str, ScopeModel]
-
-    def scope(self, kind: str, parent: str | None = None) -> ScopeModel:
-        return self.scopes[f"{kind}:{parent or ''}"]
-
-    def children(self) -> dict[str, ScopeModel]:
-        return {m.parent: m for m in self.scopes.values() if m.kind == CHILD}
-
-    @property
-    def n_cells(self) -> int:
-        return sum(m.n_classes * len(m.terms) for m in self.scopes.values())
-
-    # ---- tables -----------------------------------------------------------
-    def class_frame(self) -> pd.DataFrame:
-        rows = []
-        for m in self.scopes.values():
-            for i in range(m.n_classes):
-                rows.append((m.scope, m.kind, m.parent, m.label_parents[i], m.labels[i], i,
-                             int(m.n_docs[i]), float(m.log_prior[i]), float(m.smoothing)))
-        return pd.DataFrame(rows, columns=[SCOPE, "scope_kind", "scope_parent", "label_parent",
-                                           "label", "label_index", "n_docs", "log_prior",
-                                           "smoothing"])
-
-    def vocabulary_frame(self) -> pd.DataFrame:
-        rows = []
-        for m in self.scopes.values():
-            for j, t in enumerate(m.terms):
-                rows.append((m.scope, m.kind, m.parent, t, j, int(m.term_count[j]),
-                             int(m.doc_freq[j]), float(m.idf[j])))
-        return pd.DataFrame(rows, columns=[SCOPE, "scope_kind", "scope_parent", "term",
-                                           "term_index", "term_count", "doc_freq", "idf"])
-
-    def likelihood_frame(self) -> pd.DataFrame:
-        parts = []
-        for m in self.scopes.values():
-            k, v = m.log_likelihood.shape
-            if k == 0 or v == 0:
-                continue
-            parts.append(pd.DataFrame({
-                SCOPE: m.scope,
-                "label_index": np.repeat(np.arange(k, dtype=np.int32), v),
-                "term": np.tile(np.asarray(m.terms, dtype=object), k),
-                "log_likelihood": m.log_likelihood.reshape(-1),
-            }))
-        if not parts:
-            return pd.DataFrame({SCOPE: [], "label_index": [], "term": [], "log_likelihood": []})
-        return pd.concat(parts, ignore_index=True)
-
-    def classes_df(self, spark: SparkSession) -> DataFrame:
-        return frame_to_spark(spark, self.class_frame(), CLASS_SCHEMA)
-
-    def vocabulary_df(self, spark: SparkSession) -> DataFrame:
-        return frame_to_spark(spark, self.vocabulary_frame(), VOCAB_SCHEMA)
-
-    def likelihood_df(self, spark: SparkSession) -> DataFrame:
-        return frame_to_spark(spark, self.likelihood_frame(), LIKELIHOOD_SCHEMA)
-
-    def parameters_df(self, spark: SparkSession) -> DataFrame:
-        """One row per (scope, class, vocabulary term): prior and likelihood."""
-        classes = self.classes_df(spark)
-        theta = self.likelihood_df(spark)
-        return classes.join(theta, [SCOPE, "label_index"])
-
-
 CLASS_SCHEMA = T.StructType([
     T.StructField(SCOPE, T.StringType()), T.StructField("scope_kind", T.StringType()),
     T.StructField("scope_parent", T.StringType()), T.StructField("label_parent", T.StringType()),
     T.StructField("label", T.StringType()), T.StructField("label_index", T.IntegerType()),
     T.StructField("n_docs", T.LongType()), T.StructField("log_prior", T.DoubleType()),
-    T.StructField("smoothing", T.DoubleType()),
+    T.StructField("smoothing", T.DoubleType()), T.StructField("n_terms", T.LongType()),
+    T.StructField("total_weight", T.DoubleType()),
 ])
 VOCAB_SCHEMA = T.StructType([
     T.StructField(SCOPE, T.StringType()), T.StructField("scope_kind", T.StringType()),
@@ -150,24 +89,101 @@ VOCAB_SCHEMA = T.StructType([
     T.StructField("term_index", T.IntegerType()), T.StructField("term_count", T.LongType()),
     T.StructField("doc_freq", T.LongType()), T.StructField("idf", T.DoubleType()),
 ])
-LIKELIHOOD_SCHEMA = T.StructType([
+WEIGHT_SCHEMA = T.StructType([
     T.StructField(SCOPE, T.StringType()), T.StructField("label_index", T.IntegerType()),
-    T.StructField("term", T.StringType()), T.StructField("log_likelihood", T.DoubleType()),
+    T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType()),
 ])
 
 
-def frame_to_spark(spark: SparkSession, frame: pd.DataFrame, schema: T.StructType) -> DataFrame:
-    """A model-sized pandas frame as a DataFrame, shipped as one Arrow table."""
-    arrow = pa.Table.from_pandas(frame[[f.name for f in schema.fields]], preserve_index=False,
-                                 schema=to_arrow_schema(schema))
-    return spark.createDataFrame(arrow)
+@dataclass
+class NaiveBayesModel:
+    """A fitted model as tables; see the schemas above for their columns."""
+    classes: DataFrame
+    vocabulary: DataFrame
+    weights: DataFrame
+
+    def parameters(self) -> DataFrame:
+        """One row per (scope, class, vocabulary term): prior and likelihood."""
+        grid = self.classes.join(self.vocabulary.select(SCOPE, "term"), SCOPE)
+        weight = F.coalesce("weight", F.lit(0.0))
+        theta = F.log((weight + F.col("smoothing"))
+                      / (F.col("total_weight") + F.col("n_terms") * F.col("smoothing")))
+        return (grid.join(self.weights, [SCOPE, "label_index", "term"], "left")
+                .withColumn("log_likelihood", theta).drop("weight"))
+
+    @cached_property
+    def n_cells(self) -> int:
+        """Cells of the grid of classes and vocabulary terms over all scopes."""
+        return self.classes.agg(F.sum("n_terms")).first()[0] or 0
+
+    @property
+    def n_blocks(self) -> int:
+        """Blocks of classes that scoring takes into memory one after another."""
+        return 1 if self.n_cells <= MAX_BLOCK_CELLS else -(-2 * self.n_cells // MAX_BLOCK_CELLS)
+
+    def block(self, number: int) -> dict[str, ScopeModel]:
+        """The scopes with the classes of one block, as arrays.
+
+        The classes of a scope are dealt out in short runs, so blocks hold about
+        half of ``MAX_BLOCK_CELLS`` each.
+        """
+        if self.n_blocks == 1:
+            return _arrays(self.classes, self.vocabulary, self.weights)
+        run = F.floor(F.col("label_index") * F.col("n_terms") * RUNS_PER_BLOCK / MAX_BLOCK_CELLS)
+        classes = self.classes.where(F.pmod(F.xxhash64(SCOPE, run), F.lit(self.n_blocks)) == number)
+        return _arrays(classes, self.vocabulary.join(classes.select(SCOPE), SCOPE, "left_semi"),
+                       self.weights.join(classes.select(SCOPE, "label_index"),
+                                         [SCOPE, "label_index"], "left_semi"))
+
+    @cached_property
+    def scopes(self) -> dict[str, ScopeModel]:
+        """All scopes as arrays, for models of one block."""
+        if self.n_blocks > 1:
+            raise ValueError(f"{self.n_cells} cells are more than one block of {MAX_BLOCK_CELLS}")
+        return self.block(0)
+
+    def scope(self, kind: str, parent: str | None = None) -> ScopeModel:
+        return self.scopes[f"{kind}:{parent or ''}"]
 
 
 def to_pandas(df: DataFrame) -> pd.DataFrame:
-    """Collect a model-sized DataFrame through Arrow."""
+    """Collect a small DataFrame through Arrow."""
     return df.toArrow().to_pandas()
 
 
+def _none(x):
+    """Pandas turns missing labels into NaN; the arrays keep them as None."""
+    return None if x is None or (isinstance(x, float) and np.isnan(x)) else x
+
+
+def _arrays(classes: DataFrame, vocabulary: DataFrame, weights: DataFrame) -> dict[str, ScopeModel]:
+    """The scopes of model tables, or of a block of them, with dense likelihoods."""
+    terms_of = {s: g.sort_values("term_index") for s, g in to_pandas(vocabulary).groupby(SCOPE)}
+    weights_of = dict(list(to_pandas(weights).groupby(SCOPE)))
+    out = {}
+    for scope, rows in to_pandas(classes).groupby(SCOPE):
+        rows = rows.sort_values("label_index")
+        vocab = terms_of.get(scope)
+        terms = [] if vocab is None else list(vocab["term"])
+        weight = np.zeros((len(rows), len(terms)))
+        if (held := weights_of.get(scope)) is not None:
+            row = np.searchsorted(rows["label_index"].to_numpy(), held["label_index"].to_numpy())
+            weight[row, pd.Index(terms).get_indexer(held["term"])] = held["weight"].to_numpy()
+        first, lam = rows.iloc[0], float(rows["smoothing"].iloc[0])
+        total = rows["total_weight"].to_numpy()[:, None] + len(terms) * lam
+        with np.errstate(divide="ignore"):
+            theta = np.log((weight + lam) / total) if terms else weight
+        numbers = {c: np.zeros(0) if vocab is None else vocab[c].to_numpy()
+                   for c in ("term_count", "doc_freq", "idf")}
+        out[scope] = ScopeModel(
+            scope=scope, kind=first["scope_kind"], parent=_none(first["scope_parent"]), smoothing=lam,
+            label_parents=[_none(x) for x in rows["label_parent"]],
+            labels=[_none(x) for x in rows["label"]], indices=rows["label_index"].to_numpy(),
+            n_docs=rows["n_docs"].to_numpy(), log_prior=rows["log_prior"].to_numpy(), terms=terms,
+            log_likelihood=theta, **numbers)
+    return out
+
+
 def _per_scope(settings: list[ScopeSettings], attr: str) -> tuple[Column, float]:
     """An expression giving each scope its vocabulary size or smoothing."""
     expr = None
@@ -188,199 +204,75 @@ def _per_scope(settings: list[ScopeSettings], attr: str) -> tuple[Column, float]
     return expr, largest
 
 
-def model_from_frames(classes: pd.DataFrame, vocab: pd.DataFrame,
-                      theta: pd.DataFrame) -> NaiveBayesModel:
-    """Rebuild a model from its class, vocabulary and likelihood tables."""
-    scopes: dict[str, ScopeModel] = {}
-    vocab_by_scope = {s: g.sort_values("term_index") for s, g in vocab.groupby(SCOPE)}
-    theta_by_scope = {s: g for s, g in theta.groupby(SCOPE)}
-    for scope, grp in classes.groupby(SCOPE):
-        grp = grp.sort_values("label_index")
-        v = vocab_by_scope.get(scope)
-        terms = [] if v is None else list(v["term"])
-        k = len(grp)
-        ll = np.zeros((k, len(terms)))
-        th = theta_by_scope.get(scope)
-        if th is not None and len(terms):
-            col = {t: j for j, t in enumerate(terms)}
-            rows = th["label_index"].to_numpy(dtype=np.int64)
-            cols = th["term"].map(col).to_numpy(dtype=np.int64)
-            ll[rows, cols] = th["log_likelihood"].to_numpy(dtype=float)
-        first = grp.iloc[0]
-        parent = first["scope_parent"]
-        scopes[scope] = ScopeModel(
-            scope=scope, kind=first["scope_kind"],
-            parent=None if parent is None or (isinstance(parent, float) and np.isnan(parent))
-            else parent,
-            smoothing=float(first["smoothing"]),
-            label_parents=[None if x is None or (isinstance(x, float) and np.isnan(x)) else x
-                           for x in grp["label_parent"]],
-            labels=list(grp["label"]),
-            n_docs=grp["n_docs"].to_numpy(dtype=np.int64),
-            log_prior=grp["log_prior"].to_numpy(dtype=float),
-            terms=terms,
-            term_count=_ints(v, "term_count"), doc_freq=_ints(v, "doc_freq"),
-            idf=np.zeros(0) if v is None else v["idf"].to_numpy(dtype=float),
-            log_likelihood=ll,
-        )
-    return NaiveBayesModel(scopes)
-
-
-def _text(x) -> str:
-    """A label for ordering: missing labels sort first."""
-    x = _missing_to_none(x)
-    return "" if x is None else x
-
-
-def _scope_rows(leaf_docs: pd.DataFrame, settings: list[ScopeSettings]) -> pd.DataFrame:
-    """Classes of every scope with their document counts, indexed by falling frequency.
-
-    ``leaf_docs`` has one row per leaf (parent, child, n_docs).  Index 0 is
-    the most frequent class of its scope, ties by (label_parent, label).
+def model_from_weights(class_docs: DataFrame, vocabulary: DataFrame, class_weights: DataFrame
+                       ) -> NaiveBayesModel:
+    """Store the model of every scope in ``class_docs``.
+
+    ``class_docs`` has a row per class: scope, scope_kind, scope_parent,
+    label_parent, label, n_docs and smoothing.  ``vocabulary`` must be stored.
+    ``class_weights`` has scope, label_parent, label, term and weight, for the
+    terms that a class has.
     """
-    parts = []
-    for s in settings:
-        if s.kind == ROOT:
-            g = leaf_docs.groupby("parent", dropna=False)["n_docs"].sum().reset_index()
-            parts.append(pd.DataFrame({SCOPE: f"{ROOT}:", "scope_kind": ROOT, "scope_parent": None,
-                                       "label_parent": None, "label": g["parent"],
-                                       "n_docs": g["n_docs"]}))
-        elif s.kind == CHILD:
-            parts.append(pd.DataFrame({
-                SCOPE: [f"{CHILD}:{p}" for p in leaf_docs["parent"]], "scope_kind": CHILD,
-                "scope_parent": leaf_docs["parent"], "label_parent": None,
-                "label": leaf_docs["child"], "n_docs": leaf_docs["n_docs"]}))
-        else:
-            parts.append(pd.DataFrame({SCOPE: f"{LEAF}:", "scope_kind": LEAF, "scope_parent": None,
-                                       "label_parent": leaf_docs["parent"],
-                                       "label": leaf_docs["child"],
-                                       "n_docs": leaf_docs["n_docs"]}))
-    rows = pd.concat(parts, ignore_index=True)
-    keys = [(sc, -int(n), _text(lp), _text(lb)) for sc, n, lp, lb in
-            zip(rows[SCOPE], rows["n_docs"], rows["label_parent"], rows["label"])]
-    rows = rows.iloc[sorted(range(len(rows)), key=keys.__getitem__)].reset_index(drop=True)
-    rows["label_index"] = rows.groupby(SCOPE).cumcount().astype("int32")
-    return rows
-
-
-def _setting(settings: list[ScopeSettings], kind: str, parent) -> tuple[float, int]:
-    for s in settings:
-        if s.kind == kind:
-            if parent is not None and parent in s.overrides:
-                return s.overrides[parent]
-            return s.smoothing, s.vocab_size
-    raise KeyError(kind)
-
-
-def _class_sums(leaf_terms: DataFrame, vocab: DataFrame, kinds: list[str]) -> DataFrame:
-    """Occurrences of every vocabulary term per class of every scope."""
-    parts = []
-    for kind in kinds:
-        scope, _, label_parent, label = fx._scope_columns(kind)
-        parts.append(leaf_terms.select(scope.alias(SCOPE), label_parent.alias("label_parent"),
-                                       label.alias("label"), "term", "occurrences"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # The vocabulary holds at most k terms per scope (checked), so it is broadcast.
-    in_vocab = rows.join(F.broadcast(vocab.select(SCOPE, "term")), [SCOPE, "term"])
-    return (in_vocab.groupBy(SCOPE, "label_parent", "label", "term")
-            .agg(F.sum("occurrences").alias("occurrences")))
+    # A struct compares missing labels as equal, unlike a join on the columns themselves.
+    name = F.struct("label_parent", "label").alias("class")
+    indexed = index_labels(class_docs).withColumn("class", name)
+    weights = stored(
+        class_weights.select(SCOPE, name, "term", "weight")
+        .join(indexed.select(SCOPE, "class", "label_index"), [SCOPE, "class"])
+        .select(*WEIGHT_SCHEMA.names), "model-weights")
+    totals = weights.groupBy(SCOPE, "label_index").agg(F.sum("weight").alias("total_weight"))
+    sizes = vocabulary.groupBy(SCOPE).agg(F.count(F.lit(1)).alias("n_terms"))
+    scope, lam = Window.partitionBy(SCOPE), F.col("smoothing")
+    prior = F.log((F.col("n_docs") + lam)
+                  / (F.sum("n_docs").over(scope) + F.count(F.lit(1)).over(scope) * lam))
+    classes = (indexed.withColumn("log_prior", prior)
+               .join(totals, [SCOPE, "label_index"], "left").join(sizes, SCOPE, "left")
+               .withColumns({"total_weight": F.coalesce("total_weight", F.lit(0.0)),
+                             "n_terms": F.coalesce("n_terms", F.lit(0))}))
+    return NaiveBayesModel(stored(classes.select(*CLASS_SCHEMA.names), "model-classes"),
+                           vocabulary, weights)
+
+
+def fit_counts(leaf_docs: DataFrame, leaf_terms: DataFrame, settings: list[ScopeSettings]
+               ) -> NaiveBayesModel:
+    """Fit every scope of ``settings`` from counts per leaf.
+
+    ``leaf_docs`` and ``leaf_terms`` are as ``features.leaf_doc_counts`` and
+    ``features.leaf_term_stats`` give them.  Counts of several corpora add up to
+    the counts of their union, so a model can grow without its old documents.
+    """
+    kinds = [s.kind for s in settings]
+    k_col, max_k = _per_scope(settings, "k")
+    vocabulary = stored(
+        fx.top_terms(fx.scope_term_stats(leaf_terms, kinds), fx.scope_doc_counts(leaf_docs, kinds),
+                     k_col, int(max_k)).select(*VOCAB_SCHEMA.names), "model-vocabulary")
+    rows = fx.class_term_counts(leaf_terms, kinds)
+    class_weights = (rows.join(vocabulary.select(SCOPE, "term", "idf"), [SCOPE, "term"])
+                     .groupBy(SCOPE, "label_parent", "label", "term")
+                     .agg((F.sum("occurrences") * F.first("idf")).alias("weight")))
+    smoothing, _ = _per_scope(settings, "smoothing")
+    class_docs = (fx.class_doc_counts(leaf_docs, kinds)
+                  .withColumn("smoothing", smoothing.cast("double")))
+    return model_from_weights(class_docs, vocabulary, class_weights)
 
 
 def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "parent",
         child_col: str = "child", bag_col: str = "bag") -> NaiveBayesModel:
-    """Fit every scope of ``settings`` on ``docs`` and return the materialised model.
+    """Fit every scope of ``settings`` on ``docs``.
 
     ``docs`` has one row per training document with its two labels and its
-    bag of normalised terms (``array<struct<term, tf>>``).  Spark does the
-    work that grows with the data: per-leaf document counts, per-leaf term
-    statistics (one pass over the text), each scope's top-k vocabulary and
-    the class-term sums over it.  Those results are model-sized (classes x
-    vocabulary per scope, checked against ``MAX_MODEL_CELLS``) and the driver
-    turns them into priors and likelihoods, as MLlib's Naive Bayes does.
+    bag of normalised terms (``array<struct<term, tf>>``).  The text is read once,
+    for the term statistics per leaf; all else works on those.
     """
-    spark = docs.sparkSession
-    kinds = [s.kind for s in settings]
-    # At most one leaf more than the limit is fetched: enough to refuse the fit.
-    leaf_docs = to_pandas(fx.leaf_doc_counts(docs, parent_col, child_col).limit(MAX_LEAVES + 1))
-    if len(leaf_docs) == 0:
-        raise ValueError("no labelled rows to fit on")
-    if len(leaf_docs) > MAX_LEAVES:
-        raise ValueError(f"{len(leaf_docs)} leaves; more than {MAX_LEAVES}")
-    classes = _scope_rows(leaf_docs, settings)
-    scope_docs = classes.groupby(SCOPE)["n_docs"].sum()
-    k_col, max_k = _per_scope(settings, "k")
-    # Bound the vocabularies (scopes x largest k) before anything is collected.
-    vocab_cells = len(scope_docs) * int(max_k)
-    if vocab_cells > MAX_MODEL_CELLS:
-        raise ValueError(f"{len(scope_docs)} scopes of up to {int(max_k)} terms exceed "
-                         f"{MAX_MODEL_CELLS} vocabulary entries")
+    leaf_docs = fx.leaf_doc_counts(docs, parent_col, child_col).persist()
     leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, bag_col).persist()
     try:
-        stats = fx.scope_term_stats(leaf_terms, kinds)
-        vocab_df = fx.top_terms(stats, None, k_col, int(max_k)).persist()
-        vocab = to_pandas(vocab_df)
-        n_classes = classes.groupby(SCOPE).size()
-        cells = int(sum(n_classes.get(sc, 0) * n for sc, n in vocab.groupby(SCOPE).size().items()))
-        if cells > MAX_MODEL_CELLS:
-            raise ValueError(f"model has {cells} cells; more than {MAX_MODEL_CELLS}")
-        sums = to_pandas(_class_sums(leaf_terms, vocab_df, kinds))
-        vocab_df.unpersist()
+        if leaf_docs.isEmpty():
+            raise ValueError("no labelled rows to fit on")
+        return fit_counts(leaf_docs, leaf_terms, settings)
     finally:
         leaf_terms.unpersist()
-    return _build_model(classes, vocab, sums, scope_docs, settings)
-
-
-def _ints(frame: pd.DataFrame | None, column: str) -> np.ndarray:
-    """An integer column of a scope's vocabulary frame (empty without one)."""
-    return np.zeros(0, dtype=np.int64) if frame is None else frame[column].to_numpy(np.int64)
-
-
-def _missing_to_none(x):
-    """Pandas turns missing labels into NaN; the model keeps them as None."""
-    return None if x is None or (isinstance(x, float) and np.isnan(x)) else x
-
-
-def _build_model(classes: pd.DataFrame, vocab: pd.DataFrame, sums: pd.DataFrame,
-                 scope_docs: pd.Series, settings: list[ScopeSettings]) -> NaiveBayesModel:
-    """Priors and likelihoods of every scope from its classes, vocabulary and class sums."""
-    scopes: dict[str, ScopeModel] = {}
-    vocab_by = {s: g.sort_values("term_index") for s, g in vocab.groupby(SCOPE)}
-    sums_by = {s: g for s, g in sums.groupby(SCOPE)}
-    for scope, grp in classes.groupby(SCOPE, sort=False):
-        grp = grp.sort_values("label_index")
-        kind = grp["scope_kind"].iloc[0]
-        parent = _missing_to_none(grp["scope_parent"].iloc[0])
-        lam, _ = _setting(settings, kind, parent)
-        v = vocab_by.get(scope)
-        terms = [] if v is None else list(v["term"])
-        label_parents = [_missing_to_none(x) for x in grp["label_parent"]]
-        labels = list(grp["label"])
-        n_docs = grp["n_docs"].to_numpy(dtype=np.float64)
-        big_n = float(scope_docs[scope])
-        doc_freq, term_count = _ints(v, "doc_freq"), _ints(v, "term_count")
-        idf = np.log((big_n + 1.0) / (doc_freq + 1.0))
-        k = len(grp)
-        occ = np.zeros((k, len(terms)))
-        sg = sums_by.get(scope)
-        if sg is not None and len(terms):
-            row_of = {key: i for i, key in enumerate(zip(label_parents, labels))}
-            col_of = {t: j for j, t in enumerate(terms)}
-            r_idx = np.array([row_of[(_missing_to_none(lp), lb)]
-                              for lp, lb in zip(sg["label_parent"], sg["label"])], dtype=np.int64)
-            c_idx = sg["term"].map(col_of).to_numpy(dtype=np.int64)
-            np.add.at(occ, (r_idx, c_idx), sg["occurrences"].to_numpy(dtype=np.float64))
-        weight = occ * idf[None, :]
-        prior = np.log((n_docs + lam) / (big_n + k * lam))
-        ll = (np.log((weight + lam) / (weight.sum(axis=1, keepdims=True) + len(terms) * lam))
-              if len(terms) else np.zeros((k, 0)))
-        scopes[scope] = ScopeModel(
-            scope=scope, kind=kind, parent=parent, smoothing=float(lam),
-            label_parents=label_parents, labels=labels,
-            n_docs=grp["n_docs"].to_numpy(dtype=np.int64), log_prior=prior, terms=terms,
-            term_count=term_count, doc_freq=doc_freq, idf=idf, log_likelihood=ll)
-    return NaiveBayesModel(scopes)
+        leaf_docs.unpersist()
 
 
 def flat_settings(vocab_size: int = 1000, smoothing: float = 1.0) -> list[ScopeSettings]:

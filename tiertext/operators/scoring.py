@@ -1,27 +1,35 @@
 """Vectorised Naive Bayes scoring of term arrays.
 
-The fitted model is broadcast once (its size is checked when it is
-materialised) and each Arrow batch of term arrays is scored with numpy: terms
-are mapped to global term ids with one hash lookup per batch (and to each
-scope's columns by a sorted search), and every
-class's score is a weighted bincount over the batch's (row, term) pairs.
+The fitted model is broadcast and each Arrow batch of term arrays is scored
+with numpy: terms are mapped to global term ids with one hash lookup per batch
+(and to each scope's columns by a sorted search), and the scores of all classes
+are one matrix product of the rows' term counts and the classes' weights.
 Repeated terms add up naturally, so no per-row term counting is needed.
 Rows are scored where they are, without a shuffle, and hierarchical routing
 (root prediction, then the child model of the predicted parent) happens in the
 same pass.
+
+A model that is too large for one broadcast is scored block by block of its
+classes.  Each pass gives every row the best class of the block and the log of
+the block's summed scores; these two merge into the best class of all blocks
+and its probability (``predict_in_blocks``, ``class_scores``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiertext.operators.naive_bayes import NaiveBayesModel
+from tiertext.operators.naive_bayes import NaiveBayesModel, ScopeModel
+from tiertext.session import stored
+
 
-def _payload(model: NaiveBayesModel) -> dict:
+def _payload(models: dict[str, ScopeModel]) -> dict:
     """Plain arrays describing every scope, ready to pickle and broadcast.
 
     Terms of all scopes share one global id space; each scope keeps only the
@@ -29,20 +37,20 @@ def _payload(model: NaiveBayesModel) -> dict:
     grows with the model (classes x vocabulary per scope), never with the
     number of scopes times the union of vocabularies.
     """
-    all_terms = sorted({t for m in model.scopes.values() for t in m.terms})
+    all_terms = sorted({t for m in models.values() for t in m.terms})
     index = {t: i for i, t in enumerate(all_terms)}
     scopes = {}
-    for key, m in model.scopes.items():
+    for key, m in models.items():
         ids = np.array([index[t] for t in m.terms], dtype=np.int64)
         order = np.argsort(ids)
         weights = (m.log_likelihood * m.idf[None, :] if len(m.terms)
                    else np.zeros((m.n_classes, 0)))
         scopes[key] = {
-            "kind": m.kind, "parent": m.parent,
             "gids": ids[order], "cols": order.astype(np.int64),
             "weights": np.ascontiguousarray(weights, dtype=np.float64),
             "prior": np.asarray(m.log_prior, dtype=np.float64),
             "labels": list(m.labels), "label_parents": list(m.label_parents),
+            "indices": np.asarray(m.indices, dtype=np.int32),
         }
     return {"terms": all_terms, "scopes": scopes}
 
@@ -75,43 +83,48 @@ def _pairs(arr: pa.Array, prepared: dict) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def _raw_scores(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray) -> np.ndarray:
-    prior = scope["prior"]
-    k = len(prior)
-    raw = np.tile(prior, (n, 1))
-    if len(gids) and scope["weights"].shape[1]:
-        known = scope["gids"]
+    raw = np.tile(scope["prior"], (n, 1))
+    known, width = scope["gids"], scope["weights"].shape[1]
+    if len(gids) and width:
         pos = np.minimum(np.searchsorted(known, gids), len(known) - 1)
         ok = known[pos] == gids
-        r, c = rows[ok], scope["cols"][pos[ok]]
-        if len(r):
-            w = scope["weights"]
-            for i in range(k):
-                raw[:, i] += np.bincount(r, weights=w[i, c], minlength=n)
+        cells = rows[ok] * width + scope["cols"][pos[ok]]
+        counts = np.bincount(cells, minlength=n * width).reshape(n, width)
+        raw += counts.astype(np.float64) @ scope["weights"].T
     return raw
 
 
-# Largest score block (rows x classes) held at once while predicting a batch.
+# Largest score block (rows x classes, or rows x terms) held at once while predicting a batch.
 SCORE_BLOCK_CELLS = 4_000_000
 
 
-def _predict(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray]:
-    """Top class and its probability per row, scored in blocks of rows.
+def _best(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Top class of each row, its raw score, and the log of all classes' summed scores.
 
     ``rows`` is sorted, so a block of rows is a contiguous run of pairs; the
-    block size keeps rows x classes within ``SCORE_BLOCK_CELLS`` however many
-    classes the model has.
+    block size keeps the arrays within ``SCORE_BLOCK_CELLS`` however many
+    classes and terms the model has.
     """
-    k = max(1, len(scope["prior"]))
-    step = max(1, SCORE_BLOCK_CELLS // k)
+    step = max(1, SCORE_BLOCK_CELLS // max(1, *scope["weights"].shape))
     top = np.zeros(n, dtype=np.int64)
-    top_p = np.full(n, np.nan)
+    score, log_sum = np.full(n, np.nan), np.full(n, np.nan)
     for start in range(0, n, step):
         end = min(n, start + step)
         lo, hi = np.searchsorted(rows, [start, end])
-        t, p, _ = _softmax_top(_raw_scores(scope, end - start, rows[lo:hi] - start, gids[lo:hi]))
-        top[start:end], top_p[start:end] = t, p
-    return top, top_p
+        raw = _raw_scores(scope, end - start, rows[lo:hi] - start, gids[lo:hi])
+        top[start:end], p, _ = _softmax_top(raw)
+        if raw.shape[1]:
+            score[start:end] = raw[np.arange(len(raw)), top[start:end]]
+            log_sum[start:end] = score[start:end] - np.log(p)
+    return top, score, log_sum
+
+
+def _predict(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Top class and its probability per row."""
+    top, score, log_sum = _best(scope, n, rows, gids)
+    return top, np.exp(score - log_sum)
 
 
 def _softmax_top(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +145,9 @@ def _label_array(values: list, idx: np.ndarray) -> pa.Array:
 
 FLAT_TYPE = ("predicted_index int, predicted_parent string, predicted_child string, "
              "probability double")
-SCORES_TYPE = "raw array<double>, probability array<double>"
+SCORES_TYPE = "label_index array<int>, raw array<double>, log_sum double"
+PARTIAL_TYPE = ("predicted_index int, predicted_parent string, predicted_child string, "
+                "score double, log_sum double")
 HIER_TYPE = ("predicted_parent string, parent_probability double, predicted_child string, "
              "child_probability double")
 
@@ -156,14 +171,14 @@ def _scores_fn(bc, scope_key: str):
         scope = prep["scopes"][scope_key]
         n, rows, gids = _pairs(arr, prep)
         raw = _raw_scores(scope, n, rows, gids)
-        _, _, probs = _softmax_top(raw)
+        top, p, _ = _softmax_top(raw)
         k = raw.shape[1]
-        offsets = pa.array(np.arange(0, (n + 1) * k, k, dtype=np.int32))
-        raw_list = pa.ListArray.from_arrays(offsets, pa.array(raw.reshape(-1),
-                                                              type=pa.float64()))
-        prob_list = pa.ListArray.from_arrays(offsets, pa.array(probs.reshape(-1),
-                                                               type=pa.float64()))
-        return pa.StructArray.from_arrays([raw_list, prob_list], names=["raw", "probability"])
+        offsets = pa.array(np.arange(0, (n + 1) * k, k, dtype=np.int32)) if k else pa.array(np.zeros(n + 1, dtype=np.int32))
+        log_sum = raw[np.arange(n), top] - np.log(p) if k else p
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, pa.array(np.tile(scope["indices"], n))),
+             pa.ListArray.from_arrays(offsets, pa.array(raw.reshape(-1), type=pa.float64())),
+             pa.array(log_sum, type=pa.float64())], names=["label_index", "raw", "log_sum"])
     return score
 
 
@@ -220,23 +235,26 @@ def _hier_fn(bc, root_key: str):
 
 
 class Scorer:
-    """Column functions that score a term-array column with a broadcast model."""
+    """Column functions that score a term-array column with broadcast scopes."""
+
+    def __init__(self, spark: SparkSession, scopes: dict[str, ScopeModel]):
+        self._bc = spark.sparkContext.broadcast(_payload(scopes))
 
-    def __init__(self, spark: SparkSession, model: NaiveBayesModel):
-        self.model = model
-        self._bc = spark.sparkContext.broadcast(_payload(model))
+    def flat(self, terms: str, scope_key: str = "leaf:") -> Column:
+        return F.arrow_udf(_flat_fn(self._bc, scope_key), FLAT_TYPE)(F.col(terms))
 
-    def flat(self, terms: Column | str, scope_key: str = "leaf:") -> Column:
-        fn = F.arrow_udf(_flat_fn(self._bc, scope_key), FLAT_TYPE)
-        return fn(F.col(terms) if isinstance(terms, str) else terms)
+    def scores(self, terms: str, scope_key: str = "leaf:") -> Column:
+        return F.arrow_udf(_scores_fn(self._bc, scope_key), SCORES_TYPE)(F.col(terms))
 
-    def scores(self, terms: Column | str, scope_key: str = "leaf:") -> Column:
-        fn = F.arrow_udf(_scores_fn(self._bc, scope_key), SCORES_TYPE)
-        return fn(F.col(terms) if isinstance(terms, str) else terms)
+    def hierarchical(self, terms: str, root_key: str = "root:") -> Column:
+        return F.arrow_udf(_hier_fn(self._bc, root_key), HIER_TYPE)(F.col(terms))
 
-    def hierarchical(self, terms: Column | str, root_key: str = "root:") -> Column:
-        fn = F.arrow_udf(_hier_fn(self._bc, root_key), HIER_TYPE)
-        return fn(F.col(terms) if isinstance(terms, str) else terms)
+    def by_scope(self, terms: str, scope_key: str) -> Column:
+        """Best class of each row among those of the scope that its ``scope_key`` names.
+
+        ``score`` and ``log_sum`` are null where these scopes lack the row's.
+        """
+        return F.arrow_udf(_by_scope_fn(self._bc), PARTIAL_TYPE)(F.col(terms), F.col(scope_key))
 
     def release(self) -> None:
         self._bc.unpersist()
@@ -246,38 +264,88 @@ def _by_scope_fn(bc):
     def score(arr: pa.Array, scope_keys: pa.Array) -> pa.Array:
         prep = _prepared(bc)
         n, rows, gids = _pairs(arr, prep)
-        keys = np.asarray(_combined_list(scope_keys), dtype=object)
-        top_idx = np.zeros(n, dtype=np.int32)
-        parents = np.full(n, None, dtype=object)
-        labels = np.full(n, None, dtype=object)
-        probs = np.full(n, np.nan)
-        names, codes = np.unique(keys.astype(str), return_inverse=True) if n else ([], keys)
-        for code, sel, local_rows, local_gids in _split_by(np.asarray(codes), rows, gids):
+        index = np.zeros(n, dtype=np.int32)
+        parents, labels = np.full(n, None, dtype=object), np.full(n, None, dtype=object)
+        best, log_sum = np.full(n, np.nan), np.full(n, np.nan)
+        names, codes = np.unique(np.asarray(scope_keys.to_pylist(), dtype=object).astype(str),
+                                 return_inverse=True)
+        for code, sel, local_rows, local_gids in _split_by(codes, rows, gids):
             scope = prep["scopes"].get(str(names[code]))
             if scope is None or len(scope["labels"]) == 0:
                 continue
-            top, top_p = _predict(scope, len(sel), local_rows, local_gids)
-            top_idx[sel] = top
+            top, best[sel], log_sum[sel] = _best(scope, len(sel), local_rows, local_gids)
+            index[sel] = scope["indices"][top]
             parents[sel] = np.asarray(scope["label_parents"], dtype=object)[top]
             labels[sel] = np.asarray(scope["labels"], dtype=object)[top]
-            probs[sel] = top_p
         return pa.StructArray.from_arrays(
-            [pa.array(top_idx), pa.array(parents, type=pa.string()),
-             pa.array(labels, type=pa.string()),
-             pa.array(probs, type=pa.float64(), from_pandas=True)],
-            names=["predicted_index", "predicted_parent", "predicted_child", "probability"])
+            [pa.array(index), pa.array(parents, type=pa.string()), pa.array(labels, type=pa.string()),
+             pa.array(best, type=pa.float64(), from_pandas=True),
+             pa.array(log_sum, type=pa.float64(), from_pandas=True)],
+            names=["predicted_index", "predicted_parent", "predicted_child", "score", "log_sum"])
     return score
 
 
-def _combined_list(arr) -> list:
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
-    return arr.to_pylist()
+ROW, SCOPE_KEY = "__row", "__scope_key"
+
 
+def _numbered(df: DataFrame, terms: str, scope: Column) -> tuple[DataFrame, DataFrame]:
+    """``df`` stored with a number for each row, and what the scorer needs of it."""
+    rows = stored(df.withColumns({SCOPE_KEY: scope, ROW: F.monotonically_increasing_id()}), "rows-to-score")
+    return rows.drop(SCOPE_KEY), rows.select(ROW, SCOPE_KEY, terms)
 
-def score_by_scope(scorer: Scorer, terms: Column | str, scope_key: Column | str) -> Column:
-    """Flat prediction of each row with the model scope named in its ``scope_key``."""
-    fn = F.arrow_udf(_by_scope_fn(scorer._bc), FLAT_TYPE)
-    t = F.col(terms) if isinstance(terms, str) else terms
-    k = F.col(scope_key) if isinstance(scope_key, str) else scope_key
-    return fn(t, k)
+
+def _over_blocks(model: NaiveBayesModel, rows: DataFrame, scored) -> DataFrame:
+    """``scored(scorer)`` of the rows for one block of the model after another."""
+    parts = []
+    for number in range(model.n_blocks):
+        scorer = Scorer(rows.sparkSession, model.block(number))
+        parts.append(stored(rows.select(ROW, scored(scorer).alias("s")).select(ROW, "s.*"), "block-scores"))
+        scorer.release()
+    return reduce(DataFrame.union, parts)
+
+
+def predict_in_blocks(df: DataFrame, model: NaiveBayesModel, terms: str, scope: Column) -> DataFrame:
+    """Add ``__pred``: the best class of each row in its scope, for a model of any size.
+
+    A struct of predicted_index, predicted_parent, predicted_child and probability.
+    """
+    numbered, rows = _numbered(df, terms, scope)
+    found = _over_blocks(model, rows, lambda scorer: scorer.by_scope(terms, SCOPE_KEY)).where("score is not null")
+    best = F.struct("score", -F.col("predicted_index"), "predicted_index", "predicted_parent", "predicted_child")
+    # One log-sum for each block; the best score is taken out before they are added up.
+    merged = found.groupBy(ROW).agg(F.max(best).alias("b"), F.collect_list("log_sum").alias("sums"))
+    total = F.aggregate("sums", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("b.score")))
+    return numbered.join(merged.select(ROW, F.struct(
+        "b.predicted_index", "b.predicted_parent", "b.predicted_child", (1 / total).alias("probability")).alias("__pred")), ROW, "left").drop(ROW)
+
+
+def predict_by_scope(df: DataFrame, model: NaiveBayesModel, terms: str, scope: Column) -> DataFrame:
+    """As ``predict_in_blocks``; a model of one block is broadcast and the rows stay where they are."""
+    if model.n_blocks > 1:
+        return predict_in_blocks(df, model, terms, scope)
+    keyed = df.withColumn(SCOPE_KEY, scope)
+    p = Scorer(df.sparkSession, model.scopes).by_scope(terms, SCOPE_KEY)
+    return keyed.withColumn("__pred", p).withColumn(
+        "__pred", F.col("__pred").withField("probability", F.exp(F.col("__pred.score") - F.col("__pred.log_sum")))).drop(SCOPE_KEY)
+
+
+def class_scores(df: DataFrame, model: NaiveBayesModel, terms: str, scope_key: str) -> DataFrame:
+    """One row for each row of ``df`` and class of the scope: adds label_index, raw and probability."""
+    if model.n_blocks == 1:
+        scored = df.withColumn("__s", Scorer(df.sparkSession, model.scopes).scores(terms, scope_key))
+        total = F.col("__s.log_sum")
+        exploded = scored.select(*df.columns, total.alias("__total"), _classes("__s.label_index", "__s.raw"))
+    else:
+        numbered, rows = _numbered(df, terms, F.lit(scope_key))
+        found = _over_blocks(model, rows, lambda scorer: scorer.scores(terms, scope_key))
+        most = found.groupBy(ROW).agg(F.max("log_sum").alias("most"), F.collect_list("log_sum").alias("sums"))
+        total = F.col("most") + F.log(F.aggregate("sums", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("most"))))
+        exploded = (found.select(ROW, _classes("label_index", "raw")).join(most.select(ROW, total.alias("__total")), ROW)
+                    .join(numbered, ROW))
+    return exploded.where("__c is not null").select(
+        *df.columns, "__c.label_index", "__c.raw", F.exp(F.col("__c.raw") - F.col("__total")).alias("probability"))
+
+
+def _classes(index: str, raw: str) -> Column:
+    """One row for each class; the outer generator keeps Spark from evaluating the scorer twice."""
+    return F.explode_outer(F.arrays_zip(F.col(index).alias("label_index"), F.col(raw).alias("raw"))).alias("__c")

@@ -1,8 +1,9 @@
 """Saving and loading fitted classifiers as Parquet tables.
 
-A saved classifier is a folder of three model tables (``classes``,
-``vocabulary`` with IDF, ``likelihood``), the stop list it normalises text
-with, and a one-row ``meta`` table with its design.  Saving never overwrites:
+A saved classifier is a folder of the model's three tables (``classes``,
+``vocabulary`` with IDF, ``weights``), the stop list it normalises text
+with, and a one-row ``meta`` table with its design.  The tables are copied by
+Spark, so a model of any size can be saved.  Saving never overwrites:
 an existing path is an error and is left as it was.
 """
 
@@ -14,35 +15,31 @@ from tiertext.operators import naive_bayes as nb
 from tiertext.operators.classifiers import FittedClassifier
 from tiertext.session import path_exists
 
-PARTS = ("classes", "vocabulary", "likelihood", "stop_words", "meta")
-
 
 def save(spark: SparkSession, fitted: FittedClassifier, path: str) -> str:
     """Write ``fitted`` under a new ``path``; raise if the path already exists."""
     path = path.rstrip("/")
     if path_exists(spark, path):
         raise FileExistsError(f"{path} already exists; a saved model is never overwritten")
-    m = fitted.model
     tables = {
-        "classes": m.classes_df(spark),
-        "vocabulary": m.vocabulary_df(spark),
-        "likelihood": m.likelihood_df(spark),
+        "classes": fitted.model.classes,
+        "vocabulary": fitted.model.vocabulary,
+        "weights": fitted.model.weights,
         "stop_words": spark.createDataFrame([(w,) for w in fitted.stop_words], "word string"),
         "meta": spark.createDataFrame([(fitted.design, fitted.text_col)],
                                       "design string, text_col string"),
     }
-    for name in PARTS:
-        tables[name].write.mode("errorifexists").parquet(f"{path}/{name}")
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{path}/{name}")
     return path
 
 
 def load(spark: SparkSession, path: str) -> FittedClassifier:
     """Read a classifier written by ``save``."""
     path = path.rstrip("/")
-    classes = nb.to_pandas(spark.read.schema(nb.CLASS_SCHEMA).parquet(f"{path}/classes"))
-    vocab = nb.to_pandas(spark.read.schema(nb.VOCAB_SCHEMA).parquet(f"{path}/vocabulary"))
-    theta = nb.to_pandas(spark.read.schema(nb.LIKELIHOOD_SCHEMA).parquet(f"{path}/likelihood"))
+    model = nb.NaiveBayesModel(spark.read.schema(nb.CLASS_SCHEMA).parquet(f"{path}/classes"),
+                               spark.read.schema(nb.VOCAB_SCHEMA).parquet(f"{path}/vocabulary"),
+                               spark.read.schema(nb.WEIGHT_SCHEMA).parquet(f"{path}/weights"))
     stops = sorted(r["word"] for r in spark.read.parquet(f"{path}/stop_words").collect())
     meta = spark.read.parquet(f"{path}/meta").first()
-    model = nb.model_from_frames(classes, vocab, theta)
     return FittedClassifier(model, stops, meta["design"], meta["text_col"])

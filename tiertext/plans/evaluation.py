@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tiertext.operators import metrics as mx
 from tiertext.operators.classifiers import TERMS, labelled
-from tiertext.operators.scoring import score_by_scope
+from tiertext.operators.scoring import predict_by_scope
 from tiertext.plans import posts as pp
+from tiertext.session import stored
 from tiertext.sources import tables
 
 PARENT, CHILD = "first_level_label", "second_level_label"
@@ -77,24 +78,30 @@ def level_pairs(predictions: DataFrame, parent_col: str = PARENT, child_col: str
     Leaf labels are compared as pairs, so a row routed to the wrong parent is
     always wrong at the child level.
     """
-    leaf_actual = F.struct(F.col(parent_col).alias("parent"), F.col(child_col).alias("child"))
-    leaf_pred = F.struct(F.col("predicted_parent").alias("parent"),
-                         F.col("predicted_child").alias("child"))
-    parent = predictions.select(
-        F.lit("parent").alias("level"),
-        F.struct(F.col(parent_col).alias("parent"), F.lit(None).cast("string").alias("child"))
-        .alias("actual"),
-        F.struct(F.col("predicted_parent").alias("parent"),
-                 F.lit(None).cast("string").alias("child")).alias("predicted"))
-    child = predictions.select(F.lit("child").alias("level"), leaf_actual.alias("actual"),
-                               leaf_pred.alias("predicted"))
-    return parent.unionByName(child)
+    def level(name: str, child: Column | None, predicted_child: Column | None) -> Column:
+        none = F.lit(None).cast("string")
+        return F.struct(
+            F.lit(name).alias("level"),
+            F.struct(F.col(parent_col).alias("parent"), (none if child is None else child).alias("child"))
+            .alias("actual"),
+            F.struct(F.col("predicted_parent").alias("parent"),
+                     (none if predicted_child is None else predicted_child).alias("child"))
+            .alias("predicted"))
+
+    both = F.array(level("parent", None, None),
+                   level("child", F.col(child_col), F.col("predicted_child")))
+    # One scan and one scoring pass; the outer generator keeps Spark from scoring a second time.
+    return predictions.select(F.explode_outer(both).alias("x")).select("x.*")
 
 
 def level_summary(predictions: DataFrame, parent_col: str = PARENT, child_col: str = CHILD
                   ) -> DataFrame:
     """n, accuracy and weighted precision of each level, in one grouped pass."""
-    pairs = level_pairs(predictions, parent_col, child_col)
+    return summarise_levels(level_pairs(predictions, parent_col, child_col))
+
+
+def summarise_levels(pairs: DataFrame) -> DataFrame:
+    """n, accuracy and weighted precision of each level of ``level_pairs``."""
     return mx.summary(pairs, group_cols=["level"]).select("level", "n", "accuracy",
                                                           "weighted_precision")
 
@@ -191,7 +198,7 @@ def per_level_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     compares (parent, child) leaves, so a misrouted post is an off-diagonal
     cell.  Zero cells are included; ``n`` sums to the labelled rows per level.
     """
-    pairs = level_pairs(labelled_predictions(spark, data_dir))
+    pairs = stored(level_pairs(labelled_predictions(spark, data_dir)), "level-pairs")
     m = mx.confusion_matrix(pairs, group_cols=["level"])
     return m.select("level", F.col("actual.parent").alias("actual_parent"),
                     F.col("actual.child").alias("actual_child"),
@@ -209,11 +216,9 @@ def per_parent_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = pp.hierarchical_classifier(spark, data_dir)
     posts = labelled(pp.load_posts(spark, data_dir), PARENT, CHILD)
     staged = fitted.with_terms(posts.select(PARENT, CHILD, "text"))
-    scorer = fitted.scorer(spark)
-    key = F.concat(F.lit("child:"), F.col(PARENT))
-    scored = staged.select(PARENT, CHILD,
-                           score_by_scope(scorer, F.col(TERMS), key).alias("p"))
+    scored = predict_by_scope(staged.select(PARENT, CHILD, TERMS), fitted.model, TERMS,
+                              F.concat(F.lit("child:"), F.col(PARENT)))
     pairs = scored.select(F.col(PARENT).alias("parent"), F.col(CHILD).alias("actual"),
-                          F.col("p.predicted_child").alias("predicted"))
+                          F.col("__pred.predicted_child").alias("predicted"))
     return mx.summary(pairs, group_cols=["parent"]).select(
         "parent", F.col("n").alias("n_rows"), "accuracy", "weighted_f1")

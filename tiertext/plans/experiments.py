@@ -26,9 +26,9 @@ from tiertext.operators.classifiers import FlatClassifier, HierarchicalClassifie
 from tiertext.operators.features import CHILD, LEAF, ROOT
 from tiertext.plans import corpus as pc
 from tiertext.sources import corpus as cp
-from tiertext.plans.evaluation import level_pairs, level_summary
+from tiertext.plans.evaluation import level_pairs, summarise_levels
 from tiertext.plans.posts import load_stop_words
-from tiertext.session import ship_package, work_path
+from tiertext.session import ship_package, stored, work_path
 from tiertext.sources import tables
 
 
@@ -128,10 +128,11 @@ def run_flat(files: DataFrame | str, stop_words: list[str], out_dir: str,
         _write(_folds(fitted, bags, [(F.lit(f"{LEAF}:"), F.col("parent"), F.col("child"))],
                       settings), f"{out_dir}/folds")
         bags.unpersist()
-        _write(fitted.model.vocabulary_df(spark).select("term", "term_index", "term_count",
-                                                        "doc_freq", "idf"),
+        _write(fitted.model.vocabulary.select("term", "term_index", "term_count",
+                                               "doc_freq", "idf"),
                f"{out_dir}/vocabulary")
-        pairs = _leaf_pairs(fitted.transform(valid))
+        # The validation records are scored once; all reports come from the stored pairs.
+        pairs = stored(_leaf_pairs(fitted.transform(valid)), "leaf-pairs")
         _write(_flat_matrix(mx.confusion_matrix(pairs)), f"{out_dir}/confusion_matrix")
         return _write(_metrics_rows(data, pairs), f"{out_dir}/metrics")
     finally:
@@ -164,8 +165,7 @@ def run_hierarchical(files: DataFrame | str, stop_words: list[str], out_dir: str
         _write(_folds(fitted, bags, _hierarchical_scopes(), settings), f"{out_dir}/folds")
         bags.unpersist()
         store.save(spark, fitted, f"{out_dir}/model")
-        pred = fitted.transform(valid)
-        pairs = level_pairs(pred, "parent", "child")
+        pairs = stored(level_pairs(fitted.transform(valid), "parent", "child"), "level-pairs")
         # Both levels' matrices in one grouped pass, one folder per level.
         matrix = mx.confusion_matrix(pairs, group_cols=["level"])
         matrix.select("level", F.col("actual.parent").alias("actual_parent"),
@@ -173,7 +173,7 @@ def run_hierarchical(files: DataFrame | str, stop_words: list[str], out_dir: str
                       F.col("predicted.parent").alias("predicted_parent"),
                       F.col("predicted.child").alias("predicted_child"), "n") \
             .write.mode("errorifexists").partitionBy("level").parquet(f"{out_dir}/confusion_matrix")
-        return _write(level_summary(pred, "parent", "child"), f"{out_dir}/levels")
+        return _write(summarise_levels(pairs), f"{out_dir}/levels")
     finally:
         data.unpersist()
 

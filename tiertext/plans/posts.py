@@ -169,7 +169,7 @@ def flat_classifier(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priors and likelihoods of the flat leaf model trained on all labelled posts."""
     model = flat_classifier(spark, data_dir).model
-    params = model.parameters_df(spark)
+    params = model.parameters()
     return params.select(F.col("label_parent").alias("parent_label"),
                          F.col("label").alias("child_label"), "label_index", "log_prior",
                          "term", "log_likelihood")
@@ -202,15 +202,15 @@ def hierarchical_classifier(spark: SparkSession, data_dir: str,
     return est.fit(posts)
 
 
-def _hier_parameters(spark: SparkSession, model: nb.NaiveBayesModel) -> DataFrame:
-    params = model.parameters_df(spark)
+def _hier_parameters(model: nb.NaiveBayesModel) -> DataFrame:
+    params = model.parameters()
     return params.select("scope_kind", "scope_parent", "label", "label_index", "log_prior",
                          "term", "log_likelihood")
 
 
 def hierarchical_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priors and likelihoods of the root model and of every parent's child model."""
-    return _hier_parameters(spark, hierarchical_classifier(spark, data_dir).model)
+    return _hier_parameters(hierarchical_classifier(spark, data_dir).model)
 
 
 # Settings of the child-override job: parent -> (smoothing, child vocabulary size).
@@ -220,13 +220,13 @@ CHILD_OVERRIDES = {"radio": (0.8, 300), "garden": (2.0, 50)}
 def hierarchical_fit_child_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-level model with its own smoothing and vocabulary size for chosen parents."""
     model = hierarchical_classifier(spark, data_dir, CHILD_OVERRIDES).model
-    return _hier_parameters(spark, model)
+    return _hier_parameters(model)
 
 
 def per_parent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parent's own vocabulary (top 500 terms) with its IDF."""
     model = hierarchical_classifier(spark, data_dir).model
-    vocab = model.vocabulary_df(spark).where(F.col("scope_kind") == CHILD)
+    vocab = model.vocabulary.where(F.col("scope_kind") == CHILD)
     return vocab.select(F.col("scope_parent").alias("parent"), "term", "term_index",
                         "term_count", "doc_freq", "idf")
 
@@ -454,7 +454,7 @@ def child_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     the parents (sorted), their number, and the range of its IDF.
     """
     model = hierarchical_classifier(spark, data_dir).model
-    vocab = model.vocabulary_df(spark).where(F.col("scope_kind") == CHILD)
+    vocab = model.vocabulary.where(F.col("scope_kind") == CHILD)
     return (vocab.groupBy("term")
             .agg(F.count(F.lit(1)).alias("n_parents"),
                  F.sort_array(F.collect_list("scope_parent")).alias("parents"),

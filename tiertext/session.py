@@ -67,6 +67,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    What is built on it starts from the written table: nothing before it is
+    computed again, also when an executor is lost.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Hadoop-compatible path exists (works for local and cluster file systems)."""
     jvm = spark.sparkContext._jvm
