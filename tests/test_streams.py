@@ -6,6 +6,7 @@ All posts and pages are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tiertext.plans.articles import compact_store, read_store
 from tiertext.sources.tables import TAGGED_POSTS, WEB_PAGES
@@ -39,3 +40,49 @@ def test_new_stream_keeps_a_compacted_store(spark, scratch_dir):
         if i == 0:
             compact_store(spark, *stores)
     assert {r["url"] for r in read_store(spark, stores[1]).collect()} == {"https://news.test/0", "https://news.test/1"}
+
+
+def test_model_follows_the_posts_batch_by_batch(spark, scratch_dir):
+    """After every batch, also across a restart, the model equals one trained on all posts so far.
+
+    The posts are made up for the test.
+    """
+    from tiertext.operators.classifiers import HierarchicalClassifier
+
+    schema = "first_level_label string, second_level_label string, text string"
+    batches = [
+        [("pets", "cats", "purr meow cats"), ("pets", "dogs", "bark dogs"), ("pets", None, "ignored words"),
+         ("pets", "cats", "purr meow cats")],
+        [("pets", None, "no labelled post at all"), ("pets", None, None)],
+        [("tech", "code", "bug bug compile"), ("pets", "birds", "sing fly"), ("tech", "code", None)],
+        [("tech", "misc", "bark compile"), ("pets", "dogs", "bark bark bark")],
+    ]
+    classifier = HierarchicalClassifier(["the"], root_vocab_size=4, child_vocab_size=3)
+    landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+
+    def parameters(fitted):
+        return {(r.scope, r.label, r.label_index, r.term, round(r.log_prior, 9), round(r.log_likelihood, 9))
+                for r in fitted.model.parameters().collect()}
+
+    seen = []
+    for posts in batches:
+        rows = spark.createDataFrame(posts, schema).coalesce(1)
+        rows.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        jobs.model_update_stream(stream, classifier, out, checkpoint).awaitTermination()
+        seen += posts
+        anew = parameters(classifier.fit(spark.createDataFrame(seen, schema)))
+        assert parameters(jobs.latest_model(spark, out)) == anew and anew
+
+
+def test_counts_that_a_later_batch_took_up_are_removed(spark, scratch_dir):
+    """One run over several files, one file a batch; the posts are made up for the test."""
+    from tiertext.operators.classifiers import FlatClassifier
+
+    schema = "first_level_label string, second_level_label string, text string"
+    landing, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+    spark.createDataFrame([("a", str(i), f"word{chr(97 + i)}") for i in range(4)], schema).repartition(4).write.parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    jobs.model_update_stream(stream, FlatClassifier([], 10), out, checkpoint).awaitTermination()
+    assert len(os.listdir(os.path.join(out, "counts"))) == 2
+    assert len(jobs.latest_model(spark, out).model.scope("leaf").labels) == 4

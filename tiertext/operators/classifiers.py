@@ -37,8 +37,12 @@ class FlatClassifier:
 
     def fit_bags(self, docs: DataFrame, bag_col: str) -> "FittedClassifier":
         """Fit on labelled rows whose text is already a bag of normalised terms."""
-        model = nb.fit(docs, nb.flat_settings(self.vocab_size, self.smoothing),
-                       self.parent_col, self.child_col, bag_col)
+        return self.fitted(nb.fit(docs, self.settings(), self.parent_col, self.child_col, bag_col))
+
+    def settings(self) -> list[nb.ScopeSettings]:
+        return nb.flat_settings(self.vocab_size, self.smoothing)
+
+    def fitted(self, model: nb.NaiveBayesModel) -> "FittedClassifier":
         return FittedClassifier(model, list(self.stop_words), "flat", self.text_col)
 
 
@@ -70,7 +74,9 @@ class HierarchicalClassifier:
 
     def fit_bags(self, docs: DataFrame, bag_col: str) -> "FittedClassifier":
         """Fit on labelled rows whose text is already a bag of normalised terms."""
-        model = nb.fit(docs, self.settings(), self.parent_col, self.child_col, bag_col)
+        return self.fitted(nb.fit(docs, self.settings(), self.parent_col, self.child_col, bag_col))
+
+    def fitted(self, model: nb.NaiveBayesModel) -> "FittedClassifier":
         return FittedClassifier(model, list(self.stop_words), "hierarchical", self.text_col)
 
 
@@ -100,7 +106,10 @@ class FittedClassifier:
         ``predicted_child``, ``predicted_index`` and ``probability``, the
         hierarchical one ``predicted_parent``, ``parent_probability``,
         ``predicted_child`` and ``child_probability``."""
-        staged = self.with_terms(df, text_col)
+        return self.predict(self.with_terms(df, text_col)).drop(TERMS)
+
+    def predict(self, staged: DataFrame) -> DataFrame:
+        """As ``transform``, for rows that ``with_terms`` has given their terms; these stay."""
         if self.design == "flat":
             cols = ["predicted_parent", "predicted_child", "predicted_index", "probability"]
         else:
@@ -109,10 +118,10 @@ class FittedClassifier:
         if self.model.n_blocks > 1:
             out = self._predict_in_blocks(staged)
         else:
-            scorer = self.scorer(df.sparkSession)
+            scorer = self.scorer(staged.sparkSession)
             out = staged.withColumn("__pred", scorer.flat(TERMS, f"{LEAF}:") if self.design == "flat"
                                     else scorer.hierarchical(TERMS, f"{ROOT}:"))
-        return out.select(*[c for c in out.columns if c not in ("__pred", TERMS)],
+        return out.select(*[c for c in out.columns if c != "__pred"],
                           *[F.col(f"__pred.{c}").alias(c) for c in cols])
 
     def _predict_in_blocks(self, staged: DataFrame) -> DataFrame:

@@ -69,6 +69,13 @@ def leaf_term_stats(docs: DataFrame, parent_col: str, child_col: str,
             .agg(F.sum("tf").alias("occurrences"), F.count(F.lit(1)).alias("n_docs")))
 
 
+def added_counts(counts: DataFrame) -> DataFrame:
+    """Counts per leaf, or per leaf and term, of several corpora added up."""
+    sums = [c for c in ("occurrences", "n_docs") if c in counts.columns]
+    return (counts.groupBy(*[c for c in counts.columns if c not in sums])
+            .agg(*[F.sum(c).alias(c) for c in sums]))
+
+
 def _scope_columns(kind: str) -> tuple[Column, Column, Column, Column]:
     """(scope, scope_parent, label_parent, label) expressions over leaf columns."""
     if kind == ROOT:

@@ -193,16 +193,21 @@ def flat_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- hierarchical model ---------------------------------------------------------------
 
+def two_level_settings(spark: SparkSession, data_dir: str,
+                       overrides: dict[str, tuple[float, int]] | None = None
+                       ) -> HierarchicalClassifier:
+    """The two-level classifier with the stored stop list, not yet fitted."""
+    return HierarchicalClassifier(load_stop_words(spark, data_dir), VOCAB_SIZE, CHILD_VOCAB_SIZE,
+                                  1.0, overrides=dict(overrides or {}))
+
+
 def hierarchical_classifier(spark: SparkSession, data_dir: str,
                             overrides: dict[str, tuple[float, int]] | None = None):
     """The two-level classifier fitted on every labelled post."""
-    posts = load_posts(spark, data_dir)
-    est = HierarchicalClassifier(load_stop_words(spark, data_dir), VOCAB_SIZE, CHILD_VOCAB_SIZE,
-                                 1.0, overrides=dict(overrides or {}))
-    return est.fit(posts)
+    return two_level_settings(spark, data_dir, overrides).fit(load_posts(spark, data_dir))
 
 
-def _hier_parameters(model: nb.NaiveBayesModel) -> DataFrame:
+def hierarchical_parameters(model: nb.NaiveBayesModel) -> DataFrame:
     params = model.parameters()
     return params.select("scope_kind", "scope_parent", "label", "label_index", "log_prior",
                          "term", "log_likelihood")
@@ -210,7 +215,7 @@ def _hier_parameters(model: nb.NaiveBayesModel) -> DataFrame:
 
 def hierarchical_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priors and likelihoods of the root model and of every parent's child model."""
-    return _hier_parameters(hierarchical_classifier(spark, data_dir).model)
+    return hierarchical_parameters(hierarchical_classifier(spark, data_dir).model)
 
 
 # Settings of the child-override job: parent -> (smoothing, child vocabulary size).
@@ -220,7 +225,7 @@ CHILD_OVERRIDES = {"radio": (0.8, 300), "garden": (2.0, 50)}
 def hierarchical_fit_child_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-level model with its own smoothing and vocabulary size for chosen parents."""
     model = hierarchical_classifier(spark, data_dir, CHILD_OVERRIDES).model
-    return _hier_parameters(model)
+    return hierarchical_parameters(model)
 
 
 def per_parent_features(spark: SparkSession, data_dir: str) -> DataFrame:

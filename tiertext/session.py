@@ -61,9 +61,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing path under the shared checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
+def work_path(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """A new, not yet existing path under ``base``, by default the shared checkpoint folder."""
+    base = (base or checkpoint_dir(spark)).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the calling job wrote itself in the same run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over the cores before per-row Python work.
 

@@ -22,9 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiertext.functions.html import ARTICLE_CLASS
-from tiertext.operators.classifiers import FittedClassifier
+from tiertext.operators import features as fx
+from tiertext.operators import store
+from tiertext.operators.classifiers import (BAG, FittedClassifier, FlatClassifier,
+                                            HierarchicalClassifier, labelled)
+from tiertext.operators.naive_bayes import fit_counts
+from tiertext.operators.normalize import with_term_bag
 from tiertext.plans.articles import merge_latest, page_articles, read_store, upsert_store
 from tiertext.sources import corpus as cp
+from tiertext.session import remove_folder, work_path
 from tiertext.sources import search as sr
 
 BATCH = "batch_id"
@@ -127,6 +133,55 @@ def score_posts_stream(posts: DataFrame, fitted: FittedClassifier, out_path: str
             .format("parquet").outputMode("append").start(out_path))
 
 
+# ---- labelled posts -> a classifier that keeps up with them ----------------------------------
+
+def model_update_stream(posts: DataFrame, classifier: FlatClassifier | HierarchicalClassifier,
+                        out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a classifier up to date with arriving labelled posts.
+
+    What the model needs of old posts are counts per leaf and per leaf and term, and
+    these add up.  So every micro-batch adds its own counts to those after the
+    batch before, writes the sums, and fits the model from them; no post is read
+    twice.  A replayed batch starts from the same earlier sums, so it counts once.
+    After each batch ``latest_model`` gives a classifier equal to one trained on all
+    posts so far.  Older models stay in ``out_path`` for those who still use them;
+    counts that a later batch has taken up are removed.
+    """
+    spark, written = posts.sparkSession, []
+
+    def folder(key: str) -> str:
+        return f"{out_path.rstrip('/')}/counts/{key}"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        docs = with_term_bag(labelled(df, classifier.parent_col, classifier.child_col),
+                             classifier.stop_words, classifier.text_col, BAG)
+        labels = (classifier.parent_col, classifier.child_col)
+        counts = {"docs": fx.leaf_doc_counts(docs, *labels),
+                  "terms": fx.leaf_term_stats(docs, *labels, BAG)}
+        key, before = _batch_key(df, batch_id), _batch_key(df, batch_id - 1)
+        for name, rows in counts.items():
+            if batch_id:
+                rows = fx.added_counts(rows.unionByName(df.sparkSession.read.parquet(f"{folder(before)}/{name}")))
+            rows.write.mode("overwrite").parquet(f"{folder(key)}/{name}")
+            counts[name] = df.sparkSession.read.parquet(f"{folder(key)}/{name}")
+        fitted = classifier.fitted(fit_counts(counts["docs"], counts["terms"], classifier.settings()))
+        # A replayed batch saves its model anew; the version written last names the one that counts.
+        path = store.save(df.sparkSession, fitted, work_path(spark, f"{key}", f"{out_path.rstrip('/')}/models"))
+        version = df.sparkSession.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+        _write_batch(version, f"{out_path.rstrip('/')}/versions", key)
+        written.append(key)
+        if len(written) > 2:
+            remove_folder(spark, folder(written.pop(0)))
+
+    return _start(posts, checkpoint, available_now, "model_update").foreachBatch(batch).start()
+
+
+def latest_model(spark: SparkSession, out_path: str) -> FittedClassifier:
+    """The classifier after the last finished micro-batch."""
+    versions = spark.read.parquet(f"{out_path.rstrip('/')}/versions")
+    return store.load(spark, versions.agg(F.max_by("path", "saved_at")).first()[0])
+
+
 # ---- posts -> counts per leaf and day -------------------------------------------------------
 
 def daily_leaf_counts_stream(posts: DataFrame, out_path: str, checkpoint: str,
