@@ -10,6 +10,8 @@ and exercises every metric on real, imperfect pairs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +135,60 @@ def misrouting_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n_child_wrong_routed_right"))
 
 
+def misrouting_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that push labelled posts to a wrong parent topic, and how strongly.
+
+    For every wrong turn (parent, predicted_parent) and root vocabulary term:
+    ``push`` is what the term adds to the score of the predicted parent over that of
+    the true one, summed over the posts; with the priors, the pushes add up to the
+    whole difference of the scores.  A negative push speaks for the true parent.
+    """
+    fitted = pp.hierarchical_classifier(spark, data_dir)
+    posts = labelled(pp.load_posts(spark, data_dir), PARENT, CHILD)
+    scored = fitted.predict(fitted.with_terms(posts.select(PARENT, CHILD, "text")))
+    wrong = ~F.col("predicted_parent").eqNullSafe(F.col(PARENT))
+    # Sorted terms stand together, so the first of a run counts the post once.  Right posts
+    # have no terms here instead of being filtered, which would score them twice.
+    terms = F.sort_array(F.when(wrong, F.col(TERMS)))
+    marked = F.transform(terms, lambda t, i: F.struct(
+        t.alias("term"), ((i == 0) | (F.get(terms, i - 1) != t)).cast("long").alias("first")))
+    counts = (scored.select(F.col(PARENT).alias("parent"), "predicted_parent", F.inline_outer(marked))
+              .where("term is not null").groupBy("parent", "predicted_parent", "term")
+              .agg(F.sum("first").alias("n_rows"), F.count("*").alias("occurrences")))
+    root = fitted.model.parameters().where("scope_kind = 'root'").select("label", "term", "log_likelihood")
+    idf = fitted.model.vocabulary.where("scope_kind = 'root'").select("term", "idf")
+    own, other = (root.withColumnsRenamed({"label": label, "log_likelihood": name})
+                  for label, name in (("parent", "own"), ("predicted_parent", "other")))
+    push = F.col("occurrences") * F.col("idf") * (F.col("other") - F.col("own"))
+    return (counts.join(idf, "term").join(own, ["parent", "term"]).join(other, ["predicted_parent", "term"])
+            .select("parent", "predicted_parent", "term", "n_rows", push.alias("push")))
+
+
+# Posts from this instant on are scored by the model of the posts before it.
+REPORT_FROM = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def monthly_quality_report(spark: SparkSession, data_dir: str, start: dt.datetime = REPORT_FROM) -> DataFrame:
+    """How well the two-level model of the posts before ``start`` does in each month since.
+
+    Months are those of ``ingested_at`` in UTC.  A post of a leaf that had no posts
+    before ``start`` counts as new, and its child prediction as wrong.
+    """
+    posts = labelled(pp.load_posts(spark, data_dir), PARENT, CHILD)
+    before = F.col("ingested_at") < F.timestamp_seconds(F.lit(start.timestamp()))
+    fitted = pp.two_level_settings(spark, data_dir).fit(posts.where(before))
+    scored = fitted.transform(posts.where(~before).select(PARENT, CHILD, "ingested_at", "text"))
+    known = (fitted.model.classes.where("scope_kind = 'child'")
+             .select(F.col("scope_parent").alias(PARENT), F.col("label").alias(CHILD), F.lit(True).alias("known")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    right = F.col("predicted_parent").eqNullSafe(F.col(PARENT))
+    both = right & F.col("predicted_child").eqNullSafe(F.col(CHILD))
+    return (scored.join(known, [PARENT, CHILD], "left").groupBy(F.trunc(day, "month").alias("month"))
+            .agg(F.count("*").alias("n_rows"), F.count_if(F.col("known").isNull()).alias("n_new_leaf"),
+                 F.avg(right.cast("double")).alias("parent_accuracy"),
+                 F.avg(both.cast("double")).alias("child_accuracy")))
+
+
 # ---- reference SQL (DuckDB) over the stored tables, for tests --------------------------
 
 HEADER_PAIRS_SQL = r"""
