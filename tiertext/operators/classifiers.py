@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiertext.operators import crossval as cv
 from tiertext.operators import naive_bayes as nb
 from tiertext.operators.features import CHILD, LEAF, ROOT
 from tiertext.operators.normalize import with_term_bag, with_terms
@@ -39,6 +40,12 @@ class FlatClassifier:
         """Fit on labelled rows whose text is already a bag of normalised terms."""
         return self.fitted(nb.fit(docs, self.settings(), self.parent_col, self.child_col, bag_col))
 
+    def fold_scores(self, docs: DataFrame, bag_col: str, n_folds: int) -> DataFrame:
+        """Rows and weighted F1 of each held-out fold (column ``fold`` of ``docs``)."""
+        leaves = docs.select(F.lit(f"{LEAF}:").alias("scope"), F.col(self.parent_col).alias("label_parent"),
+                             F.col(self.child_col).alias("label"), "fold", F.col(bag_col).alias("bag"))
+        return cv.cross_validate(leaves, self.fit_bags(docs, bag_col).model, n_folds).drop("scope")
+
     def settings(self) -> list[nb.ScopeSettings]:
         return nb.flat_settings(self.vocab_size, self.smoothing)
 
@@ -98,6 +105,12 @@ class FittedClassifier:
             self._scorer = Scorer(spark, self.model.scopes)
         return self._scorer
 
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the classifier to a new path; ``store.load`` reads it."""
+        from tiertext.operators import store  # it builds on this module
+
+        return store.save(spark, self, path)
+
     def with_terms(self, df: DataFrame, text_col: str | None = None) -> DataFrame:
         return with_terms(df, self.stop_words, text_col or self.text_col, TERMS)
 

@@ -267,9 +267,10 @@ def fit(docs: DataFrame, settings: list[ScopeSettings], parent_col: str = "paren
     leaf_docs = fx.leaf_doc_counts(docs, parent_col, child_col).persist()
     leaf_terms = fx.leaf_term_stats(docs, parent_col, child_col, bag_col).persist()
     try:
-        if leaf_docs.isEmpty():
+        model = fit_counts(leaf_docs, leaf_terms, settings)
+        if model.classes.isEmpty():
             raise ValueError("no labelled rows to fit on")
-        return fit_counts(leaf_docs, leaf_terms, settings)
+        return model
     finally:
         leaf_terms.unpersist()
         leaf_docs.unpersist()

@@ -21,6 +21,7 @@ from tiertext.operators import store
 from tiertext.operators.classifiers import (FlatClassifier, HierarchicalClassifier, labelled)
 from tiertext.operators.features import CHILD, LEAF, ROOT
 from tiertext.operators.estimators import EstimatorClassifier
+from tiertext.operators.selection import selected
 from tiertext.operators.labels import decode_labels, index_labels
 from tiertext.session import ship_package, spread, work_path
 from tiertext.sources import tables
@@ -309,10 +310,11 @@ def _materialised(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5,
-                   seed: int = SEED) -> DataFrame:
-    """5-fold weighted F1 of the flat model; the refit model is the plain fit on all rows.
+                   seed: int = SEED, path: str | None = None) -> DataFrame:
+    """5-fold weighted F1 of the flat model; the model refitted on all rows is saved.
 
-    The posts are stemmed once: the fit and the folds share one cached bag table.
+    It goes to ``path`` (default: a new folder).  The posts are stemmed once: the fit
+    and the folds share one cached bag table.
     """
     stops = load_stop_words(spark, data_dir)
     posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
@@ -321,6 +323,7 @@ def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5,
         "bag").persist()
     try:
         fitted = FlatClassifier(stops, VOCAB_SIZE, 1.0).fit_bags(bags, "bag")
+        fitted.save(spark, path or work_path(spark, "flat-model"))
         docs = bags.select(F.lit(f"{LEAF}:").alias("scope"), F.col(PARENT).alias("label_parent"),
                            F.col(CHILD_LABEL).alias("label"), "fold", "bag")
         result = cv.cross_validate(docs, fitted.model, n_folds)
@@ -411,6 +414,28 @@ def estimator_classify(spark: SparkSession, data_dir: str, estimator) -> DataFra
 OVR_PARALLELISM = 8
 
 
+def default_candidates(stop_words: list[str]) -> dict:
+    """Naive Bayes with two settings, and one-vs-rest over Naive Bayes."""
+    one_vs_rest = OneVsRest(classifier=NaiveBayes(smoothing=0.8), parallelism=OVR_PARALLELISM)
+    return {"nb_1.0": FlatClassifier(stop_words, 1000, 1.0), "nb_0.8": FlatClassifier(stop_words, 300, 0.8),
+            "ovr_nb_0.8": EstimatorClassifier(one_vs_rest, stop_words, 300)}
+
+
+def estimator_selection(spark: SparkSession, data_dir: str, candidates: dict | None = None,
+                        path: str | None = None, n_folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Compare classifiers on the labelled posts by cross-validation and keep the best one.
+
+    The best candidate is fitted on all labelled posts and saved under ``path``
+    (default: a new folder).
+    """
+    stops = load_stop_words(spark, data_dir)
+    posts = labelled(load_posts(spark, data_dir), PARENT, CHILD_LABEL)
+    bags = nz.with_term_bag(posts, stops).select(
+        PARENT, CHILD_LABEL, sp.fold_column(n_folds, seed, FOLD_HASH_COLUMNS).alias("fold"), "bag")
+    return selected(bags, "bag", candidates or default_candidates(stops), n_folds,
+                    path or work_path(spark, "selected-classifier"))
+
+
 def custom_estimator_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat classifier with one-vs-rest over Naive Bayes as its estimator."""
     # The binary models are independent, so several are fitted at once.
