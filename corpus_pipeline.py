@@ -20,8 +20,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     They are dealt out anew, as later stages would otherwise inherit uneven input files.
     """
     ship_package(spark)
-    trusted = quality.labelled_good(docs, read(spark, sf_dir, "labels"))
-    return quality.classify(docs, trusted).where("keep").select(docs.columns).repartition("doc_id")
+    judged = quality.classify_labelled(docs, read(spark, sf_dir, "labels"), names=("_perplexity", "_keep"))
+    return judged.where("_keep").select(docs.columns).repartition("doc_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

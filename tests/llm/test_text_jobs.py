@@ -6,6 +6,7 @@ All texts, addresses and numbers are made up for these tests.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import random
 from collections import Counter, defaultdict
@@ -208,8 +209,13 @@ def test_masking_keeps_columns(spark):
 
 def test_archive_round_trip(spark):
     pages = [(5, "http://a/1", "<p>é</p>"), (3, "http://a/2", "<p>é</p>"), (4, None, None), (9, "http://b", ""), (7, "http://c", "x" * 200_000)]
+    repeated = [(7, "http://d", "another page"), (5, "http://a/1", "<p>é</p>")]
     path = work_path(spark, "test-archive")
-    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    schema = "page_id long, url string, html string"
+    warc.write_archive(spark.createDataFrame(pages + repeated, schema), f"{path}-repeated")
+    again = warc.read_archive(spark, f"{path}-repeated").select("page_id", F.decode("payload", "UTF-8")).collect()
+    assert sorted(map(tuple, again)) == sorted((i, h or "") for i, _, h in pages + repeated)
+    warc.write_archive(spark.createDataFrame(pages, schema), path)
     assert spark.read.parquet(f"{path}/payloads").count() == 3
     records = warc.read_archive(spark, path).withColumn("record", warc.warc_record(F.col("header"), F.col("payload"))).collect()
     html = {i: (h or "").encode() for i, _, h in pages}
@@ -218,6 +224,7 @@ def test_archive_round_trip(spark):
         head, _, block = bytes(r["record"]).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         assert len(block) == int(fields["Content-Length"]) + 4
+        assert dt.datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ").year >= 2025
         assert fields["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(html[r["page_id"]]).digest()).decode()
         assert fields.get("WARC-Refers-To") == {5: "<urn:page:3>", 9: "<urn:page:4>"}.get(r["page_id"])
 
@@ -225,8 +232,9 @@ def test_archive_round_trip(spark):
 def test_language_model_matches_dense_formula(spark):
     rng = random.Random(6)
     good = {i: " ".join(words(rng, 80)).capitalize() + "." for i in range(60)}
-    model = quality.fit(frame(spark, good))
-    assert np.allclose(np.exp(model.log_p).reshape(-1, quality.SYMBOLS).sum(1), 1, atol=1e-3)
+    models = quality.fit(quality.halved(frame(spark, good)))
+    for model in models:
+        assert np.allclose(np.exp(model.log_p).reshape(-1, quality.SYMBOLS).sum(1), 1, atol=1e-3)
     odd = {100: "$$$ !!! " * 40, 101: "", 102: None, 103: " ".join(words(rng, 80)).capitalize() + "."}
     docs = frame(spark, good | odd).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
     kept = {r["doc_id"]: r["keep"] for r in quality.classify(docs, frame(spark, good)).collect()}

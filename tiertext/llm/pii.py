@@ -22,8 +22,11 @@ from tiertext.llm.common import read, text_or_empty
 from tiertext.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is found by its @: names are read backwards from there, domains forwards.
+# So a long run of letters is read once, not once for each place where a name could start.
+NAME_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -38,12 +41,12 @@ SUSPECT = re.compile("[" + "".join(map(chr, LOOK_ALIKES)) + "]")
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
 DISGUISE = re.compile(
     rf"(?P<digits>(?<![^\W0-9]){_DIGIT}(?:[\s,-]+{_DIGIT})*(?![^\W0-9])(?:(?<=plus)\s+(?=[0-9]))?)"
-    r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+\s*(?:[\[({<]\s*dot|dot\s)))"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))", re.IGNORECASE)
+    r"|(?P<at>(?<!\s)\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*|(?<!\s)\s++at\s++(?=[a-z0-9-]+\s*(?:[\[({<]\s*dot|dot\s)))"
+    r"|(?P<dot>(?<!\s)\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*|(?<=[a-z0-9])\s++dot\s++(?=[a-z0-9]))", re.IGNORECASE)
 WORDS = re.compile(_DIGIT, re.IGNORECASE)
 # What stands before or after spelled digits that are part of a number.
 BEFORE = re.compile(r"(?:[0-9+][\s().,-]{0,3}|\w\.|\bdot\s*[\])}>]?\s*|[\[({<]\s*\.\s*[\])}>]\s*)\Z", re.IGNORECASE)
-AFTER = re.compile(rf"[\s().,-]{{0,3}}[0-9]|\.{_DIGIT}|\s*[\[({{<]?\s*dot\b|\s*[\[({{<]\s*\.", re.IGNORECASE)
+AFTER = re.compile(rf"[\s().,-]{{0,3}}[0-9]|\.{_DIGIT}|\s*+(?:[\[({{<]\s*+)?dot\b|\s*+[\[({{<]\s*+\.", re.IGNORECASE)
 
 
 def _digits(text: str) -> list[int]:
@@ -54,11 +57,26 @@ def _luhn(digits: list[int]) -> bool:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the leftmost e-mail addresses that don't overlap."""
+    done = 0
+    at = text.find("@")
+    while at >= 0:
+        start = at
+        while start > done and text[start - 1] in NAME_SIGNS:
+            start -= 1
+        if start < at and (domain := DOMAIN.match(text, at + 1)):
+            done = domain.end()
+            yield start, done
+        at = text.find("@", max(at + 1, done))
+
+
 def find(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of the personal data written plainly in ``text``."""
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = [("email", *span) for span in _emails(text)]
     if re.search("[0-9]", text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text)
+                  if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         found += [("card", *m.span()) for m in CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return found

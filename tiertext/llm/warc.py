@@ -10,6 +10,8 @@ refer to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write pages with columns page_id, url and html as an archive under the new ``path``.
 
     Null html is an empty payload, a null url an empty target.  Payloads smaller
-    than ``least_bytes`` are never revisits.
+    than ``least_bytes`` are never revisits.  Every row gives a record, also one that
+    repeats a page_id; rows with equal page_id and payload are all responses.
+    ``WARC-Date`` is the time of writing.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     # The digests are made once; only ids and digests are shuffled to find each payload's first page.
@@ -47,26 +51,29 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n"))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: "), _record_id(F.col("page_id")), F.lit("\r\nWARC-Target-URI: "), F.col("url"),
+        F.lit("\r\nWARC-Record-ID: "), _record_id(F.col("page_id")),
+        F.lit(f"\r\nWARC-Date: {dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Target-URI: "), F.col("url"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_id(F.col("first_page")), F.lit(f"\r\nWARC-Profile: {PROFILE}"))).otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size")), F.lit("\r\n\r\n"), http)
     joined.select("page_id", "key", F.encode(head, "UTF-8").alias("header")).write.parquet(f"{path}/headers")
-    kept = pages.select("page_id", payload.alias("payload")).join(
-        firsts.select(F.col("first_page").alias("page_id"), "key"), "page_id")
-    kept.dropDuplicates(["key"]).select("key", "payload").write.parquet(f"{path}/payloads")
+    # Equal keys mean equal payloads, so it doesn't matter which page's bytes are stored.
+    pages.select(F.sha2(payload, 256).alias("key"), payload.alias("payload")).dropDuplicates(["key"]).write.parquet(f"{path}/payloads")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, **columns: Column) -> DataFrame:
     """The records of an archive: page_id, header, and the payload it was made from.
 
+    ``columns`` names what to give instead of the whole payload, as expressions of the
+    column ``payload``.  They are worked out where the payloads lie, which are then not shuffled.
     Every payload is checked against its digest; a damaged one raises an error.
     """
     payloads = spark.read.parquet(f"{path}/payloads")
     sound = F.when(F.sha2("payload", 256) == F.col("key"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), F.col("key"))))
-    return spark.read.parquet(f"{path}/headers").join(payloads.select("key", sound.alias("payload")), "key").drop("key")
+    wanted = [c.alias(name) for name, c in (columns or {"payload": F.col("payload")}).items()]
+    return spark.read.parquet(f"{path}/headers").join(payloads.select("key", sound.alias("payload")).select("key", *wanted), "key").drop("key")
 
 
 def warc_record(header: Column, payload: Column) -> Column:
@@ -85,6 +92,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "web-archive")
     write_archive(read(spark, data_dir, "pages"), path)
     refers_to = F.regexp_extract(header_field(F.col("header"), "WARC-Refers-To"), "<urn:page:(-?[0-9]+)>", 1)
-    return read_archive(spark, path).select(
-        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),
+    records = read_archive(spark, path, payload_bytes=F.octet_length("payload").cast("long"), payload_digest=base32_sha1(F.col("payload")))
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest",
         header_field(F.col("header"), "WARC-Type").alias("record_type"), refers_to.try_cast("long").alias("refers_to"))
