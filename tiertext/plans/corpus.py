@@ -79,6 +79,17 @@ def ingest_corpus(files: DataFrame | str, out_path: str, quarantine_path: str |
     return spark.read.parquet(out_path)
 
 
+def ingest_large_files(spark: SparkSession, root: str, out_path: str,
+                       range_bytes: int = cp.RANGE_BYTES) -> DataFrame:
+    """Cut the files under ``root``, of any size, into labelled records and write them as a table.
+
+    Rows (file_name, record_no, parent, child, text); rerunning replaces the table.
+    """
+    records = cp.with_path_labels(cp.scan_large_files(spark, root, range_bytes=range_bytes))
+    records.select("file_name", "record_no", "parent", "child", "text").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def records_per_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored corpus file with its sample group and record count."""
     return cp.records_per_file(_files(spark, data_dir))

@@ -10,16 +10,27 @@ file system give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiertext.session import stored
+
 DELIMITER = "From:"
+RANGE_BYTES = 64 << 20
+READ_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (a path or glob), hidden ones included.
 
-    Gives the file's URI, its modification time and the corpus root it was
+    Gives the file's URI, its modification time, its size in bytes and the corpus root it was
     listed under (each directory the glob matches is a root).  Listing uses
     the Hadoop file system of the path, as Spark's own file index does, but
     keeps names starting with '.' or '_', which Spark's readers skip.
@@ -32,15 +43,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     for status in fs.globStatus(pattern) or []:
         if status.isFile():
             parent = status.getPath().getParent().toString()
-            rows.append((status.getPath().toString(), status.getModificationTime(), parent))
+            rows.append((status.getPath().toString(), status.getModificationTime(), status.getLen(), parent))
             continue
         top = status.getPath().toString()
         it = fs.listFiles(status.getPath(), True)
         while it.hasNext():
             f = it.next()
-            rows.append((f.getPath().toString(), f.getModificationTime(), top))
-    listed = spark.createDataFrame(rows, "uri string, mtime_ms long, root_uri string")
-    return listed.select("uri", F.timestamp_millis("mtime_ms").alias("modified_at"), "root_uri")
+            rows.append((f.getPath().toString(), f.getModificationTime(), f.getLen(), top))
+    listed = spark.createDataFrame(rows, "uri string, mtime_ms long, size long, root_uri string")
+    return listed.select("uri", F.timestamp_millis("mtime_ms").alias("modified_at"), "size", "root_uri")
 
 
 def _local_path(uri: Column | str) -> Column:
@@ -62,22 +73,20 @@ def _group_under_root(uri: str, root_uri: str) -> Column:
         .otherwise(F.col(uri))
 
 
-def _read_whole(batches):
-    """Read each listed file whole with pyarrow's file systems (for files Spark skips)."""
-    import pandas as pd
-    from pyarrow import fs as pafs
+def _opened(uri: str) -> pa.NativeFile:
+    """A listed file, opened for reading at any place with pyarrow's file systems."""
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem().open_input_file(uri.removeprefix("file:"))
+    filesystem, path = pafs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    return filesystem.open_input_file(path)
 
-    from urllib.parse import quote
 
-    local = pafs.LocalFileSystem()
+def _read_whole(batches):
+    """Read each listed file whole (for files Spark skips)."""
     for pdf in batches:
         contents = []
         for uri in pdf["uri"]:
-            if uri.startswith("file:"):
-                filesystem, path = local, uri.removeprefix("file:")
-            else:
-                filesystem, path = pafs.FileSystem.from_uri(quote(uri, safe=":/@"))
-            with filesystem.open_input_stream(path) as stream:
+            with _opened(uri) as stream:
                 contents.append(stream.read().decode("utf-8", errors="replace"))
         yield pd.DataFrame({"uri": pdf["uri"], "content": contents})
 
@@ -238,3 +247,84 @@ def scan_records(spark: SparkSession, root: str, delimiter: str = DELIMITER) ->
         _local_path("uri").alias("path"),
         (F.col("offset") + F.col("seq") - F.col("first")).cast("int").alias("record_no"),
         "text")
+
+
+def records_of_range(stream, start: int, end: int, delimiter: bytes) -> Iterator[bytes]:
+    """The non-empty records that begin in the bytes from ``start`` to ``end`` of a file.
+
+    A record begins at a delimiter, the first one also at the start of the file.
+    It is read to its end, however far behind the range that lies, so a range
+    boundary inside a record, a character or a delimiter makes no difference.
+    """
+    stream.seek(start)
+    data, base, search = b"", start, 0
+    begin = 0 if start == 0 else None  # where the current record starts in data
+    while True:
+        at = data.find(delimiter, search)
+        if at < 0:
+            search = max(search, len(data) - len(delimiter) + 1)
+            if begin is None and base + search >= end:
+                return
+            if not (more := stream.read(READ_BYTES)):
+                if begin is not None and begin < len(data):
+                    yield data[begin:]
+                return
+            done = search if begin is None else begin
+            data, base, search = data[done:] + more, base + done, search - done
+            begin = None if begin is None else 0
+            continue
+        if begin is not None and at > begin:
+            yield data[begin:at]
+        if base + at >= end:
+            return
+        begin = search = at + len(delimiter)
+
+
+def scan_large_files(spark: SparkSession, root: str, delimiter: str = DELIMITER,
+                     range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records of files of any size under ``root``, hidden files included.
+
+    Rows (path, file_name, record_no, text) as ``split_records`` would give them for
+    the whole contents.  Files are read in byte ranges, each by its own task, and no
+    file is ever one value.  A first pass counts the records of every range; with the
+    sums of earlier ranges the second one numbers them, so no text is shuffled.
+    """
+    sought = delimiter.encode()
+    if any(sought.startswith(sought[i:]) for i in range(1, len(sought))):
+        raise ValueError(f"occurrences of {delimiter!r} can overlap, so ranges can't be cut at it")
+    files = list_files(spark, root).where("size > 0")
+    n_ranges = files.agg(F.sum(F.ceil(F.col("size") / range_bytes))).first()[0] or 1
+    step = F.lit(range_bytes).cast("long")
+    ranges = files.select("uri", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step)).alias("start")).repartition(n_ranges)
+
+    def count(batches):
+        for batch in batches:
+            for uri, start in zip(batch["uri"].to_pylist(), batch["start"].to_pylist(), strict=True):
+                with _opened(uri) as stream:
+                    n = sum(1 for _ in records_of_range(stream, start, start + range_bytes, sought))
+                yield pa.record_batch({"uri": [uri], "start": [start], "n": [n]})
+
+    def read(batches):
+        for batch in batches:
+            for uri, start, first in zip(*(batch[c].to_pylist() for c in ("uri", "start", "first")), strict=True):
+                with _opened(uri) as stream:
+                    texts, size = [], 0
+                    for record in records_of_range(stream, start, start + range_bytes, sought):
+                        texts.append(record.decode("utf-8", errors="replace"))
+                        size += len(record)
+                        if size > BATCH_BYTES:
+                            yield numbered(uri, first, texts)
+                            first, texts, size = first + len(texts), [], 0
+                    yield numbered(uri, first, texts)
+
+    def numbered(uri: str, first: int, texts: list[str]) -> pa.RecordBatch:
+        return pa.record_batch({"uri": pa.array([uri] * len(texts), pa.string()), "text": pa.array(texts, pa.string()),
+                                "record_no": pa.array(range(first, first + len(texts)), pa.int64())})
+
+    # One row per range: a file's window holds as many rows as it has ranges.
+    earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counted = stored(ranges.mapInArrow(count, "uri string, start long, n long"), "range-counts")
+    placed = counted.select("uri", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    records = placed.repartition(n_ranges).mapInArrow(read, "uri string, text string, record_no long")
+    path = _local_path("uri")
+    return records.select(path.alias("path"), file_name(path).alias("file_name"), "record_no", "text")
