@@ -24,6 +24,8 @@ BUCKETS = 1 << 18
 GRAM_SIZES = (3, 4, 5)
 PASSAGE_WORDS = 16
 LEAST_TEXTS = 3
+TRAIN_SLICE_BYTES = 1 << 19
+TRAIN_GRAMS = 1 << 21  # n-grams that training holds in double precision at once
 FLOOR = 1e-4  # of a slope's usual size, so that n-grams with little evidence move little
 
 
@@ -84,7 +86,7 @@ class SubwordClassifier:
     def fit(self, texts: pa.Array, labels: np.ndarray, rounds: int = 4, hard_passages: int = 4) -> SubwordClassifier:
         """Train on texts labelled 1 (toxic) or 0."""
         bags, n_passages, n_texts, frequency = [], 0, 0, np.zeros(BUCKETS, dtype=np.int64)
-        for part in text_slices(texts):
+        for part in text_slices(texts, TRAIN_SLICE_BYTES):
             owner, bucket, text_of = subwords(part)
             frequency += np.bincount(np.unique(text_of[owner] * BUCKETS + bucket) % BUCKETS, minlength=BUCKETS)
             bags.append(((owner + n_passages).astype(np.int32), bucket.astype(np.int32), text_of + n_texts))
@@ -99,7 +101,7 @@ class SubwordClassifier:
         for _ in range(rounds):
             used = chosen[owner]
             renumbered = np.cumsum(chosen) - 1
-            self._train(renumbered[owner[used]], bucket[used], size[chosen], labels[text_of[chosen]])
+            self._train(renumbered.astype(np.int32)[owner[used]], bucket[used], size[chosen], labels[text_of[chosen]])
             order = np.lexsort((-self._passage_logits(owner, bucket, size), text_of))
             rank = np.arange(n_passages) - np.searchsorted(text_of, text_of)
             worst = np.zeros(n_passages, dtype=bool)
@@ -110,17 +112,23 @@ class SubwordClassifier:
     def _train(self, owner: np.ndarray, bucket: np.ndarray, size: np.ndarray, labels: np.ndarray, steps: int = 40, rate: float = 0.05) -> None:
         """Full-batch steps of Adam on all parameters; both classes weigh the same."""
         n = len(labels)
-        share = 1 / size[owner]
+        runs = [slice(start, start + TRAIN_GRAMS) for start in range(0, len(owner), TRAIN_GRAMS)]
+        share = 1 / np.maximum(size, 1)
         target = np.eye(2)[labels]
         weight = (1 / np.maximum(target.sum(0), 1))[labels][:, None] / 2
         values = (self.embedding, self.output, self.bias)
         state = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
         for step in range(1, steps + 1):
             by_gram = self.embedding @ self.output
-            logit = np.stack([np.bincount(owner, share * by_gram[bucket, c], minlength=n) for c in (0, 1)], 1) + self.bias
+            sums = [sum(np.bincount(owner[run], by_gram[bucket[run], c], minlength=n) for run in runs) for c in (0, 1)]
+            logit = np.stack(sums, 1) * share[:, None] + self.bias if runs else np.tile(self.bias, (n, 1))
             p = np.exp(logit - logit.max(1, keepdims=True))
             error = (p / p.sum(1, keepdims=True) - target) * weight
-            pull = np.stack([np.bincount(bucket, share * error[owner, c], minlength=BUCKETS) for c in (0, 1)], 1)
+            shared = error * share[:, None]
+            pull = np.zeros((BUCKETS, 2))
+            for run in runs:
+                for c in (0, 1):
+                    pull[:, c] += np.bincount(bucket[run], shared[owner[run], c], minlength=BUCKETS)
             slopes = (pull @ self.output.T, self.embedding.T @ pull, error.sum(0))
             for value, slope, (first, second) in zip(values, slopes, state, strict=True):
                 first += 0.1 * (slope - first)
@@ -132,7 +140,10 @@ class SubwordClassifier:
         return self.embedding @ (self.output[:, 1] - self.output[:, 0])
 
     def _passage_logits(self, owner: np.ndarray, bucket: np.ndarray, size: np.ndarray) -> np.ndarray:
-        sums = np.bincount(owner, self.gram_weights()[bucket], minlength=len(size))
+        weights, sums = self.gram_weights(), np.zeros(len(size))
+        for start in range(0, len(owner), TRAIN_GRAMS):
+            run = slice(start, start + TRAIN_GRAMS)
+            sums += np.bincount(owner[run], weights[bucket[run]], minlength=len(size))
         return sums / np.maximum(size, 1) + self.bias[1] - self.bias[0]
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -145,19 +156,21 @@ class SubwordClassifier:
         return 1 / (1 + np.exp(-np.concatenate(found)))
 
 
-def train(labelled: DataFrame, texts_per_class: int = 1000) -> SubwordClassifier:
-    """Fit on at most ``texts_per_class`` texts of each class, drawn by a hash of their id.
+def train(documents: DataFrame, labels: DataFrame, texts_per_class: int = 1000) -> SubwordClassifier:
+    """Fit on the texts of at most ``texts_per_class`` labels of each class, drawn by a hash of their id.
 
-    ``labelled`` has the columns doc_id, text and toxic (other labels are
-    ignored).  Without texts of both classes every text scores one half.
+    ``documents`` has the columns doc_id and text, ``labels`` doc_id and toxic (0 or 1;
+    others are ignored).  The labels are drawn first and are few, so no text is
+    shuffled to find theirs.  Without texts of both classes every text scores one half.
     """
-    drawn = [labelled.where(F.col("toxic") == label).select(text_or_empty().alias("text"), "toxic")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class).toArrow() for label in (0, 1)]
+    drawn = [labels.where(F.col("toxic") == label).select("doc_id", "toxic")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class) for label in (0, 1)]
+    table = (documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+             .select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).toArrow().sort_by("doc_id").combine_chunks())
     model = SubwordClassifier()
-    if not all(len(t) for t in drawn):
+    if len(table["toxic"].unique()) < 2:
         model.output[:] = 0
         return model
-    table = pa.concat_tables(drawn).combine_chunks()
     return model.fit(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(np.int64))
 
 
@@ -178,6 +191,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(documents, labels)
     return with_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
