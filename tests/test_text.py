@@ -35,9 +35,9 @@ def test_tokenize_splits_at_ascii_whitespace_only(spark):
 
 
 def test_porter_stems():
-    pairs = {"Example": "Exampl", "weakness": "weak", "yields": "yield", "temptation": "temptat",
-             "temptations": "temptat", "are": "ar", "terrible": "terribl", "requires": "requir",
-             "courage": "courag", "Wilde": "Wild", "caresses": "caress", "ponies": "poni",
+    pairs = {"Gardens": "Garden", "gardening": "garden", "painters": "painter", "happily": "happili",
+             "hopefully": "hopefulli", "organization": "organ", "flies": "fli", "triplicate": "triplic",
+             "Cities": "Citi", "oscillators": "oscil", "caresses": "caress", "ponies": "poni",
              "agreed": "agre", "hopping": "hop", "happy": "happi", "relational": "relat",
              "generalization": "gener", "adjustable": "adjust", "controll": "control",
              "sky": "sky", "running": "run", "conditional": "condit", "electricity": "electr"}
