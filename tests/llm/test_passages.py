@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tiertext.llm.passages import passages, seeds
+from tiertext.llm.passages import passages, repeated_passages, seeds
 
 
 def words(n: int, seed: int) -> list[str]:
@@ -51,3 +51,15 @@ def test_a_word_inserted_near_the_end_does_not_cut_a_passage_short():
     a = words(52, 1)
     one = words(20, 2) + a[:4] + ["more"] + a[4:48] + a[49:] + words(20, 3)
     assert found(one, words(30, 4) + a + words(30, 5)) == [(52, 51 / 52)]
+
+
+def test_a_passage_whose_halves_were_first_seen_apart_is_found(spark):
+    a = words(85, 1)
+    texts = [words(60, 2) + a[:46] + words(60, 3), words(60, 4) + a[39:] + words(60, 5),
+             words(400, 6) + a + words(300, 7), words(10, 8) + a + words(20, 9), None, []]
+    rows = [(i, None if t is None else " ".join(t)) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows + rows[3:4], "doc_id long, text string")
+    (found,) = repeated_passages(documents).collect()
+    assert (found["doc_id"], found["first_doc_id"], found["n_words"], found["identity"]) == (3, 2, 85, 1.0)
+    assert rows[3][1][found["start"]:found["end"]] == " ".join(a) == rows[2][1][found["first_start"]:found["first_end"]]
+    assert repeated_passages(documents.limit(0)).count() == 0

@@ -3,9 +3,12 @@
 Seeds are word k-mers, thinned so that every stretch of WINDOW of them keeps one.
 A seed's occurrences are matched with its first one, in the document with the
 smallest id, so a passage in thousands of documents gives one match for each.
+Where a document's seeds were first seen in different documents, they are matched
+with the latest earlier document too: it may hold the passage as a whole.
 The matches of two documents are chained in order, at a cost for gaps, with a
 Fenwick tree.  Each chain is then aligned with the words of both texts, which
 finds passages whose copies were edited, and parted where the texts are unlike.
+Only the stretches around shared seeds are moved to be aligned, not whole texts.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,11 +30,16 @@ from tiertext.session import ship_package
 SEED_WORDS = 6
 WINDOW = 4
 GAP_COST = 0.1
-MATCHES_PER_COPY = 100
+# Words kept on both sides of a stretch with shared seeds.  Copies that are alike enough share a seed much more often.
+MARGIN = 100
 SKIP = 3
 # Words passed over in both texts, fewest first.
 JUMPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1) if i or j), key=lambda jump: (sum(jump), abs(jump[0] - jump[1])))
-MATCHES = T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("first_at", T.IntegerType())]))
+STRETCHES = T.ArrayType(T.StructType([
+    T.StructField("first_doc_id", T.LongType()),
+    *[T.StructField(name, T.IntegerType()) for name in ("low", "high", "first_low", "first_high")],
+    T.StructField("matches", T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("first_at", T.IntegerType())])))]))
+PART = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("text", T.StringType())])
 
 
 def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,12 +222,64 @@ def passages(text: str, first_text: str, matches: list[dict], least_words: int,
              "n_words": end - start, "identity": identity} for start, end, other_start, other_end, identity in found]
 
 
+def stretches(seen: list[dict]) -> list[dict]:
+    """The stretches of a document to align with earlier ones, from where its seeds were seen.
+
+    Each seed has its place ``at``, the ``first`` document with it and the latest
+    earlier one, ``previous``, if that is another.  Places in a stretch count from
+    its start, ``low`` or ``first_low``; the ends are exclusive.
+    """
+    places, firsts, latest = {}, {}, {}
+    for seed in seen:
+        first, previous = seed["first"], seed["previous"] or seed["first"]
+        places.setdefault(first["doc_id"], set()).add((seed["at"], first["at"]))
+        firsts.setdefault(previous["doc_id"], set()).add(first["doc_id"])
+        latest.setdefault(previous["doc_id"], set()).add((seed["at"], previous["at"]))
+    for doc_id, several in firsts.items():
+        if len(several) > 1:
+            places.setdefault(doc_id, set()).update(latest[doc_id])
+    found = []
+    for doc_id, matches in places.items():
+        matches = sorted(matches)
+        cuts = [i for i in range(1, len(matches)) if matches[i][0] - matches[i - 1][0] > 2 * MARGIN]
+        for start, end in zip([0, *cuts], [*cuts, len(matches)], strict=True):
+            ats, first_ats = zip(*matches[start:end], strict=True)
+            low, first_low = max(0, ats[0] - MARGIN), max(0, min(first_ats) - MARGIN)
+            found.append({"first_doc_id": doc_id, "low": low, "high": ats[-1] + SEED_WORDS + MARGIN,
+                          "first_low": first_low, "first_high": max(first_ats) + SEED_WORDS + MARGIN,
+                          "matches": [{"at": x - low, "first_at": y - first_low} for x, y in matches[start:end]]})
+    return found
+
+
+@F.arrow_udf(STRETCHES)
+def document_stretches(seen: pa.Array) -> pa.Array:
+    """The stretches of each document."""
+    return pa.array((stretches(row.as_py()) for row in seen), to_arrow_type(STRETCHES))
+
+
+@F.arrow_udf(PART)
+def part_of_text(texts: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+    """The words from ``low`` up to ``high`` of each text, and the code point where they start."""
+    coded, parts, known = texts.dictionary_encode(), [], (None, "", [])
+    for which, start, end in zip(coded.indices.to_pylist(), low.to_pylist(), high.to_pylist(), strict=True):
+        if which != known[0]:
+            text = coded.dictionary[which].as_py()
+            known = (which, text, [m.span() for m in re.finditer(r"\S+", text)])
+        _, text, spans = known
+        first = spans[start][0]
+        parts.append({"start": first, "text": text[first:spans[min(end, len(spans)) - 1][1]]})
+    return pa.array(parts, to_arrow_type(PART))
+
+
 def repeated_passages(documents: DataFrame, least_words: int = 50, least_identity: float = 0.8) -> DataFrame:
     """Passages that an earlier document (by doc_id) has too.
 
     One row for each: doc_id, start and end (code points, the end exclusive),
     first_doc_id with the place there, n_words and identity, the share of equal
-    words.  Case and white space don't count.  Null and short texts have none.
+    words.  A passage in many documents is compared with the first of them, and
+    with the latest earlier one if parts of it were first seen in different documents.
+    Case and white space don't count.  Null and short texts have none.
+    Ids are expected to be unique; equal rows count once.
     """
     @F.arrow_udf(PASSAGES)
     def find(text: pa.Array, first_text: pa.Array, matches: pa.Array) -> pa.Array:
@@ -228,22 +288,25 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_identit
         return pa.array(rows, to_arrow_type(PASSAGES))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    seeded = texts.mapInArrow(_seed_rows, "doc_id long, at int, seed long")
-    first = (seeded.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-             .where("last > first.doc_id").select("seed", "first"))
-    matches = (seeded.join(first, "seed").where("doc_id > first.doc_id")
-               .groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"))
-               .agg(F.collect_list(F.struct("at", F.col("first.at").alias("first_at"))).alias("matches")))
-    matches = stored(matches, "seed-matches")
-    # A document whose passages many others repeat is copied for every so many of them, so no task gets them all.
-    copies = matches.groupBy("first_doc_id").agg(F.ceil(F.count("*") / MATCHES_PER_COPY).alias("copies"))
-    first_texts = (texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text")).join(copies, "first_doc_id")
-                   .select("first_doc_id", "first_text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy")))
-    return (matches.join(copies, "first_doc_id").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
-            .join(texts, "doc_id").join(first_texts, ["first_doc_id", "copy"])
-            .select("doc_id", "first_doc_id", F.explode(find("text", "first_text", "matches")).alias("found"))
-            .select("doc_id", "found.start", "found.end", "first_doc_id", "found.first_start", "found.first_end",
-                    "found.n_words", "found.identity"))
+    place = F.struct("doc_id", "at")
+    earlier = Window.partitionBy("seed").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
+    seen = (texts.mapInArrow(_seed_rows, "doc_id long, at int, seed long")
+            .select("doc_id", "at", F.min(place).over(earlier).alias("first"), F.max(place).over(earlier).alias("previous"))
+            .where("first is not null")
+            .withColumn("previous", F.when(F.col("previous.doc_id") != F.col("first.doc_id"), F.col("previous"))))
+    shared = stored(seen.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "previous")).alias("seen"))
+                    .select("doc_id", F.explode(document_stretches("seen")).alias("stretch")).select("doc_id", "stretch.*"), "shared-stretches")
+    key = ["doc_id", "first_doc_id", "low"]
+    here = shared.join(texts, "doc_id").select(*key, "matches", part_of_text("text", "low", "high").alias("here"))
+    there = (shared.select(*key, "first_low", "first_high")
+             .join(texts.select(F.col("doc_id").alias("first_doc_id"), "text"), "first_doc_id")
+             .select(*key, part_of_text("text", "first_low", "first_high").alias("there")))
+    return (here.join(there, key)
+            .select("doc_id", "first_doc_id", F.col("here.start").alias("from"), F.col("there.start").alias("first_from"),
+                    F.explode(find("here.text", "there.text", "matches")).alias("found"))
+            .select("doc_id", (F.col("found.start") + F.col("from")).alias("start"), (F.col("found.end") + F.col("from")).alias("end"),
+                    "first_doc_id", (F.col("found.first_start") + F.col("first_from")).alias("first_start"),
+                    (F.col("found.first_end") + F.col("first_from")).alias("first_end"), "found.n_words", "found.identity").distinct())
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
