@@ -31,7 +31,7 @@ SEED_WORDS = 6
 WINDOW = 4
 GAP_COST = 0.1
 # Words kept on both sides of a stretch with shared seeds.  Copies that are alike enough share a seed much more often.
-MARGIN = 100
+MARGIN = 60
 SKIP = 3
 # Words passed over in both texts, fewest first.
 JUMPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1) if i or j), key=lambda jump: (sum(jump), abs(jump[0] - jump[1])))
@@ -119,9 +119,11 @@ def _beyond(one: list[str], two: list[str], x: int, y: int, step: int) -> list[t
     words after them are alike again.
     """
     def alike(a: int, b: int) -> bool:
+        if not (0 <= a < len(one) and 0 <= b < len(two) and one[a] == two[b]):
+            return False
         places = [(a + i * step, b + i * step) for i in range(4)]
         inside = [one[a] == two[b] for a, b in places if 0 <= a < len(one) and 0 <= b < len(two)]
-        return len(inside) > 1 and inside[0] and sum(inside) >= min(3, len(inside))
+        return len(inside) > 1 and sum(inside) >= min(3, len(inside))
 
     runs = []
     while True:
@@ -210,6 +212,8 @@ def passages(text: str, first_text: str, matches: list[dict], least_words: int,
     for chain in chains([(m["at"], m["first_at"]) for m in matches]):
         chain = [m for m in chain if not any(start <= m[0] < end for start, end, *_ in found)]
         for runs in align(one, two, chain, least_words) if chain else ():
+            if sum(size for *_, size in runs) < least_identity * least_words:
+                continue
             for passage in alike_stretches(runs, least_words, least_identity):
                 known = sum(max(0, min(passage[1], end) - max(passage[0], start)) for start, end, *_ in found)
                 if 2 * known <= passage[1] - passage[0]:
