@@ -300,12 +300,12 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_identit
             .withColumn("previous", F.when(F.col("previous.doc_id") != F.col("first.doc_id"), F.col("previous"))))
     shared = stored(seen.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "previous")).alias("seen"))
                     .select("doc_id", F.explode(document_stretches("seen")).alias("stretch")).select("doc_id", "stretch.*"), "shared-stretches")
-    key = ["doc_id", "first_doc_id", "low"]
-    here = shared.join(texts, "doc_id").select(*key, "matches", part_of_text("text", "low", "high").alias("here"))
-    there = (shared.select(*key, "first_low", "first_high")
-             .join(texts.select(F.col("doc_id").alias("first_doc_id"), "text"), "first_doc_id")
-             .select(*key, part_of_text("text", "first_low", "first_high").alias("there")))
-    return (here.join(there, key)
+    # Both joins read the texts in the same form, so they are shuffled once.
+    whole = texts.select(F.col("doc_id").alias("text_id"), "text")
+    there = (shared.join(whole, F.col("first_doc_id") == F.col("text_id"))
+             .select("doc_id", "first_doc_id", "low", "high", "matches", part_of_text("text", "first_low", "first_high").alias("there")))
+    return (there.join(whole, F.col("doc_id") == F.col("text_id"))
+            .withColumn("here", part_of_text("text", "low", "high"))
             .select("doc_id", "first_doc_id", F.col("here.start").alias("from"), F.col("there.start").alias("first_from"),
                     F.explode(find("here.text", "there.text", "matches")).alias("found"))
             .select("doc_id", (F.col("found.start") + F.col("from")).alias("start"), (F.col("found.end") + F.col("from")).alias("end"),
