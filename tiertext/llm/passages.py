@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import re
 from difflib import SequenceMatcher
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,7 @@ WINDOW = 4
 GAP_COST = 0.1
 # Words kept on both sides of a stretch with shared seeds.  Copies that are alike enough share a seed much more often.
 MARGIN = 60
+DOCUMENTS_AT_ONCE = 200
 SKIP = 3
 # Words passed over in both texts, fewest first.
 JUMPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1) if i or j), key=lambda jump: (sum(jump), abs(jump[0] - jump[1])))
@@ -226,19 +229,20 @@ def passages(text: str, first_text: str, matches: list[dict], least_words: int,
              "n_words": end - start, "identity": identity} for start, end, other_start, other_end, identity in found]
 
 
-def stretches(seen: list[dict]) -> list[dict]:
+def stretches(seen: list[tuple]) -> list[tuple]:
     """The stretches of a document to align with earlier ones, from where its seeds were seen.
 
-    Each seed has its place ``at``, the ``first`` document with it and the latest
-    earlier one, ``previous``, if that is another.  Places in a stretch count from
-    its start, ``low`` or ``first_low``; the ends are exclusive.
+    Each seed has its place, then document and place of its first occurrence and of
+    the latest earlier one, null if that is in the same document.  Places in a
+    stretch count from its start; the ends are exclusive.
     """
     places, firsts, latest = {}, {}, {}
-    for seed in seen:
-        first, previous = seed["first"], seed["previous"] or seed["first"]
-        places.setdefault(first["doc_id"], set()).add((seed["at"], first["at"]))
-        firsts.setdefault(previous["doc_id"], set()).add(first["doc_id"])
-        latest.setdefault(previous["doc_id"], set()).add((seed["at"], previous["at"]))
+    for at, first, first_at, previous, previous_at in seen:
+        if previous is None:
+            previous, previous_at = first, first_at
+        places.setdefault(first, set()).add((at, first_at))
+        firsts.setdefault(previous, set()).add(first)
+        latest.setdefault(previous, set()).add((at, previous_at))
     for doc_id, several in firsts.items():
         if len(several) > 1:
             places.setdefault(doc_id, set()).update(latest[doc_id])
@@ -249,16 +253,24 @@ def stretches(seen: list[dict]) -> list[dict]:
         for start, end in zip([0, *cuts], [*cuts, len(matches)], strict=True):
             ats, first_ats = zip(*matches[start:end], strict=True)
             low, first_low = max(0, ats[0] - MARGIN), max(0, min(first_ats) - MARGIN)
-            found.append({"first_doc_id": doc_id, "low": low, "high": ats[-1] + SEED_WORDS + MARGIN,
-                          "first_low": first_low, "first_high": max(first_ats) + SEED_WORDS + MARGIN,
-                          "matches": [{"at": x - low, "first_at": y - first_low} for x, y in matches[start:end]]})
+            found.append((doc_id, low, ats[-1] + SEED_WORDS + MARGIN, first_low, max(first_ats) + SEED_WORDS + MARGIN,
+                          [(x - low, y - first_low) for x, y in matches[start:end]]))
     return found
 
 
 @F.arrow_udf(STRETCHES)
 def document_stretches(seen: pa.Array) -> pa.Array:
-    """The stretches of each document."""
-    return pa.array((stretches(row.as_py()) for row in seen), to_arrow_type(STRETCHES))
+    """The stretches of each document, worked out for a few documents at a time to save memory."""
+    kind = to_arrow_type(STRETCHES)
+    found = [pa.array([], kind)]
+    for start in range(0, len(seen), DOCUMENTS_AT_ONCE):
+        part = seen.slice(start, DOCUMENTS_AT_ONCE)
+        seeds_seen = part.flatten()
+        columns = (pc.struct_field(seeds_seen, path).to_pylist() for path in (
+            ["at"], ["first", "doc_id"], ["first", "at"], ["previous", "doc_id"], ["previous", "at"]))
+        rows = zip(*columns, strict=True)
+        found.append(pa.array([stretches(list(islice(rows, n))) for n in pc.list_value_length(part).to_pylist()], kind))
+    return pa.concat_arrays(found)
 
 
 @F.arrow_udf(PART)
