@@ -276,12 +276,11 @@ def document_stretches(seen: pa.Array) -> pa.Array:
 @F.arrow_udf(PART)
 def part_of_text(texts: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
     """The words from ``low`` up to ``high`` of each text, and the code point where they start."""
-    coded, parts, known = texts.dictionary_encode(), [], (None, "", [])
-    for which, start, end in zip(coded.indices.to_pylist(), low.to_pylist(), high.to_pylist(), strict=True):
-        if which != known[0]:
-            text = coded.dictionary[which].as_py()
-            known = (which, text, [m.span() for m in re.finditer(r"\S+", text)])
-        _, text, spans = known
+    parts, known, spans = [], None, []
+    for value, start, end in zip(texts, low.to_pylist(), high.to_pylist(), strict=True):
+        text = value.as_py()
+        if text != known:
+            known, spans = text, [m.span() for m in re.finditer(r"\S+", text)]
         first = spans[start][0]
         parts.append({"start": first, "text": text[first:spans[min(end, len(spans)) - 1][1]]})
     return pa.array(parts, to_arrow_type(PART))
