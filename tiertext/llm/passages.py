@@ -33,7 +33,7 @@ SEED_WORDS = 6
 WINDOW = 4
 GAP_COST = 0.1
 # Words kept on both sides of a stretch with shared seeds.  Copies that are alike enough share a seed much more often.
-MARGIN = 60
+MARGIN = 100
 DOCUMENTS_AT_ONCE = 200
 SKIP = 3
 # Words passed over in both texts, fewest first.
