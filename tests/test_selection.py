@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 
-from pyspark.ml.classification import NaiveBayes
+import pytest
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, OneVsRest
 from pyspark.sql import functions as F
 
 from tiertext.functions.stemming import term_bag
 from tiertext.operators import store
 from tiertext.operators.classifiers import FlatClassifier
-from tiertext.operators.estimators import EstimatorClassifier, FittedEstimatorClassifier
+from tiertext.operators.estimators import TERMS, EstimatorClassifier, FittedEstimatorClassifier
+from tiertext.operators.normalize import with_terms
 from tiertext.operators.selection import selected
 
 LABELS = ("parent", "child")
@@ -56,6 +58,20 @@ def test_estimators_are_saved_with_their_features(spark, scratch_dir):
     assert {r.predicted_child for r in got} >= {"x", "y"}
 
 
+@pytest.mark.parametrize("binary", [NaiveBayes, LogisticRegression])
+def test_one_vs_rest_plan_does_not_grow_with_the_classes(spark, binary):
+    texts, lines = posts(spark).select("text").union(spark.createDataFrame([("",), (None,)], "text string")), []
+    for n in (1, 4):  # three leaves, then up to twelve
+        docs = posts(spark).withColumn("child", F.concat("child", (F.length("text") % n).cast("string")))
+        fitted = EstimatorClassifier(OneVsRest(classifier=binary()), [], 10, *LABELS).fit_bags(docs, "bag")
+        got = fitted.transform(texts)
+        lines.append(len(got._jdf.queryExecution().analyzed().toString().splitlines()))
+        by_spark = fitted.pipeline.transform(with_terms(texts, [], "text", TERMS))
+        assert (sorted((r.text or "", r.predicted_index) for r in got.collect())
+                == sorted((r.text or "", int(r.prediction)) for r in by_spark.collect()))
+    assert lines[0] == lines[1]
+
+
 def test_estimator_selection_job(spark, small_dir):
     from tiertext.plans import posts as pp
 
