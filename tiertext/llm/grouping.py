@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiertext.llm.common import stored
@@ -43,7 +43,9 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return stored(members.join(shared, "bucket").select("bucket", "id"), "shared-buckets")
 
 
-def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                   traits: Callable[[DataFrame], DataFrame] | None = None,
+                   possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of similar items: (id, component) for each item that is like another one.
 
     ``members`` has a row (bucket, id) for every bucket that an item is in; only
@@ -55,42 +57,60 @@ def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
     groups, so no link between groups is missed.
 
     Pivots come first in one order of all items, so a group that fills many
-    buckets has the same pivot in most of them.  ``known`` names an item that the
-    member is joined to by links; members that know the same one are in one
-    group.  The full groups are worked out once, from all links.
+    buckets has the same pivot in most of them.  Items that meet the most others in
+    their buckets lead it: edited copies are more like their original than like each
+    other.  ``known`` is the turn of the first item that the member is known to be
+    joined to by links; members that know the same one are in one group.  The full
+    groups are worked out once, from all links.
+
+    After the first pivots, ``traits`` may give a struct ``traits`` for each remaining
+    id.  Pairs whose traits are not ``possible`` for similar items are left out then.
     """
-    members = members.select("bucket", "id", F.lit(False).alias("used"), F.col("id").alias("known"))
-    links = []
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    met = members.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("met"))
+    turn = F.struct((-F.col("met")).alias("met"), F.xxhash64("id").alias("draw"), "id")
+    members = members.join(met, "id").select("bucket", "id", turn.alias("turn"), F.lit(False).alias("used"), turn.alias("known"))
+    links, known_traits = [], None
     for slots in (1, MORE_PIVOTS):
         pivots = stored(
             members.where("not used").groupBy("bucket", F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots)).alias("slot"))
-            .agg(F.min_by(F.struct("id", "known"), F.xxhash64("id")).alias("pivot")).select("bucket", "pivot.id", "pivot.known"), "pivots")
-        links.append(stored(similar(_pairs(members, pivots)), "similar-pairs"))
+            .agg(F.min_by(F.struct("id", "known"), "turn").alias("pivot")).select("bucket", "pivot.id", "pivot.known"), "pivots")
+        links.append(stored(similar(_pairs(members, pivots, known_traits, possible)), "similar-pairs"))
         members = stored(_unsettled(members, pivots, links[-1]), "bucket-members")
+        if traits and known_traits is None:
+            known_traits = stored(traits(members.select("id").distinct()).select("id", "traits"), "traits")
     largest = (members.groupBy("bucket", "known").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("known", F.struct("n", "known")).alias("largest")))
     others = members.where("not used").join(largest, "bucket").where("known <> largest").select("bucket", "id", "known")
-    links.append(stored(similar(_pairs(members, others)), "similar-pairs"))
+    links.append(stored(similar(_pairs(members, others, known_traits, possible)), "similar-pairs"))
     return components(reduce(DataFrame.union, links))
 
 
-def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a member and a pivot of its bucket that are not yet known to be in one group."""
-    pivots = pivots.select("bucket", F.col("id").alias("pivot"), F.col("known").alias("pivot_known"))
-    return (members.join(pivots, "bucket").where("known <> pivot_known")
-            .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+def _pairs(members: DataFrame, pivots: DataFrame, traits: DataFrame | None = None,
+           possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """Pairs (a, b) of a member and a pivot of its bucket that are not yet known to be in one group.
+
+    Two pivots are a pair once, not in both orders.
+    """
+    kept = F.col("known") != F.col("pivot_known")
+    if traits is not None:
+        members, pivots = members.join(traits, "id"), pivots.join(traits.withColumnRenamed("traits", "pivot_traits"), "id")
+        kept &= possible(F.col("traits"), F.col("pivot_traits"))
+    pivots = pivots.withColumnsRenamed({"id": "pivot", "known": "pivot_known"})
+    return (members.join(pivots, "bucket").where(kept)
+            .groupBy(F.least("id", "pivot"), F.greatest("id", "pivot")).agg(F.min(F.struct(F.col("id").alias("a"), F.col("pivot").alias("b"))).alias("pair"))
+            .select("pair.*"))
 
 
 def _unsettled(members: DataFrame, pivots: DataFrame, links: DataFrame) -> DataFrame:
     """The members with what they know after new links, without buckets that have nothing left to compare."""
     names = pivots.select(F.col("id").alias("b"), "known").distinct()
     heard = (links.union(links.select("b", "a")).join(names, "b")
-             .groupBy(F.col("a").alias("id")).agg(F.min_by("known", F.xxhash64("known")).alias("heard")))
+             .groupBy(F.col("a").alias("id")).agg(F.min("known").alias("heard")))
     now = pivots.select("bucket", "id", F.lit(True).alias("now"))
-    known = F.when(F.xxhash64("heard") < F.xxhash64("known"), F.col("heard")).otherwise(F.col("known"))
     left = (members.join(now, ["bucket", "id"], "left").join(heard, "id", "left")
-            .select("bucket", "id", (F.col("used") | F.col("now").isNotNull()).alias("used"),
-                    F.when(F.col("heard").isNull(), F.col("known")).otherwise(known).alias("known")))
+            .select("bucket", "id", "turn", (F.col("used") | F.col("now").isNotNull()).alias("used"),
+                    F.least("heard", "known").alias("known")))
     buckets = (left.groupBy("bucket").agg(F.min("known").alias("low"), F.max("known").alias("high"),
                                           F.count_if(~F.col("used")).alias("unused"))
                .where("low <> high and unused > 0").select("bucket"))

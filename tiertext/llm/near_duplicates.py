@@ -8,7 +8,8 @@ arrival.  Two signatures agree in a component with a probability equal to the
 documents' probability Jaccard similarity.
 
 Bands of the signature put documents into buckets, and the exact similarity of
-the whole texts decides which of the candidates are near duplicates.
+the whole texts decides which of the candidates are near duplicates.  Candidates
+with too many shingles of their own to be similar are not compared.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,6 +153,44 @@ def text_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found))
 
 
+def _shingle_rows(batches):
+    for batch in batches:
+        start = 0
+        for texts in text_slices(batch["text"]):
+            text, code, count = shingles(texts)
+            ends = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+            yield pa.record_batch({"id": batch["doc_id"].slice(start, len(texts)),
+                                   "codes": pa.ListArray.from_arrays(ends, code.view(np.int64)),
+                                   "counts": pa.ListArray.from_arrays(ends, count.astype(np.int64))})
+            start += len(texts)
+
+
+def shingle_traits(texts: DataFrame) -> DataFrame:
+    """How many shingles each text (doc_id, text) has, in all and different ones, and how many that no other text has."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = stored(texts.mapInArrow(_shingle_rows, f"id {kind}, codes array<long>, counts array<long>"), "text-shingles")
+    own = (rows.select("id", F.inline(F.arrays_zip("codes", "counts"))).groupBy("codes")
+           .agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("counts").alias("n")).where("texts = 1")
+           .groupBy("id").agg(F.sum("n").alias("own"), F.count("*").alias("own_kinds")))
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda acc, n: acc + n)
+    return (rows.select("id", total.alias("total"), F.size("codes").alias("kinds")).join(own, "id", "left")
+            .select("id", F.struct("total", "kinds", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("own", "own_kinds")]).alias("traits")))
+
+
+def may_be_similar(one: Column, other: Column, threshold: float) -> Column:
+    """False if two texts with these traits are surely less similar than ``threshold``.
+
+    If at most a share s of one text's shingles and t of the other's are in both,
+    the similarity is at most 1 / (1 / s + 1 / t - 1).
+    """
+    def shared(x: Column, y: Column) -> Column:
+        return (x["total"] - F.greatest(x["own"], x["kinds"] - y["kinds"] + y["own_kinds"])).cast("double")
+
+    s, t = shared(one, other), shared(other, one)
+    most = (1 + 1 / threshold) * (1 + 1e-9)
+    return (s > 0) & (t > 0) & (one["total"] * t + other["total"] * s <= most * s * t)
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document: rows (doc_id, class_id), the class being its smallest doc_id.
 
@@ -173,7 +212,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         return (pairs.join(sides[1], "b").repartition("a").join(sides[0], "a")
                 .where(text_similarity("text_a", "text_b") >= threshold).select("a", "b"))
 
-    groups = similar_groups(members, similar)
+    def traits(ids: DataFrame) -> DataFrame:
+        return shingle_traits(compared.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"))
+
+    groups = similar_groups(members, similar, traits, lambda one, other: may_be_similar(one, other, threshold))
     return (signed.select("doc_id", "content").join(distinct.select("content", "id"), "content")
             .join(groups, "id", "left").select("doc_id", F.coalesce("component", "id").alias("class_id")))
 
