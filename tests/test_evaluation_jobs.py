@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -55,3 +56,13 @@ def test_monthly_report_knows_only_earlier_posts(spark, small_dir):
     got = {r.month: (r.n_rows, r.n_new_leaf, round(r.parent_accuracy * r.n_rows, 6), round(r.child_accuracy * r.n_rows, 6))
            for r in ev.monthly_quality_report(spark, small_dir).collect()}
     assert got == want and want
+
+
+def test_terms_of_a_very_long_misrouted_post_are_counted_in_one_pass(spark):
+    terms = [f"t{i % 15_000}" for i in range(20_000)]
+    scored = spark.createDataFrame([("a", "b", terms), ("a", "b", ["t1", "t1"]), ("a", "a", terms), ("a", "b", [])],
+                                   "first_level_label string, predicted_parent string, __terms array<string>")
+    start = time.monotonic()
+    rows = {r.term: (r.parent, r.predicted_parent, r.n_rows, r.occurrences) for r in ev.misrouted_terms(scored).collect()}
+    assert time.monotonic() - start < 20  # not the square of its length
+    assert len(rows) == 15_000 and rows["t1"] == ("a", "b", 2, 4) and rows["t14999"] == ("a", "b", 1, 1)

@@ -15,8 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiertext.functions.stemming import term_bag
 from tiertext.operators import metrics as mx
 from tiertext.operators.classifiers import TERMS, labelled
+from tiertext.operators.features import explode_bag
 from tiertext.operators.scoring import predict_by_scope
 from tiertext.plans import posts as pp
 from tiertext.session import stored
@@ -135,6 +137,19 @@ def misrouting_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n_child_wrong_routed_right"))
 
 
+def misrouted_terms(scored: DataFrame) -> DataFrame:
+    """Posts with a term (``n_rows``) and its occurrences, for every wrong turn (parent, predicted_parent).
+
+    Each post's terms are counted in one pass, so long posts cost no more for their length.
+    """
+    wrong = ~F.col("predicted_parent").eqNullSafe(F.col(PARENT))
+    # Right posts have an empty bag instead of being filtered, which would score them twice.
+    bag = term_bag(F.when(wrong, F.col(TERMS)))
+    return (scored.select(F.col(PARENT).alias("parent"), "predicted_parent", explode_bag(bag))
+            .where("term is not null").groupBy("parent", "predicted_parent", "term")
+            .agg(F.count("*").alias("n_rows"), F.sum("tf").alias("occurrences")))
+
+
 def misrouting_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that push labelled posts to a wrong parent topic, and how strongly.
 
@@ -146,15 +161,7 @@ def misrouting_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = pp.hierarchical_classifier(spark, data_dir)
     posts = labelled(pp.load_posts(spark, data_dir), PARENT, CHILD)
     scored = fitted.predict(fitted.with_terms(posts.select(PARENT, CHILD, "text")))
-    wrong = ~F.col("predicted_parent").eqNullSafe(F.col(PARENT))
-    # Sorted terms stand together, so the first of a run counts the post once.  Right posts
-    # have no terms here instead of being filtered, which would score them twice.
-    terms = F.sort_array(F.when(wrong, F.col(TERMS)))
-    marked = F.transform(terms, lambda t, i: F.struct(
-        t.alias("term"), ((i == 0) | (F.get(terms, i - 1) != t)).cast("long").alias("first")))
-    counts = (scored.select(F.col(PARENT).alias("parent"), "predicted_parent", F.inline_outer(marked))
-              .where("term is not null").groupBy("parent", "predicted_parent", "term")
-              .agg(F.sum("first").alias("n_rows"), F.count("*").alias("occurrences")))
+    counts = misrouted_terms(scored)
     root = fitted.model.parameters().where("scope_kind = 'root'").select("label", "term", "log_likelihood")
     idf = fitted.model.vocabulary.where("scope_kind = 'root'").select("term", "idf")
     own, other = (root.withColumnsRenamed({"label": label, "log_likelihood": name})
