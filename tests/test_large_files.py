@@ -47,3 +47,14 @@ def test_folder_of_files(spark, scratch_dir):
         assert len(rows) == len(want) and {tuple(r) for r in rows} == want
     with pytest.raises(ValueError, match="overlap"):
         cp.scan_large_files(spark, root, "aba")
+
+
+def test_small_ranges_share_tasks(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "ranges")
+    os.makedirs(root)
+    text = "".join(f"From:{i}" for i in range(500))
+    with open(os.path.join(root, "sci.long"), "w") as out:
+        out.write(text)
+    records = cp.scan_large_files(spark, root, range_bytes=20)
+    assert records.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert [r.text for r in records.orderBy("record_no").collect()] == pieces(text)

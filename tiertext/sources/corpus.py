@@ -25,6 +25,7 @@ DELIMITER = "From:"
 RANGE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -293,9 +294,11 @@ def scan_large_files(spark: SparkSession, root: str, delimiter: str = DELIMITER,
     if any(sought.startswith(sought[i:]) for i in range(1, len(sought))):
         raise ValueError(f"occurrences of {delimiter!r} can overlap, so ranges can't be cut at it")
     files = list_files(spark, root).where("size > 0")
-    n_ranges = files.agg(F.sum(F.ceil(F.col("size") / range_bytes))).first()[0] or 1
+    n_ranges, size = files.agg(F.sum(F.ceil(F.col("size") / range_bytes)), F.sum("size")).first()
+    # Enough tasks for all cores; more only if each of them has plenty to read.
+    n_tasks = min(n_ranges or 1, max(2 * spark.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES))
     step = F.lit(range_bytes).cast("long")
-    ranges = files.select("uri", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step)).alias("start")).repartition(n_ranges)
+    ranges = files.select("uri", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step)).alias("start")).repartition(n_tasks)
 
     def count(batches):
         for batch in batches:
@@ -325,6 +328,6 @@ def scan_large_files(spark: SparkSession, root: str, delimiter: str = DELIMITER,
     earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     counted = stored(ranges.mapInArrow(count, "uri string, start long, n long"), "range-counts")
     placed = counted.select("uri", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    records = placed.repartition(n_ranges).mapInArrow(read, "uri string, text string, record_no long")
+    records = placed.repartition(n_tasks).mapInArrow(read, "uri string, text string, record_no long")
     path = _local_path("uri")
     return records.select(path.alias("path"), file_name(path).alias("file_name"), "record_no", "text")
