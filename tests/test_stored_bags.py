@@ -9,7 +9,7 @@ import pytest
 from tiertext.plans import posts
 
 
-@pytest.mark.parametrize("job", [posts.cross_validate])
+@pytest.mark.parametrize("job", [posts.cross_validate, posts.hierarchical_cross_validate])
 def test_folds_are_stored_without_text(spark, scratch_dir, monkeypatch, job):
     day = dt.datetime(2020, 1, 1)
     rows = [(f"m{i}", f"p{i % 2}", f"c{i % 4}", f"word{'abcd'[i % 4]} thing", day, day) for i in range(40)]
