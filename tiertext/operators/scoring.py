@@ -95,7 +95,7 @@ def _raw_scores(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray) -> np.n
 
 
 # Largest score block (rows x classes, or rows x terms) held at once while predicting a batch.
-SCORE_BLOCK_CELLS = 4_000_000
+SCORE_BLOCK_CELLS = 500_000
 
 
 def _best(scope: dict, n: int, rows: np.ndarray, gids: np.ndarray
