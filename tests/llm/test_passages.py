@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from tiertext.llm.passages import passages, repeated_passages, seeds
+from tiertext.llm.common import text_slices
+from tiertext.llm.passages import BUCKETS, _seed_rows, passages, repeated_passages, seeds
 
 
 def words(n: int, seed: int) -> list[str]:
@@ -63,3 +65,21 @@ def test_a_passage_whose_halves_were_first_seen_apart_is_found(spark):
     assert (found["doc_id"], found["first_doc_id"], found["n_words"], found["identity"]) == (3, 2, 85, 1.0)
     assert rows[3][1][found["start"]:found["end"]] == " ".join(a) == rows[2][1][found["first_start"]:found["first_end"]]
     assert repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_seeds_are_moved_in_few_rows_and_found_in_little_memory():
+    texts = pa.array([" ".join(words(2000, i)) for i in range(600)])
+    batch = pa.record_batch({"doc_id": pa.array(range(600)), "text": texts})
+    tracemalloc.start()
+    rows = list(_seed_rows([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60_000_000
+    assert sum(len(r) for r in rows) <= BUCKETS * len(rows) and len(rows) < 4
+    moved = sorted(seed for r in rows for row in r.to_pylist() for seed in zip(row["doc_id"], row["at"], row["seed"], strict=True))
+    expected, start = [], 0
+    for part in text_slices(texts):
+        text, at, code = seeds(part)
+        expected += zip((text + start).tolist(), at.tolist(), code.view("int64").tolist(), strict=True)
+        start += len(part)
+    assert moved == sorted(expected)

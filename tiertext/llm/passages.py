@@ -13,9 +13,8 @@ Only the stretches around shared seeds are moved to be aligned, not whole texts.
 
 from __future__ import annotations
 
-import re
 from difflib import SequenceMatcher
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,9 @@ GAP_COST = 0.1
 # Words kept on both sides of a stretch with shared seeds.  Copies that are alike enough share a seed much more often.
 MARGIN = 100
 DOCUMENTS_AT_ONCE = 200
+# Seeds are moved in lists, one for each bucket of their hashes, which takes far fewer bytes than a row for each.
+BUCKETS = 1024
+SEEDS_AT_ONCE = 500_000
 SKIP = 3
 # Words passed over in both texts, fewest first.
 JUMPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1) if i or j), key=lambda jump: (sum(jump), abs(jump[0] - jump[1])))
@@ -42,7 +44,9 @@ STRETCHES = T.ArrayType(T.StructType([
     T.StructField("first_doc_id", T.LongType()),
     *[T.StructField(name, T.IntegerType()) for name in ("low", "high", "first_low", "first_high")],
     T.StructField("matches", T.ArrayType(T.StructType([T.StructField("at", T.IntegerType()), T.StructField("first_at", T.IntegerType())])))]))
-PART = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("text", T.StringType())])
+# Whether each code point is white space; the last entry stands for all greater ones.
+SPACES = np.array([chr(point).isspace() for point in range(0x3002)])
+PARTS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("text", T.StringType())]))
 
 
 def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,14 +71,33 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[picked], at[picked], code[picked]
 
 
+def _bucketed(doc_id: pa.Array, at: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+    """The seeds in lists, one row for each bucket of hashes that has some."""
+    bucket = (code % np.uint64(BUCKETS)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    held = np.bincount(bucket, minlength=BUCKETS)
+    filled = np.flatnonzero(held)
+    ends = pa.array(np.append(0, np.cumsum(held[filled])).astype(np.int32))
+    columns = {"doc_id": doc_id.take(pa.array(order)), "at": pa.array(at[order].astype(np.int32)), "seed": pa.array(code[order].view(np.int64))}
+    return pa.record_batch({"bucket": filled.astype(np.int32)} | {name: pa.ListArray.from_arrays(ends, c) for name, c in columns.items()})
+
+
 def _seed_rows(batches):
+    doc_ids, places, codes, held = [], [], [], 0
     for batch in batches:
         start = 0
         for texts in text_slices(batch["text"]):
             text, at, code = seeds(texts)
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(text + start)),
-                                   "at": at.astype(np.int32), "seed": code.view(np.int64)})
+            doc_ids.append(batch["doc_id"].take(pa.array(text + start)))
+            places.append(at)
+            codes.append(code)
+            held += len(code)
             start += len(texts)
+            if held >= SEEDS_AT_ONCE:
+                yield _bucketed(pa.concat_arrays(doc_ids), np.concatenate(places), np.concatenate(codes))
+                doc_ids, places, codes, held = [], [], [], 0
+    if held:
+        yield _bucketed(pa.concat_arrays(doc_ids), np.concatenate(places), np.concatenate(codes))
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -86,6 +109,9 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     which a Fenwick tree of prefix maxima gives in logarithmic time.
     """
     matches = sorted(set(matches), key=lambda m: (m[0], -m[1]))
+    if all(x < next_x and y < next_y and GAP_COST * (next_x - x + next_y - y) < SEED_WORDS - GAP_COST
+           for (x, y), (next_x, next_y) in pairwise(matches)):
+        return [matches] if matches else []  # every match gains more than it costs to go on to it
     place = {y: i + 1 for i, y in enumerate(sorted({y for _, y in matches}))}
     tree = [(0.0, -1)] * (len(place) + 1)
     score, before = [], []
@@ -203,7 +229,7 @@ def alike_stretches(runs: list[tuple[int, int, int]], least_words: int, least_id
 
 
 PASSAGES = T.ArrayType(T.StructType([
-    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+    T.StructField("first_doc_id", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
     T.StructField("first_start", T.IntegerType()), T.StructField("first_end", T.IntegerType()),
     T.StructField("n_words", T.IntegerType()), T.StructField("identity", T.DoubleType())]))
 
@@ -223,9 +249,9 @@ def passages(text: str, first_text: str, matches: list[dict], least_words: int,
                     found.append(passage)
     if not found:
         return []
-    at, first_at = ([m.span() for m in re.finditer(r"\S+", t)] for t in (text, first_text))
-    return [{"start": at[start][0], "end": at[end - 1][1],
-             "first_start": first_at[other_start][0], "first_end": first_at[other_end - 1][1],
+    (starts, ends), (first_starts, first_ends) = word_spans(text), word_spans(first_text)
+    return [{"start": int(starts[start]), "end": int(ends[end - 1]),
+             "first_start": int(first_starts[other_start]), "first_end": int(first_ends[other_end - 1]),
              "n_words": end - start, "identity": identity} for start, end, other_start, other_end, identity in found]
 
 
@@ -273,17 +299,34 @@ def document_stretches(seen: pa.Array) -> pa.Array:
     return pa.concat_arrays(found)
 
 
-@F.arrow_udf(PART)
-def part_of_text(texts: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
-    """The words from ``low`` up to ``high`` of each text, and the code point where they start."""
-    parts, known, spans = [], None, []
-    for value, start, end in zip(texts, low.to_pylist(), high.to_pylist(), strict=True):
+def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in code points."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    filled = np.zeros(len(points) + 2, dtype=np.int8)
+    filled[1:-1] = ~SPACES[np.minimum(points, len(SPACES) - 1)]
+    turns = np.diff(filled)
+    return np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+
+
+def part_of_text(text: str, spans: tuple[np.ndarray, np.ndarray], low: int, high: int) -> tuple[int, str]:
+    """The code point where word ``low`` starts, and the text from there up to word ``high``."""
+    starts, ends = spans
+    start = int(starts[low])
+    return start, text[start:ends[min(high, len(ends)) - 1]]
+
+
+@F.arrow_udf(PARTS)
+def first_parts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The parts of each text that the stretches ``wanted`` of later documents are to be aligned with."""
+    kind, found, known, spans = to_arrow_type(PARTS), [], None, None
+    for value, ranges in zip(texts, wanted, strict=True):
         text = value.as_py()
         if text != known:
-            known, spans = text, [m.span() for m in re.finditer(r"\S+", text)]
-        first = spans[start][0]
-        parts.append({"start": first, "text": text[first:spans[min(end, len(spans)) - 1][1]]})
-    return pa.array(parts, to_arrow_type(PART))
+            known, spans = text, word_spans(text)
+        places = zip(*(pc.struct_field(ranges.values, name).to_pylist() for name in ("first_low", "first_high")), strict=True)
+        parts = (part_of_text(text, spans, low, high) for low, high in places)
+        found.append(pa.array([[{"start": start, "text": part} for start, part in parts]], kind))
+    return pa.concat_arrays(found) if found else pa.array([], kind)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50, least_identity: float = 0.8) -> DataFrame:
@@ -296,32 +339,48 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, least_identit
     Case and white space don't count.  Null and short texts have none.
     Ids are expected to be unique; equal rows count once.
     """
+    def of_document(text: str, several: pa.Scalar) -> list[dict]:
+        spans, found = word_spans(text), []
+        columns = (pc.struct_field(several.values, path).to_pylist() for path in (
+            ["first_doc_id"], ["low"], ["high"], ["there", "start"], ["there", "text"]))
+        matches = (pc.struct_field(several.values, name).to_pylist() for name in ("at", "first_at"))
+        for first_doc_id, low, high, first, there, ats, first_ats in zip(*columns, *matches, strict=True):
+            start, here = part_of_text(text, spans, low, high)
+            places = [{"at": at, "first_at": first_at} for at, first_at in zip(ats, first_ats, strict=True)]
+            for p in passages(here, there, places, least_words, least_identity):
+                found.append(p | {"first_doc_id": first_doc_id, "start": p["start"] + start, "end": p["end"] + start,
+                                  "first_start": p["first_start"] + first, "first_end": p["first_end"] + first})
+        return found
+
     @F.arrow_udf(PASSAGES)
-    def find(text: pa.Array, first_text: pa.Array, matches: pa.Array) -> pa.Array:
-        rows = (passages(a.as_py(), b.as_py(), m.as_py(), least_words, least_identity)
-                for a, b, m in zip(text, first_text, matches, strict=True))
-        return pa.array(rows, to_arrow_type(PASSAGES))
+    def find(text: pa.Array, several: pa.Array) -> pa.Array:
+        return pa.array((of_document(a.as_py(), b) for a, b in zip(text, several, strict=True)), to_arrow_type(PASSAGES))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     place = F.struct("doc_id", "at")
-    earlier = Window.partitionBy("seed").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
-    seen = (texts.mapInArrow(_seed_rows, "doc_id long, at int, seed long")
+    earlier = Window.partitionBy("bucket", "seed").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
+    seen = (texts.mapInArrow(_seed_rows, "bucket int, doc_id array<long>, at array<int>, seed array<long>").repartition("bucket")
+            .select("bucket", F.inline(F.arrays_zip("doc_id", "at", "seed")))
             .select("doc_id", "at", F.min(place).over(earlier).alias("first"), F.max(place).over(earlier).alias("previous"))
             .where("first is not null")
             .withColumn("previous", F.when(F.col("previous.doc_id") != F.col("first.doc_id"), F.col("previous"))))
     shared = stored(seen.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "previous")).alias("seen"))
                     .select("doc_id", F.explode(document_stretches("seen")).alias("stretch")).select("doc_id", "stretch.*"), "shared-stretches")
-    # Both joins read the texts in the same form, so they are shuffled once.
+    # Both joins read the texts in the same form, so they are shuffled once.  A text meets its stretches in
+    # lists: a row for each stretch would repeat long texts very often.  Stretches of a passage with very many
+    # copies are in a list for every few splits they are stored in.
     whole = texts.select(F.col("doc_id").alias("text_id"), "text")
-    there = (shared.join(whole, F.col("first_doc_id") == F.col("text_id"))
-             .select("doc_id", "first_doc_id", "low", "high", "matches", part_of_text("text", "first_low", "first_high").alias("there")))
-    return (there.join(whole, F.col("doc_id") == F.col("text_id"))
-            .withColumn("here", part_of_text("text", "low", "high"))
-            .select("doc_id", "first_doc_id", F.col("here.start").alias("from"), F.col("there.start").alias("first_from"),
-                    F.explode(find("here.text", "there.text", "matches")).alias("found"))
-            .select("doc_id", (F.col("found.start") + F.col("from")).alias("start"), (F.col("found.end") + F.col("from")).alias("end"),
-                    "first_doc_id", (F.col("found.first_start") + F.col("first_from")).alias("first_start"),
-                    (F.col("found.first_end") + F.col("first_from")).alias("first_end"), "found.n_words", "found.identity").distinct())
+    there = (shared.withColumn("split", F.expr("spark_partition_id() div 8")).groupBy("first_doc_id", "split")
+             .agg(F.collect_list(F.struct("doc_id", "low", "high", "first_low", "first_high", F.col("matches.at").alias("at"),
+                                         F.col("matches.first_at").alias("first_at"))).alias("wanted"))
+             .join(whole, F.col("first_doc_id") == F.col("text_id"))
+             .select("first_doc_id", F.inline(F.arrays_zip("wanted", first_parts("text", "wanted").alias("there")))))
+    # Dealt out before they are gathered: copies of a passage lie side by side here, which packs well.
+    return (there.select("wanted.*", "first_doc_id", "there").repartition("doc_id").groupBy("doc_id")
+            .agg(F.collect_list(F.struct("first_doc_id", "low", "high", "at", "first_at", "there")).alias("several"))
+            .join(whole, F.col("doc_id") == F.col("text_id"))
+            .select("doc_id", F.inline(find("text", "several")))
+            .select("doc_id", "start", "end", "first_doc_id", "first_start", "first_end", "n_words", "identity").distinct())
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
